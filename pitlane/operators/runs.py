@@ -64,6 +64,14 @@ def current_runs(run_log: DataFrame) -> DataFrame:
     return typed_runs(reduced.select(*[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
+def reduce_current(rows: DataFrame) -> DataFrame:
+    """Keep each run's current record; rows may carry extra grouping columns (such as a storage bucket)."""
+    extra = [c for c in rows.columns if c not in RUN_COLUMNS]
+    record = F.struct(*[F.col(c) for c in RUN_COLUMNS if c != "run_id"])
+    reduced = rows.groupBy("run_id", *extra).agg(F.max_by(record, record_priority()).alias("r"))
+    return reduced.select("run_id", *extra, "r.*")
+
+
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
                     salt_buckets: int = 64, salt_key: str | None = None) -> DataFrame:
     """Top ``k`` rows per group by ``order``, with a ``rank`` column (1 = best).

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators import runs
+from pitlane.sources import sinks
+from pitlane.sources.storage import fresh_dir
 from pitlane.sources.tables import read_table
 
 
@@ -13,8 +15,18 @@ def _current(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.current_runs(read_table(spark, base_dir, "run_log"))
 
 
-def run_log_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _current(spark, base_dir).select(*runs.RUN_COLUMNS)
+def run_log_latest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the exported records into a current-run table keyed by run_id, twice (a rerun), and return it."""
+    path = f"{out_dir or fresh_dir(spark, 'run-log')}/current_runs"
+    log = read_table(spark, base_dir, "run_log")
+    merge_run_log(log, path)
+    merge_run_log(log, path)
+    return spark.read.parquet(path).select(*runs.RUN_COLUMNS)
+
+
+def merge_run_log(run_log: DataFrame, path: str, buckets: int = 16) -> None:
+    """Merge exported run records into the current-run table at ``path``."""
+    sinks.merge_into(runs.typed_runs(run_log), path, ["run_id"], runs.reduce_current, buckets)
 
 
 def _finished(spark: SparkSession, base_dir: str) -> DataFrame:
