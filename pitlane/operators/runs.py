@@ -30,10 +30,16 @@ def status_rank(c: Column) -> Column:
 
 
 def record_priority() -> Column:
-    """Ordering key whose maximum is a run's current record."""
+    """Ordering key whose maximum is a run's current record.
+
+    Records still tied after end time and status should be copies; if they are
+    not, the one that carries an RMSE (then the lower RMSE) wins, so the choice
+    never depends on row order.
+    """
     end = F.col("end_time")
     return F.struct(end.isNotNull().alias("ended"), end.alias("end_time"),
-                    status_rank(F.col("status")).alias("status_rank"))
+                    status_rank(F.col("status")).alias("status_rank"),
+                    F.col("rmse").isNotNull().alias("has_rmse"), (-F.col("rmse")).alias("neg_rmse"))
 
 
 def parse_bool(c: Column) -> Column:

@@ -18,6 +18,7 @@ from pitlane.operators.elastic_net import Candidate, ElasticNetModel
 from pitlane.operators.scoring import regression_metrics
 from pitlane.plans import model_jobs
 from pitlane.plans.common import BASELINE, fit_on_train, load_split_rows, test_rows
+from pitlane.plans import sqlparts as _q
 from pitlane.sources import sinks
 from pitlane.sources.models import load_model, save_model
 from pitlane.sources.storage import fresh_dir
@@ -270,3 +271,29 @@ def results_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     upsert_results(results, path)
     upsert_results(results, path)
     return spark.read.parquet(path).select(*UPSERT_COLUMNS)
+
+
+# --- reference SQL (DuckDB) stating what each job returns ---------------------------------------
+
+RESULTS_INGEST_SQL = (
+    f"WITH {_q.CLEAN_RESULTS_CTE} SELECT * FROM clean WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND "
+    "resultId IS NOT NULL AND positionOrder IS NOT NULL AND points IS NOT NULL AND laps IS NOT NULL AND "
+    "fastestLap IS NOT NULL AND fastestLapSpeed IS NOT NULL AND statusId IS NOT NULL")
+
+
+def _upsert_sql() -> str:
+    order = ", ".join(f"raw_{c} DESC NULLS LAST" for c in RESULT_ALL)
+    typed = ", ".join([
+        f"{_q.lenient_int('resultId', 'BIGINT')} AS resultId", f"{_q.lenient_int('raceId', 'BIGINT')} AS raceId",
+        f"{_q.lenient_int('driverId', 'BIGINT')} AS driverId",
+        f"{_q.lenient_int('constructorId', 'BIGINT')} AS constructorId", f"{_q.lenient_int('grid')} AS grid",
+        f"{_q.lenient_int('positionOrder')} AS positionOrder", f"{_q.lenient_double('points')} AS points",
+        f"{_q.lenient_int('laps')} AS laps", f"{_q.lenient_int('statusId')} AS statusId"])
+    return (f"WITH t AS (SELECT {typed}, coalesce(statusId = '2', false) AS dsq, "
+            f"{', '.join(f'{c} AS raw_{c}' for c in RESULT_ALL)} "
+            f"FROM results), r AS (SELECT *, row_number() OVER (PARTITION BY resultId ORDER BY dsq DESC, {order}) "
+            "AS rn FROM t WHERE resultId IS NOT NULL) SELECT resultId, raceId, driverId, constructorId, grid, "
+            "positionOrder, points, laps, statusId FROM r WHERE rn = 1")
+
+
+RESULTS_UPSERT_SQL = _upsert_sql()

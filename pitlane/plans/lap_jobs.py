@@ -11,6 +11,7 @@ from pitlane.operators import laps
 from pitlane.operators.cleaning import drop_sentinel
 from pitlane.operators.joins import driver_age_at_races, pit_stops_per_car
 from pitlane.operators.profile import describe_columns
+from pitlane.plans import sqlparts as _q
 from pitlane.sources.tables import read_table
 
 
@@ -144,3 +145,79 @@ def feed_delay_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: in
     return rows.groupBy("raceId").agg(F.count(F.lit(1)).alias("n_rows"), q.alias("q")).select(
         "raceId", "n_rows", F.col("q")[0].cast("bigint").alias("p50_delay_ms"),
         F.col("q")[1].cast("bigint").alias("p99_delay_ms"))
+
+
+# --- reference SQL (DuckDB) stating what each job returns ---------------------------------------
+
+LAP_TIMES_PROFILE_SQL = _q.profile_sql("", "lap_times", ["lap", "position", "milliseconds"])
+
+DRIVER_RACE_PACE_SQL = (
+    f"WITH {_q.CURRENT_LAPS_CTE} SELECT raceId, driverId, count(*) AS n_laps, avg(ms) AS avg_lap_ms, "
+    "min(ms) AS best_lap_ms FROM cur GROUP BY raceId, driverId")
+
+BEST_LAP_TEXT_SQL = (
+    f"WITH {_q.CURRENT_LAPS_CTE}, b AS (SELECT raceId, driverId, min(ms) AS best_lap_ms FROM cur "
+    "GROUP BY raceId, driverId) SELECT raceId, driverId, best_lap_ms, "
+    "CAST(best_lap_ms // 60000 AS VARCHAR) || ':' || lpad(CAST((best_lap_ms % 60000) // 1000 AS VARCHAR), 2, '0') "
+    "|| '.' || lpad(CAST(best_lap_ms % 1000 AS VARCHAR), 3, '0') AS best_lap_text FROM b "
+    "WHERE best_lap_ms IS NOT NULL")
+
+LAP_TIME_TEXT_AUDIT_SQL = (
+    f"WITH p AS (SELECT raceId, driverId, lap, recorded_at, time, milliseconds, {_q.lap_ms('time')} AS parsed_ms "
+    "FROM lap_times) SELECT * FROM p WHERE (milliseconds IS NOT NULL AND (parsed_ms IS NULL OR "
+    "parsed_ms <> milliseconds)) OR (milliseconds IS NULL AND parsed_ms IS NOT NULL)")
+
+POSITION_AUDIT_SQL = (
+    f"WITH {_q.CURRENT_LAPS_CTE}, c AS (SELECT raceId, driverId, lap, recorded_position, "
+    "sum(CASE WHEN lap >= 1 THEN ms END) OVER (PARTITION BY raceId, driverId ORDER BY lap "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_ms, "
+    "sum(CASE WHEN lap >= 1 AND ms IS NOT NULL THEN 1 ELSE 0 END) OVER (PARTITION BY raceId, driverId "
+    "ORDER BY lap ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS timed FROM cur), "
+    "k AS (SELECT *, CAST(row_number() OVER (PARTITION BY raceId, lap ORDER BY cum_ms, driverId) AS INTEGER) "
+    "AS computed_position FROM c WHERE timed = lap AND cum_ms IS NOT NULL) "
+    "SELECT raceId, driverId, lap, recorded_position, computed_position FROM k "
+    "WHERE recorded_position IS NULL OR recorded_position <> computed_position")
+
+PIT_STOP_SUMMARY_SQL = (
+    "WITH s AS (SELECT raceId, driverId, stop, max(milliseconds) AS ms FROM pit_stops GROUP BY ALL) "
+    "SELECT raceId, driverId, count(*) AS n_stops, CAST(sum(ms) AS BIGINT) AS total_pit_ms, "
+    "max(ms) AS longest_stop_ms FROM s GROUP BY raceId, driverId")
+
+PIT_DURATION_MILLIS_SQL = (
+    f"SELECT raceId, driverId, stop, duration, {_q.duration_ms('duration')} AS duration_ms FROM pit_stops")
+
+DRIVERS_LAP_JOIN_SQL = (
+    "SELECT d.driverId, d.driverRef, d.code, d.forename, d.surname, d.nationality, l.raceId, l.lap, "
+    "l.position, l.time, l.milliseconds FROM drivers d JOIN lap_times l ON d.driverId = l.driverId")
+
+_PAIRS_CTE = (f"pairs AS (SELECT DISTINCT {_q.lenient_int('raceId', 'BIGINT')} AS raceId, "
+              f"{_q.lenient_int('driverId', 'BIGINT')} AS driverId FROM results), "
+              "kept AS (SELECT * FROM pairs WHERE raceId IS NOT NULL AND driverId IS NOT NULL)")
+
+DRIVER_AGE_AT_RACE_SQL = (
+    f"WITH {_PAIRS_CTE} SELECT k.raceId, k.driverId, r.date AS race_date, {_q.age_years('d.dob', 'r.date')} "
+    "AS age_years FROM kept k LEFT JOIN races r ON k.raceId = r.raceId LEFT JOIN drivers d "
+    "ON k.driverId = d.driverId")
+
+FASTEST_LAP_CONSISTENCY_SQL = (
+    f"WITH {_q.CURRENT_LAPS_CTE}, b AS (SELECT raceId, driverId, min(ms) AS laps_ms FROM cur GROUP BY ALL), "
+    f"r AS (SELECT DISTINCT {_q.lenient_int('raceId', 'BIGINT')} AS raceId, "
+    f"{_q.lenient_int('driverId', 'BIGINT')} AS driverId, {_q.lap_ms('fastestLapTime')} AS results_ms "
+    "FROM results), k AS (SELECT * FROM r WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND "
+    "results_ms IS NOT NULL) SELECT k.raceId, k.driverId, k.results_ms, b.laps_ms FROM k LEFT JOIN b "
+    "ON k.raceId = b.raceId AND k.driverId = b.driverId WHERE b.laps_ms IS NULL OR b.laps_ms <> k.results_ms")
+
+RESULT_FEATURES_JOINED_SQL = (
+    f"WITH {_q.CURRENT_LAPS_CTE}, "
+    f"c AS (SELECT {_q.lenient_int('resultId', 'BIGINT')} AS resultId, {_q.lenient_int('raceId', 'BIGINT')} "
+    f"AS raceId, {_q.lenient_int('driverId', 'BIGINT')} AS driverId, {_q.lenient_int('positionOrder')} "
+    f"AS positionOrder FROM results WHERE fastestLapTime <> {_q.SENTINEL_SQL}), "
+    "pace AS (SELECT raceId, driverId, avg(ms) AS avg_lap_ms FROM cur GROUP BY ALL), "
+    "s AS (SELECT raceId, driverId, stop, max(milliseconds) AS ms FROM pit_stops GROUP BY ALL), "
+    "st AS (SELECT raceId, driverId, count(*) AS n_stops, CAST(sum(ms) AS BIGINT) AS total_pit_ms FROM s "
+    "GROUP BY ALL) SELECT c.resultId, c.raceId, c.driverId, c.positionOrder, pace.avg_lap_ms, "
+    "coalesce(st.n_stops, 0) AS n_stops, st.total_pit_ms, "
+    f"{_q.age_years('d.dob', 'r.date')} AS age_years FROM c "
+    "LEFT JOIN pace ON c.raceId = pace.raceId AND c.driverId = pace.driverId "
+    "LEFT JOIN st ON c.raceId = st.raceId AND c.driverId = st.driverId "
+    "LEFT JOIN races r ON c.raceId = r.raceId LEFT JOIN drivers d ON c.driverId = d.driverId")

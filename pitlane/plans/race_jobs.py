@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions.times import (epoch_of, local_wallclock, offset_minutes, start_epoch_seconds,
                                      start_instant, start_utc_wallclock)
+from pitlane.plans import sqlparts as _q
 from pitlane.sources.tables import read_table
 
 # Default reference instant for elapsed times.
@@ -41,3 +42,13 @@ def seconds_since_race(spark: SparkSession, base_dir: str, as_of: dt.datetime =
     start = start_epoch_seconds("date", "time")
     return _races(spark, base_dir).select(
         "raceId", (F.lit(epoch_of(as_of)).cast("bigint") - start).alias("elapsed_seconds"))
+
+
+# --- reference SQL (DuckDB) stating what each job returns ---------------------------------------
+
+RACE_START_EPOCH_SQL = f"SELECT raceId, {_q.start_epoch()} AS start_epoch FROM races"
+
+RACE_START_TIMESTAMP_SQL = f"SELECT raceId, to_timestamp({_q.start_epoch()}) AS start_at FROM races"
+
+SECONDS_SINCE_RACE_SQL = (
+    f"SELECT raceId, {epoch_of(DEFAULT_AS_OF)} - {_q.start_epoch()} AS elapsed_seconds FROM races")

@@ -11,7 +11,8 @@ from pitlane.operators.joins import with_finish_class
 from pitlane.operators.profile import describe_columns
 from pitlane.operators.splits import (FOLD_SEED, TEST_SEED, TRAIN_BUCKETS, VALIDATION_SEED, random_split)
 from pitlane.functions.hashing import md5_bucket
-from pitlane.sources.tables import read_table
+from pitlane.plans import sqlparts as _q
+from pitlane.sources.tables import RESULT_ALL, read_table
 
 
 def _results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,3 +94,83 @@ def status_label_join(spark: SparkSession, base_dir: str) -> DataFrame:
                       lenient_integer("statusId", "int").alias("statusId"))
     labelled = with_finish_class(rows, read_table(spark, base_dir, "finish_status"))
     return labelled.select("resultId", "statusId", "status", "finish_class")
+
+
+# --- reference SQL (DuckDB) stating what each job returns ---------------------------------------
+
+_PROFILED = ["raceId", "driverId", "resultId", "positionOrder", "points", "laps", "fastestLap",
+             "fastestLapSpeed", "statusId"]
+
+RESULTS_PROFILE_SQL = _q.profile_sql(_q.CLEAN_RESULTS_CTE, "clean", _PROFILED)
+
+LABEL_FEATURE_FRAME_SQL = (
+    f"WITH {_q.CLEAN_RESULTS_CTE} SELECT positionOrder AS label, laps AS feature1, fastestLap AS feature2, "
+    "fastestLapSpeed AS feature3, statusId AS feature4, driverId AS feature5, raceId AS feature6 FROM clean")
+
+COMPLETE_ROWS_SQL = (
+    "SELECT raceId, driverId, resultId, positionOrder, points, laps, fastestLap, fastestLapTime, "
+    "fastestLapSpeed, statusId FROM results WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND "
+    "resultId IS NOT NULL AND positionOrder IS NOT NULL AND points IS NOT NULL AND laps IS NOT NULL AND "
+    "fastestLap IS NOT NULL AND fastestLapTime IS NOT NULL AND fastestLapSpeed IS NOT NULL AND "
+    "statusId IS NOT NULL")
+
+
+def _cast_audit_sql() -> str:
+    parts = []
+    for c in RESULT_ALL:
+        v = _q.lenient_int(c, "BIGINT")
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) AS n_lines, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+            f"count(*) FILTER (WHERE {c} = {_q.SENTINEL_SQL}) AS n_sentinel, "
+            f"count(*) FILTER (WHERE {v} IS NOT NULL) AS n_integer, "
+            f"count(*) FILTER (WHERE {v} IS NOT NULL AND regexp_matches(trim({c}), '[.][0-9]*[1-9]')) "
+            f"AS n_truncated, count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> {_q.SENTINEL_SQL} AND {v} IS NULL) "
+            f"AS n_unreadable FROM results")
+    return " UNION ALL ".join(parts)
+
+
+RESULTS_CAST_AUDIT_SQL = _cast_audit_sql()
+
+RESULTS_PREVIEW_SQL = (
+    f"WITH {_q.CLEAN_RESULTS_CTE} SELECT resultId, raceId, driverId, positionOrder, points, laps, fastestLap, "
+    "fastestLapSpeed, statusId FROM clean ORDER BY resultId NULLS FIRST, raceId NULLS FIRST, driverId NULLS FIRST, "
+    "positionOrder NULLS FIRST, points NULLS FIRST, laps NULLS FIRST, fastestLap NULLS FIRST, "
+    "fastestLapSpeed NULLS FIRST, statusId NULLS FIRST LIMIT 20")
+
+
+def _duplicate_sql() -> str:
+    cols = ", ".join(RESULT_ALL)
+    return (f"WITH v AS (SELECT {cols}, count(*) AS n FROM results GROUP BY {cols}) "
+            "SELECT resultId, CAST(sum(n) AS BIGINT) AS n_lines, count(*) AS n_versions FROM v "
+            "GROUP BY resultId HAVING sum(n) >= 2")
+
+
+RESULTS_DUPLICATE_REPORT_SQL = _duplicate_sql()
+
+FEATURE_MATRIX_SQL = (
+    f"WITH {_q.MODEL_ROWS_CTE} SELECT resultId, positionOrder AS label, "
+    "[CAST(laps AS DOUBLE), CAST(fastestLap AS DOUBLE), CAST(fastestLapSpeed AS DOUBLE), "
+    "CAST(statusId AS DOUBLE), CAST(driverId AS DOUBLE), CAST(raceId AS DOUBLE)] AS features FROM model")
+
+_IDS_CTE = (f"ids AS (SELECT DISTINCT {_q.lenient_int('resultId', 'BIGINT')} AS resultId FROM results), "
+            "kept AS (SELECT resultId FROM ids WHERE resultId IS NOT NULL)")
+
+TRAIN_TEST_SPLIT_SQL = (
+    f"WITH {_IDS_CTE} SELECT resultId, {_q.md5_bucket('resultId', '12345:')} AS bucket, "
+    f"CASE WHEN {_q.md5_bucket('resultId', '12345:')} < 9000 THEN 'train' ELSE 'test' END AS split FROM kept")
+
+FOLD_ASSIGNMENT_SQL = (
+    f"WITH {_IDS_CTE} SELECT resultId, CASE WHEN {_q.md5_bucket('resultId', '7:')} >= 9000 THEN 'validation' "
+    f"ELSE 'fit' END AS role, {_q.md5_bucket('resultId', 'fold12345:', 10)} AS fold FROM kept "
+    f"WHERE {_q.md5_bucket('resultId', '12345:')} < 9000")
+
+FASTEST_LAP_MILLIS_SQL = (
+    f"SELECT resultId, fastestLapTime, {_q.lap_ms('fastestLapTime')} AS fastest_lap_ms FROM results")
+
+STATUS_LABEL_JOIN_SQL = (
+    f"WITH c AS (SELECT {_q.lenient_int('resultId', 'BIGINT')} AS resultId, {_q.lenient_int('statusId')} AS "
+    f"statusId FROM results WHERE fastestLapTime <> {_q.SENTINEL_SQL}) "
+    "SELECT c.resultId, c.statusId, s.status, CASE WHEN c.statusId IS NULL OR s.status IS NULL THEN 'unknown' "
+    "WHEN c.statusId = 1 THEN 'finished' WHEN c.statusId = 2 THEN 'disqualified' "
+    "WHEN starts_with(s.status, '+') THEN 'lapped' ELSE 'retired' END AS finish_class "
+    "FROM c LEFT JOIN finish_status s ON c.statusId = s.statusId")

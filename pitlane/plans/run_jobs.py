@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitlane.operators import runs
 from pitlane.sources import sinks
 from pitlane.sources.storage import fresh_dir
+from pitlane.plans import sqlparts as _q
 from pitlane.sources.tables import read_table
 
 
@@ -84,3 +85,50 @@ def experiment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min(F.when(st == "FINISHED", F.col("rmse"))).alias("best_rmse"),
         F.min("start_time").alias("first_start"),
         F.max("end_time").alias("last_end"))
+
+
+# --- reference SQL (DuckDB) stating what each job returns ---------------------------------------
+
+RUN_LOG_LATEST_SQL = f"WITH {_q.CURRENT_RUNS_CTE} SELECT * FROM cur"
+
+BEST_RUNS_SQL = (
+    f"WITH {_q.CURRENT_RUNS_CTE}, f AS (SELECT *, CAST(row_number() OVER (PARTITION BY experiment_id "
+    "ORDER BY rmse, run_id) AS INTEGER) AS rank FROM cur WHERE status = 'FINISHED' AND rmse IS NOT NULL) "
+    "SELECT experiment_id, rank, run_id, rmse, reg_param, elastic_net_param, fit_intercept FROM f WHERE rank <= 3")
+
+RUN_PARAM_COMPARISON_SQL = (
+    f"WITH {_q.CURRENT_RUNS_CTE} SELECT experiment_id, reg_param, elastic_net_param, fit_intercept, "
+    "count(*) AS n_runs, avg(rmse) AS mean_rmse, min(rmse) AS min_rmse FROM cur WHERE status = 'FINISHED' "
+    "AND rmse IS NOT NULL GROUP BY experiment_id, reg_param, elastic_net_param, fit_intercept")
+
+_PAIRS = (
+    "k AS (SELECT run_id, intercept, coefficients, feature_cols, least(len(coefficients), len(feature_cols)) "
+    "AS n FROM cur WHERE coefficients IS NOT NULL), "
+    "p AS (SELECT run_id, i, feature_cols[i] AS term, coefficients[i] AS coefficient FROM k, "
+    "LATERAL (SELECT unnest(generate_series(1, n)) AS i))")
+
+RUN_COEFFICIENTS_LONG_SQL = (
+    f"WITH {_q.CURRENT_RUNS_CTE}, {_PAIRS} SELECT run_id, 0 AS position, 'Intercept' AS term, "
+    "intercept AS coefficient FROM k UNION ALL SELECT run_id, CAST(i AS INTEGER), term, coefficient FROM p")
+
+RUN_ZERO_COEFFICIENTS_SQL = (
+    f"WITH {_q.CURRENT_RUNS_CTE}, {_PAIRS}, z AS (SELECT run_id, list(term ORDER BY i) AS names, count(*) AS n "
+    "FROM p WHERE coefficient = 0 GROUP BY run_id) SELECT k.run_id, CAST(k.n AS INTEGER) AS n_features, "
+    "CAST(coalesce(z.n, 0) AS INTEGER) AS n_zero, coalesce(z.names, []) AS zero_features FROM k "
+    "LEFT JOIN z ON k.run_id = z.run_id")
+
+RUN_METRIC_CONSISTENCY_SQL = (
+    f"WITH {_q.CURRENT_RUNS_CTE} "
+    "SELECT run_id, 'mse_rmse' AS \"check\" FROM cur WHERE mse IS NOT NULL AND rmse IS NOT NULL AND "
+    "abs(mse - rmse * rmse) > 1e-6 * greatest(1.0, mse) "
+    "UNION ALL SELECT run_id, 'finished_without_rmse' FROM cur WHERE status = 'FINISHED' AND rmse IS NULL "
+    "UNION ALL SELECT run_id, 'length_mismatch' FROM cur WHERE coefficients IS NOT NULL AND "
+    "len(coefficients) <> len(feature_cols) "
+    "UNION ALL SELECT run_id, 'ends_before_start' FROM cur WHERE end_time < start_time")
+
+EXPERIMENT_SUMMARY_SQL = (
+    f"WITH {_q.CURRENT_RUNS_CTE} SELECT experiment_id, count(*) AS n_runs, "
+    "count(*) FILTER (WHERE status = 'FINISHED') AS n_finished, count(*) FILTER (WHERE status = 'FAILED') "
+    "AS n_failed, count(*) FILTER (WHERE status = 'RUNNING') AS n_running, "
+    "min(rmse) FILTER (WHERE status = 'FINISHED') AS best_rmse, min(start_time) AS first_start, "
+    "max(end_time) AS last_end FROM cur GROUP BY experiment_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitlane.plans import sqlparts as _q
 from pitlane.sources.storage import fresh_dir
 from pitlane.streaming import feeds
 
@@ -34,3 +35,26 @@ def pit_stops_stream_merge(spark: SparkSession, base_dir: str, out_dir: str | No
     path = feeds.run_pit_stream(spark, base_dir, out_dir or fresh_dir(spark, "pit-stream"))
     return spark.read.parquet(path).select("raceId", "driverId", "stop", "lap", "time", "duration",
                                            "milliseconds")
+
+
+# --- reference SQL (DuckDB) stating what each job returns ---------------------------------------
+
+LAP_STREAM_RACE_PROGRESS_SQL = (
+    f"WITH {_q.CURRENT_LAPS_CTE} SELECT c.raceId, c.driverId, max(c.lap) AS laps_completed, "
+    "count(c.ms) AS timed_laps, CAST(sum(c.ms) AS BIGINT) AS total_ms, max(a.last_crossed_at) AS last_crossed_at "
+    "FROM cur c JOIN allrows a ON c.raceId = a.raceId AND c.driverId = a.driverId AND c.lap = a.lap "
+    "GROUP BY c.raceId, c.driverId")
+
+LAP_STREAM_WINDOWED_PACE_SQL = (
+    f"WITH {_q.CURRENT_LAPS_CTE} SELECT raceId, to_timestamp(floor(epoch(crossed_at) / 600) * 600) AS window_start, "
+    "count(*) AS n_laps, avg(ms) AS avg_ms FROM cur GROUP BY ALL")
+
+LAP_STREAM_LATE_ROWS_SQL = (
+    "SELECT raceId, driverId, lap, crossed_at, recorded_at, "
+    "CAST(floor((epoch_us(recorded_at) - epoch_us(crossed_at)) / 1000000) AS BIGINT) AS delay_seconds "
+    "FROM lap_times WHERE epoch_us(recorded_at) - epoch_us(crossed_at) > 3600000000")
+
+PIT_STOPS_STREAM_MERGE_SQL = (
+    "WITH r AS (SELECT *, row_number() OVER (PARTITION BY raceId, driverId, stop ORDER BY lap DESC NULLS LAST, "
+    "time DESC NULLS LAST, duration DESC NULLS LAST, milliseconds DESC NULLS LAST) AS rn FROM pit_stops) "
+    "SELECT raceId, driverId, stop, lap, time, duration, milliseconds FROM r WHERE rn = 1")
