@@ -17,7 +17,7 @@ from pitlane.operators.cleaning import FEATURES, LABEL
 from pitlane.operators.elastic_net import Candidate, ElasticNetModel
 from pitlane.operators.scoring import regression_metrics
 from pitlane.plans import model_jobs
-from pitlane.plans.common import BASELINE, fit_on_train, load_split_rows, test_rows
+from pitlane.plans.common import BASELINE, fit_on_train, load_split_rows, in_test
 from pitlane.plans import sqlparts as _q
 from pitlane.sources import sinks
 from pitlane.sources.models import load_model, save_model
@@ -81,7 +81,7 @@ def model_save_reload(spark: SparkSession, base_dir: str, out_dir: str | None =
     path = f"{out_dir}/baseline-model"
     save_model(spark, fit_on_train(rows), path)
     loaded = load_model(spark, path)
-    return test_rows(rows).select("resultId", LABEL, loaded.prediction().alias("prediction"))
+    return in_test(rows).select("resultId", LABEL, loaded.prediction().alias("prediction"))
 
 
 SCORED_SCHEMA = "resultId bigint, positionOrder int, prediction double, residual double"
@@ -93,7 +93,7 @@ def scored_rows_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     rows = load_split_rows(spark, base_dir)
     model = fit_on_train(rows)
     pred = model.prediction()
-    scored = test_rows(rows).select("resultId", LABEL, pred.alias("prediction"),
+    scored = in_test(rows).select("resultId", LABEL, pred.alias("prediction"),
                                     (F.col(LABEL) - pred).alias("residual"))
     sinks.export_csv(scored, f"{out_dir}/scored_rows")
     coefs = spark.createDataFrame([(i, t, v) for i, (t, v) in enumerate(model.coefficient_rows())],
@@ -145,7 +145,7 @@ def grid_search_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
     winner = Candidate(best["reg_param"], best["elastic_net_param"], best["fit_intercept"])
     rows = load_split_rows(spark, base_dir)
     model = fit_on_train(rows, winner)
-    rmse = regression_metrics(model.transform(test_rows(rows))).first()["rmse"]
+    rmse = regression_metrics(model.transform(in_test(rows))).first()["rmse"]
     path = f"{out_dir}/models/grid-winner"
     save_model(spark, model, path)
     record_runs(_model_runs(spark, model, rmse, "grid winner", path, "grid-search"), out_dir)
@@ -172,7 +172,7 @@ def cross_validated_search(spark: SparkSession, base_dir: str, out_dir: str | No
     winner = Candidate(best["reg_param"], best["elastic_net_param"], best["fit_intercept"])
     rows = load_split_rows(spark, base_dir)
     model = fit_on_train(rows, winner)
-    scored = model.transform(test_rows(rows))
+    scored = model.transform(in_test(rows))
     scored.select("resultId", LABEL, "prediction").write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
     rmse = regression_metrics(scored).first()["rmse"]
     path = f"{out_dir}/models/cv-winner"
@@ -186,7 +186,7 @@ def enriched_position_model(spark: SparkSession, base_dir: str, out_dir: str | N
     out_dir = out_dir or fresh_dir(spark, "enriched-model")
     rows = model_jobs.enriched_rows(spark, base_dir)
     model = fit_on_train(rows, Candidate(1.0, 0.5, True), model_jobs.ENRICHED_FEATURES)
-    rmse = regression_metrics(model.transform(test_rows(rows))).first()["rmse"]
+    rmse = regression_metrics(model.transform(in_test(rows))).first()["rmse"]
     path = f"{out_dir}/models/enriched"
     save_model(spark, model, path)
     record_runs(_model_runs(spark, model, rmse, "enriched", path, "enriched-position"), out_dir)

@@ -23,14 +23,14 @@ def load_split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_rows(read_table(spark, base_dir, "results"))
 
 
-def train_rows(rows: DataFrame) -> DataFrame:
+def in_train(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
 
 
-def test_rows(rows: DataFrame) -> DataFrame:
+def in_test(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "test")
 
 
 def fit_on_train(rows: DataFrame, candidate: Candidate = BASELINE, features: list[str] = FEATURES,
                  label: str = LABEL) -> ElasticNetModel:
-    return fit_model(train_rows(rows), features, label, candidate)
+    return fit_model(in_train(rows), features, label, candidate)

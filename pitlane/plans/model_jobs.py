@@ -17,7 +17,7 @@ from pitlane.operators.elastic_net import (
     Candidate, coefficient_table, fit_tasks, grid, mixing_values, rank_candidates, zero_features)
 from pitlane.operators.scoring import regression_metrics, training_summary
 from pitlane.operators.splits import with_fold, with_holdout_role
-from pitlane.plans.common import BASELINE, fit_on_train, load_split_rows, test_rows, train_rows
+from pitlane.plans.common import BASELINE, fit_on_train, load_split_rows, in_test, in_train
 from pitlane.sources.tables import read_table
 
 # The 88-candidate grid of the hold-out search, in grid order (last varies fastest).
@@ -48,7 +48,7 @@ def baseline_summary(rows: DataFrame, model) -> DataFrame:
 
 def _fit_coefficients(spark: SparkSession, base_dir: str, candidate: Candidate) -> DataFrame:
     rows = load_split_rows(spark, base_dir)
-    fits = fit_tasks(train_rows(rows), FEATURES, LABEL, [candidate], F.lit("all"))
+    fits = fit_tasks(in_train(rows), FEATURES, LABEL, [candidate], F.lit("all"))
     return coefficient_table(fits, FEATURES, [])
 
 
@@ -90,7 +90,7 @@ def eval_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-set RMSE, MSE, MAE and R^2 of the baseline lasso (one row)."""
     rows = load_split_rows(spark, base_dir)
     model = fit_on_train(rows)
-    scored = model.transform(test_rows(rows))
+    scored = model.transform(in_test(rows))
     return regression_metrics(scored).select("n_test", "rmse", "mse", "mae", "r2")
 
 
@@ -98,7 +98,7 @@ def eval_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training summary of the baseline lasso (one row)."""
     rows = load_split_rows(spark, base_dir)
     model = fit_on_train(rows)
-    return training_summary(model.transform(train_rows(rows)), len(FEATURES))
+    return training_summary(model.transform(in_train(rows)), len(FEATURES))
 
 
 def mixing_sweep(rows: DataFrame, reg_param: float = 1.0, fit_intercept: bool = True,
@@ -119,7 +119,7 @@ def mixing_sweep_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def holdout_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_holdout_role(train_rows(load_split_rows(spark, base_dir)))
+    return with_holdout_role(in_train(load_split_rows(spark, base_dir)))
 
 
 def holdout_fits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def grid_best_test_score(spark: SparkSession, base_dir: str) -> DataFrame:
     winner = _winner(holdout_fits(spark, base_dir))
     rows = load_split_rows(spark, base_dir)
     model = fit_on_train(rows, winner)
-    scored = model.transform(test_rows(rows))
+    scored = model.transform(in_test(rows))
     return regression_metrics(scored).select(
         F.lit(winner.reg_param).alias("reg_param"), F.lit(winner.fit_intercept).alias("fit_intercept"),
         F.lit(winner.elastic_net_param).alias("elastic_net_param"), F.col("rmse").alias("test_rmse"))
@@ -168,7 +168,7 @@ def grid_best_test_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cv_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean held-out RMSE over ten folds for each of the 50 candidates, with the winner marked."""
-    rows = with_fold(train_rows(load_split_rows(spark, base_dir)), CV_FOLDS)
+    rows = with_fold(in_train(load_split_rows(spark, base_dir)), CV_FOLDS)
     cands = grid(CV_GRID["reg_params"], CV_GRID["fit_intercepts"], CV_GRID["mixings"],
                  order=("fit_intercept", "reg_param", "elastic_net_param"))
     fits = fit_tasks(rows, FEATURES, LABEL, cands, "fold", n_folds=CV_FOLDS)
@@ -187,7 +187,7 @@ def cv_best_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     winner = _winner(cv_results(spark, base_dir))
     rows = load_split_rows(spark, base_dir)
     model = fit_on_train(rows, winner)
-    return test_rows(rows).select(
+    return in_test(rows).select(
         "resultId", LABEL, model.prediction().alias("prediction"),
         F.lit(winner.reg_param).alias("reg_param"), F.lit(winner.fit_intercept).alias("fit_intercept"),
         F.lit(winner.elastic_net_param).alias("elastic_net_param"))
@@ -195,7 +195,7 @@ def cv_best_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def regularization_path(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lasso coefficients at growing penalties, with a flag for those at zero."""
-    rows = train_rows(load_split_rows(spark, base_dir))
+    rows = in_train(load_split_rows(spark, base_dir))
     cands = [Candidate(lam, 1.0, True) for lam in PATH_PENALTIES]
     fits = fit_tasks(rows, FEATURES, LABEL, cands, F.lit("all"))
     table = coefficient_table(fits, FEATURES, ["reg_param"])
@@ -209,7 +209,7 @@ def _season_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def per_season_models(spark: SparkSession, base_dir: str, min_rows: int = 7) -> DataFrame:
     """A baseline lasso per season (seasons with at least ``min_rows`` train rows)."""
-    rows = train_rows(_season_rows(spark, base_dir)).where(F.col("year").isNotNull())
+    rows = in_train(_season_rows(spark, base_dir)).where(F.col("year").isNotNull())
     fits = fit_tasks(rows, FEATURES, LABEL, [BASELINE], F.lit("all"), group_cols=["year"])
     return coefficient_table(fits.where(F.col("n_fit") >= min_rows), FEATURES, ["year"])
 
@@ -217,7 +217,7 @@ def per_season_models(spark: SparkSession, base_dir: str, min_rows: int = 7) ->
 def _scored_test(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> DataFrame:
     rows = load_split_rows(spark, base_dir) if rows is None else rows
     model = fit_on_train(rows)
-    return model.transform(test_rows(rows))
+    return model.transform(in_test(rows))
 
 
 def rmse_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,7 +263,7 @@ def enriched_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def enriched_position_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the mixed-penalty model on results columns plus pace, stops and age."""
     rows = enriched_rows(spark, base_dir)
-    fits = fit_tasks(train_rows(rows), ENRICHED_FEATURES, LABEL, [Candidate(1.0, 0.5, True)], F.lit("all"))
+    fits = fit_tasks(in_train(rows), ENRICHED_FEATURES, LABEL, [Candidate(1.0, 0.5, True)], F.lit("all"))
     return coefficient_table(fits, ENRICHED_FEATURES, [])
 
 
@@ -278,7 +278,7 @@ def lasso_ten_iterations(spark: SparkSession, base_dir: str, max_iter: int = 10)
     from pyspark.ml.regression import LinearRegression
 
     rows = load_split_rows(spark, base_dir)
-    train = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train_rows(rows))
+    train = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(in_train(rows))
     lr = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
                           maxIter=max_iter, regParam=1.0, elasticNetParam=1.0, standardization=False)
     early = lr.fit(train)
