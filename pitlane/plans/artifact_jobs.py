@@ -20,7 +20,7 @@ from pitlane.plans import model_jobs
 from pitlane.plans.common import BASELINE, fit_on_train, load_split_rows, in_test
 from pitlane.plans import sqlparts as _q
 from pitlane.sources import sinks
-from pitlane.sources.models import load_model, save_model
+from pitlane.sources.models import coefficient_frame, load_model, model_rows, save_model, save_models
 from pitlane.sources.storage import fresh_dir
 from pitlane.sources.tables import RESULT_ALL, RESULT_SELECTED, read_table
 
@@ -63,8 +63,7 @@ def baseline_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     summary = model_jobs.baseline_summary(rows, model).first()
     model_path = f"{out_dir}/models/baseline"
     save_model(spark, model, model_path)
-    sinks.export_csv(spark.read.parquet(model_path).orderBy("position").select("term", "coefficient").coalesce(1),
-                     f"{out_dir}/coefficients")
+    sinks.export_csv(coefficient_frame(spark, model_path).coalesce(1), f"{out_dir}/coefficients")
     record_runs(_model_runs(spark, model, summary["rmse"], "baseline", model_path), out_dir)
     return spark.createDataFrame([summary], "n_train bigint, n_test bigint, rmse double")
 
@@ -104,34 +103,34 @@ def scored_rows_export(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def sweep_job(spark: SparkSession, base_dir: str, out_dir: str, experiment: str = EXPERIMENT) -> DataFrame:
-    """The mixing sweep with one saved model and one run record per fit."""
-    sweep = model_jobs.mixing_sweep(load_split_rows(spark, base_dir)).collect()
-    records = []
-    for r in sweep:
-        model = ElasticNetModel(FEATURES, r["intercept"], list(r["coefficients"]), r["reg_param"],
-                                r["elastic_net_param"], r["fit_intercept"])
-        path = f"{out_dir}/models/sweep-{r['candidate']:02d}"
-        save_model(spark, model, path)
-        records.append((experiment, f"sweep alpha={r['elastic_net_param']}", r["reg_param"],
-                        r["elastic_net_param"], r["fit_intercept"], r["rmse"], path))
-    runs = spark.createDataFrame(records, "experiment string, run_name string, reg_param double, "
-                                          "elastic_net_param double, fit_intercept boolean, rmse double, "
-                                          "model_path string")
-    return record_runs(runs, out_dir)
+    """The mixing sweep: all fits from one moment pass, every model saved by one write, one run record each.
+
+    Returns the sweep's fit results (checkpointed, so later reads do not refit).
+    """
+    fits = model_jobs.mixing_sweep(load_split_rows(spark, base_dir)).checkpoint()
+    model_id = F.format_string("sweep-%02d", F.col("candidate"))
+    models_path = f"{out_dir}/models"
+    save_models(model_rows(fits, FEATURES, LABEL, model_id), models_path)
+    runs = fits.select(F.lit(experiment).alias("experiment"),
+                       F.format_string("sweep alpha=%.1f", F.col("elastic_net_param")).alias("run_name"),
+                       "reg_param", "elastic_net_param", "fit_intercept", "rmse",
+                       F.concat(F.lit(models_path + "#"), model_id).alias("model_path"))
+    record_runs(runs, out_dir)
+    return fits
 
 
 def mixing_sweep_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Eleven fits with saved models and run records; returns each fit's parameters, RMSE and zero count."""
-    out_dir = fresh_dir(spark, "mixing-sweep")
-    sweep_job(spark, base_dir, out_dir)
-    return model_jobs.mixing_sweep_runs(spark, base_dir)
+    fits = sweep_job(spark, base_dir, fresh_dir(spark, "mixing-sweep"))
+    return fits.select("elastic_net_param", "reg_param", "fit_intercept", "rmse", "n_zero")
 
 
 def run_record_append(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the sweep twice into one run table; the table keeps one record per run."""
     out_dir = out_dir or fresh_dir(spark, "run-records")
     sweep_job(spark, base_dir, out_dir)
-    table = sweep_job(spark, base_dir, out_dir)
+    sweep_job(spark, base_dir, out_dir)
+    table = spark.read.parquet(f"{out_dir}/runs")
     return table.where(F.col("experiment") == EXPERIMENT).select(
         "experiment", "run_id", "reg_param", "elastic_net_param", "fit_intercept", "rmse")
 
@@ -182,15 +181,22 @@ def cross_validated_search(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def enriched_position_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The enriched model's coefficients; its test RMSE is recorded with the run."""
+    """The enriched model's coefficients; its test RMSE is recorded with the run.
+
+    The joined rows feed two passes (moments, then test scoring), so they are
+    persisted once instead of re-running the lap and pit reductions and joins.
+    """
     out_dir = out_dir or fresh_dir(spark, "enriched-model")
-    rows = model_jobs.enriched_rows(spark, base_dir)
-    model = fit_on_train(rows, Candidate(1.0, 0.5, True), model_jobs.ENRICHED_FEATURES)
-    rmse = regression_metrics(model.transform(in_test(rows))).first()["rmse"]
-    path = f"{out_dir}/models/enriched"
-    save_model(spark, model, path)
-    record_runs(_model_runs(spark, model, rmse, "enriched", path, "enriched-position"), out_dir)
-    return spark.read.parquet(path).select("term", "coefficient")
+    rows = model_jobs.enriched_rows(spark, base_dir).persist()
+    try:
+        model = fit_on_train(rows, Candidate(1.0, 0.5, True), model_jobs.ENRICHED_FEATURES)
+        rmse = regression_metrics(model.transform(in_test(rows))).first()["rmse"]
+    finally:
+        rows.unpersist()
+    path = f"{out_dir}/models"
+    save_model(spark, model, path, "enriched")
+    record_runs(_model_runs(spark, model, rmse, "enriched", f"{path}#enriched", "enriched-position"), out_dir)
+    return coefficient_frame(spark, path, "enriched")
 
 
 # --- ingest and upsert -------------------------------------------------------------------------

@@ -1,32 +1,54 @@
-"""Saving and loading fitted linear models as small Parquet tables.
-
-A saved model is one row per term ('Intercept' first, then the features in
-order) plus its parameters, written by Spark to a shared path, so any later
-job -- on any cluster node -- can load it and score with a built-in column
-expression.
+"""Saving and loading fitted linear models as a Parquet model table.
+
+A model store is one Parquet table partitioned by ``model_id``: one row per
+term ('Intercept' first, then the features in order) with the parameters that
+produced it.  A whole sweep or grid is written by one Spark job straight from
+the fit results, each model landing in its own partition; a later job -- on
+any node -- loads one model by partition pruning and scores with a built-in
+column expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators.elastic_net import ElasticNetModel
 
-MODEL_SCHEMA = ("position int, term string, coefficient double, label string, reg_param double, "
-                "elastic_net_param double, fit_intercept boolean")
+MODEL_COLUMNS = ["model_id", "position", "term", "coefficient", "label", "reg_param", "elastic_net_param",
+                 "fit_intercept"]
+
+
+def model_rows(fits: DataFrame, features: list[str], label: str, model_id: Column) -> DataFrame:
+    """Long model rows from fit results (intercept, coefficients and parameter columns)."""
+    terms = F.array(*[F.lit(t) for t in ["Intercept", *features]])
+    values = F.concat(F.array(F.col("intercept")), F.col("coefficients"))
+    pairs = F.arrays_zip(terms.alias("term"), values.alias("coefficient"))
+    exploded = fits.select(model_id.alias("model_id"), "reg_param", "elastic_net_param", "fit_intercept",
+                           F.posexplode(pairs).alias("position", "pair"))
+    return exploded.select("model_id", F.col("position").cast("int"), F.col("pair.term").alias("term"),
+                           F.col("pair.coefficient").alias("coefficient"), F.lit(label).alias("label"),
+                           "reg_param", "elastic_net_param", "fit_intercept")
+
+
+def save_models(rows: DataFrame, path: str) -> None:
+    """Write model rows into the store at ``path``, replacing only the models present in ``rows``."""
+    (rows.select(*MODEL_COLUMNS).repartition("model_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("model_id").parquet(path))
 
 
-def save_model(spark: SparkSession, model: ElasticNetModel, path: str) -> None:
-    rows = [(i, term, value, model.label, float(model.reg_param), float(model.elastic_net_param),
+def save_model(spark: SparkSession, model: ElasticNetModel, path: str, model_id: str = "model") -> None:
+    rows = [(model_id, i, term, value, model.label, float(model.reg_param), float(model.elastic_net_param),
              bool(model.fit_intercept)) for i, (term, value) in enumerate(model.coefficient_rows())]
-    spark.createDataFrame(rows, MODEL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    schema = ("model_id string, position int, term string, coefficient double, label string, "
+              "reg_param double, elastic_net_param double, fit_intercept boolean")
+    save_models(spark.createDataFrame(rows, schema), path)
 
 
-def load_model(spark: SparkSession, path: str) -> ElasticNetModel:
-    rows = spark.read.parquet(path).orderBy("position").collect()
+def load_model(spark: SparkSession, path: str, model_id: str = "model") -> ElasticNetModel:
+    rows = (spark.read.parquet(path).where(F.col("model_id") == model_id).orderBy("position").collect())
     if not rows or rows[0]["term"] != "Intercept":
-        raise ValueError(f"no model at {path}")
+        raise ValueError(f"no model {model_id!r} at {path}")
     first = rows[0]
     return ElasticNetModel(
         features=[r["term"] for r in rows[1:]], intercept=first["coefficient"],
@@ -35,6 +57,7 @@ def load_model(spark: SparkSession, path: str) -> ElasticNetModel:
         label=first["label"])
 
 
-def coefficient_frame(spark: SparkSession, path: str):
+def coefficient_frame(spark: SparkSession, path: str, model_id: str = "model") -> DataFrame:
     """A saved model's terms in order: term and coefficient."""
-    return spark.read.parquet(path).orderBy("position").select("term", F.col("coefficient"))
+    return (spark.read.parquet(path).where(F.col("model_id") == model_id).orderBy("position")
+            .select("term", "coefficient"))

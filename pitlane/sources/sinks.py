@@ -49,7 +49,9 @@ def merge_into(updates: DataFrame, path: str, key_cols: list[str],
     old = read_if_exists(spark, path)
     if old is not None:
         upd = old.where(F.col(BUCKET).isin(touched)).unionByName(upd.select(*old.columns))
-    merged = reduce(upd).checkpoint()
+    # One shuffle by bucket serves both the per-key reduction (the key determines the
+    # bucket) and the write, so each rewritten bucket comes out as one file.
+    merged = reduce(upd.repartition(BUCKET)).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     return touched
@@ -57,7 +59,7 @@ def merge_into(updates: DataFrame, path: str, key_cols: list[str],
 
 def rewrite_buckets(derived: DataFrame, path: str) -> None:
     """Overwrite the buckets present in ``derived`` (which must carry the bucket column)."""
-    (derived.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (derived.repartition(BUCKET).checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 

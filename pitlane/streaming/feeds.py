@@ -82,6 +82,8 @@ def lap_batch_merger(out_dir: str, buckets: int = 64):
         if not touched:
             return
         spark = batch.sparkSession
+        # Rebuild the derived tables for the touched buckets only; the state is already
+        # laid out one file per bucket, so this reads just what the batch changed.
         current = _as_current(spark.read.parquet(state_path).where(F.col(sinks.BUCKET).isin(touched)))
         progress = current.groupBy(sinks.BUCKET, *laps.CAR_KEY).agg(
             F.max("lap").alias("laps_completed"), F.count("ms").alias("timed_laps"),
