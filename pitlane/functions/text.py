@@ -36,9 +36,8 @@ def lenient_integer(c, data_type: str = "int") -> Column:
     '1e3' / 'NaN' / '-' / '\\N' / '' -> NULL, and a value beyond ``data_type`` -> NULL.
     """
     text = F.trim(_col(c))
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
     digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")),
+    whole = F.concat(F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit("")),
                      F.when(digits == "", F.lit("0")).otherwise(digits))
     return F.when(text.rlike(NUMBER_TEXT), whole.try_cast(data_type))
 
@@ -49,10 +48,9 @@ def has_fraction_digits(c) -> Column:
 
 
 def lenient_double(c) -> Column:
-    """A trimmed decimal text ('1', '1.0', '0.01', '1e-3') as a double; NULL otherwise."""
+    """A trimmed decimal text ('1', '1.0', '0.01', '4.', '.5') as a double; NULL otherwise."""
     text = F.trim(_col(c))
-    pattern = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-    return F.when(text.rlike(pattern), text.try_cast("double"))
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
 
 def _fraction_millis(frac: Column) -> Column:

@@ -10,7 +10,6 @@ SENTINEL_SQL = "'\\N'"
 NUMBER_RE = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)"
 LAP_RE = "([0-9]+):([0-5][0-9])[.]([0-9]{1,3})"
 SECONDS_RE = "([0-9]+)[.]([0-9]{1,3})"
-DECIMAL_RE = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
 TIME_RE = "([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])"
 
 
@@ -24,7 +23,7 @@ def lenient_int(c: str, t: str = "INTEGER") -> str:
 
 def lenient_double(c: str) -> str:
     x = f"trim({c})"
-    return f"(CASE WHEN regexp_full_match({x}, '{DECIMAL_RE}') THEN TRY_CAST({x} AS DOUBLE) END)"
+    return f"(CASE WHEN regexp_full_match({x}, '{NUMBER_RE}') THEN TRY_CAST({x} AS DOUBLE) END)"
 
 
 def lap_ms(c: str) -> str:

@@ -42,24 +42,34 @@ def merge_into(updates: DataFrame, path: str, key_cols: list[str],
     """
     spark = updates.sparkSession
     shared_root(spark)
-    upd = updates.withColumn(BUCKET, key_bucket(bucket_cols or key_cols, buckets))
-    touched = sorted(r[0] for r in upd.select(BUCKET).distinct().collect())
-    if not touched:
-        return []
-    old = read_if_exists(spark, path)
-    if old is not None:
-        upd = old.where(F.col(BUCKET).isin(touched)).unionByName(upd.select(*old.columns))
-    # One shuffle by bucket serves both the per-key reduction (the key determines the
-    # bucket) and the write, so each rewritten bucket comes out as one file.
-    merged = reduce(upd.repartition(BUCKET)).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    return touched
+    # Bucket discovery and the merge both read the new rows, so they are kept once.
+    fresh = updates.withColumn(BUCKET, key_bucket(bucket_cols or key_cols, buckets)).persist()
+    try:
+        touched = sorted(r[0] for r in fresh.select(BUCKET).distinct().collect())
+        if not touched:
+            return []
+        old = read_if_exists(spark, path)
+        # One shuffle by bucket serves both the per-key reduction (the key determines the
+        # bucket) and the write, so each rewritten bucket comes out as one file.
+        if old is None:
+            merged = reduce(fresh.repartition(BUCKET))
+        else:
+            upd = old.where(F.col(BUCKET).isin(touched)).unionByName(fresh.select(*old.columns))
+            # The checkpoint cuts the lineage from the table that is about to be overwritten.
+            merged = reduce(upd.repartition(BUCKET)).checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+        return touched
+    finally:
+        fresh.unpersist()
 
 
 def rewrite_buckets(derived: DataFrame, path: str) -> None:
-    """Overwrite the buckets present in ``derived`` (which must carry the bucket column)."""
-    (derived.repartition(BUCKET).checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite the buckets present in ``derived`` (which must carry the bucket column).
+
+    ``derived`` must not read ``path`` itself (it is rebuilt from another table).
+    """
+    (derived.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 

@@ -39,7 +39,8 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     stray value never changes the schema of a whole column.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in RESULT_ALL])
-    return spark.read.csv(path, header=True, schema=schema, enforceSchema=False)
+    return spark.read.csv(path, header=True, schema=schema, enforceSchema=False,
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv_tables(spark: SparkSession, paths: dict[str, str], header: bool = True) -> dict[str, DataFrame]:
