@@ -45,16 +45,22 @@ def drop_nulls(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     return df.na.drop(how="any", subset=subset)
 
 
-def clean_results(results: DataFrame) -> DataFrame:
-    """Timed lines with the nine model columns converted; repeated lines stay separate rows."""
-    typed = cast_columns(drop_sentinel(select_columns(results)), RESULT_TYPES)
+def clean_results(results: DataFrame, extra_types: dict[str, str] | None = None) -> DataFrame:
+    """Timed lines with the nine model columns converted; repeated lines stay separate rows.
+
+    ``extra_types`` converts further raw columns the same way and keeps them.
+    """
+    extra = extra_types or {}
+    cols = [*RESULT_SELECTED, *[c for c in extra if c not in RESULT_SELECTED]]
+    typed = cast_columns(drop_sentinel(select_columns(results, cols)), {**RESULT_TYPES, **extra})
     return typed.select("raceId", "driverId", "resultId", "positionOrder", "points", "laps",
-                        "fastestLap", "fastestLapSpeed", "statusId")
+                        "fastestLap", "fastestLapSpeed", "statusId", *[c for c in extra if c not in RESULT_TYPES])
 
 
-def model_rows(results: DataFrame, label: str = LABEL, features: list[str] = FEATURES) -> DataFrame:
+def model_rows(results: DataFrame, label: str = LABEL, features: list[str] = FEATURES,
+               extra_types: dict[str, str] | None = None) -> DataFrame:
     """Clean rows with a key, a label and every feature present."""
-    return drop_nulls(clean_results(results), ["resultId", label, *features])
+    return drop_nulls(clean_results(results, extra_types), ["resultId", label, *features])
 
 
 def complete_rows(results: DataFrame) -> DataFrame:

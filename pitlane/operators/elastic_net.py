@@ -56,6 +56,10 @@ def mixing_values(steps: int = 10) -> list[float]:
     return [round(i / steps, 10) for i in range(steps + 1)]
 
 
+def _in_fit(p: Column) -> Column:
+    return F.col("split.fit_all") | F.array_contains(F.col("split.fit"), p["part"])
+
+
 TASK_RESULT_FIELDS = [
     T.StructField("candidate", T.IntegerType()),
     T.StructField("reg_param", T.DoubleType()),
@@ -102,14 +106,16 @@ def _solve_partition(batches: Iterator[pd.DataFrame], group_cols: list[str], max
 
 def fit_tasks(rows: DataFrame, features: list[str], label: str, candidates: list[Candidate],
               part: Column | str, fit_parts: list[str] | None = None, eval_parts: list[str] | None = None,
-              n_folds: int | None = None, group_cols: list[str] = (), max_iter: int = 100000,
-              tol: float = 1e-13) -> DataFrame:
-    """Fit every candidate (per group, per held-out fold) from one moment aggregation.
-
-    Without ``n_folds``: each candidate fits on parts in ``fit_parts`` (all parts
-    when None) and is scored on ``eval_parts``.  With ``n_folds``: ``part`` must
-    give the fold number, and each (candidate, fold) fits on the other folds and
-    is scored on the held-out one.
+              n_folds: int | None = None, schedule: list[tuple[int, list[str], list[str]]] | None = None,
+              group_cols: list[str] = (), max_iter: int = 100000, tol: float = 1e-13) -> DataFrame:
+    """Fit every candidate (per group, per scheduled split) from one moment aggregation.
+
+    ``part`` labels each row's part.  By default each candidate fits on the
+    parts in ``fit_parts`` (all parts when None) and is scored on
+    ``eval_parts``.  With ``n_folds`` (``part`` giving the fold number) each
+    (candidate, fold) fits on the other folds and is scored on the held-out one.
+    A ``schedule`` of (split id, fit parts, eval parts) gives any other set of
+    splits, such as growing training sets.  The split id is returned as ``fold``.
     """
     group_cols = list(group_cols)
     spark = rows.sparkSession
@@ -120,21 +126,23 @@ def fit_tasks(rows: DataFrame, features: list[str], label: str, candidates: list
                                F.lit(c.fit_intercept).alias("fit_intercept"),
                                F.lit(c.standardize).alias("standardize"))
                       for i, c in enumerate(candidates)])
-    tasks = bundle.select(*group_cols, "parts", F.explode(cands).alias("cand"))
     if n_folds:
-        tasks = tasks.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))).alias("fold"))
-        held = F.col("fold").cast("string")
-        tasks = tasks.select(*group_cols, "cand", "fold",
-                             F.filter("parts", lambda p: p["part"] != held).alias("fit_parts"),
-                             F.filter("parts", lambda p: p["part"] == held).alias("eval_parts"))
-    else:
-        fit_sel = (F.filter("parts", lambda p: p["part"].isin(*fit_parts)) if fit_parts is not None
-                   else F.col("parts"))
-        eval_sel = (F.filter("parts", lambda p: p["part"].isin(*eval_parts)) if eval_parts
-                    else F.filter("parts", lambda p: F.lit(False)))
-        tasks = tasks.select(*group_cols, "cand", F.lit(None).cast("int").alias("fold"),
-                             fit_sel.alias("fit_parts"), eval_sel.alias("eval_parts"))
-    n_tasks = len(candidates) * (n_folds or 1)
+        schedule = [(k, [str(j) for j in range(n_folds) if j != k], [str(k)]) for k in range(n_folds)]
+    splits = schedule or [(None, fit_parts, eval_parts or [])]
+
+    def names(values):
+        return F.array(*[F.lit(str(v)) for v in values]) if values else F.array().cast("array<string>")
+
+    plan = F.array(*[F.struct(F.lit(sid).cast("int").alias("fold"), F.lit(fit is None).alias("fit_all"),
+                              names(fit or []).alias("fit"), names(ev).alias("eval"))
+                     for sid, fit, ev in splits])
+    tasks = bundle.select(*group_cols, "parts", F.explode(cands).alias("cand"))
+    tasks = tasks.select(*group_cols, "parts", "cand", F.explode(plan).alias("split"))
+    tasks = tasks.select(*group_cols, "cand", F.col("split.fold").alias("fold"),
+                         F.filter("parts", _in_fit).alias("fit_parts"),
+                         F.filter("parts", lambda p: F.array_contains(F.col("split.eval"), p["part"]))
+                         .alias("eval_parts"))
+    n_tasks = len(candidates) * len(splits)
     tasks = tasks.repartition(max(1, min(n_tasks, spark.sparkContext.defaultParallelism)))
     key_fields = [f for f in rows.schema.fields if f.name in group_cols]
     schema = T.StructType([*key_fields, *TASK_RESULT_FIELDS])

@@ -14,13 +14,15 @@ from pitlane.sources.tables import read_table
 BASELINE = Candidate(reg_param=1.0, elastic_net_param=1.0, fit_intercept=True)
 
 
-def split_rows(results: DataFrame) -> DataFrame:
-    """Model rows with the reproducible 90/10 ``split`` column."""
-    return with_split(model_rows(results)).drop("bucket")
+def split_rows(results: DataFrame, extra_types: dict[str, str] | None = None, keep_bucket: bool = False) -> DataFrame:
+    """Model rows with the reproducible 90/10 ``split`` column (and its hash ``bucket`` if asked)."""
+    rows = with_split(model_rows(results, extra_types=extra_types))
+    return rows if keep_bucket else rows.drop("bucket")
 
 
-def load_split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return split_rows(read_table(spark, base_dir, "results"))
+def load_split_rows(spark: SparkSession, base_dir: str, extra_types: dict[str, str] | None = None,
+                    keep_bucket: bool = False) -> DataFrame:
+    return split_rows(read_table(spark, base_dir, "results"), extra_types, keep_bucket)
 
 
 def in_train(rows: DataFrame) -> DataFrame:

@@ -288,3 +288,44 @@ def lasso_ten_iterations(spark: SparkSession, base_dir: str, max_iter: int = 10)
            for i, (term, value) in enumerate(exact.coefficient_rows())]
     return spark.createDataFrame(
         out, "term string, coefficient_stopped double, coefficient_optimum double, abs_gap double")
+
+
+def cv_fold_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out RMSE of every candidate of the ten-fold search on every fold, with fit and held-out sizes.
+
+    The spread behind each candidate's mean: a candidate that wins on average
+    but is erratic across folds shows it here.
+    """
+    rows = with_fold(in_train(load_split_rows(spark, base_dir)), CV_FOLDS)
+    cands = grid(CV_GRID["reg_params"], CV_GRID["fit_intercepts"], CV_GRID["mixings"],
+                 order=("fit_intercept", "reg_param", "elastic_net_param"))
+    fits = fit_tasks(rows, FEATURES, LABEL, cands, "fold", n_folds=CV_FOLDS)
+    return fits.select("fit_intercept", "reg_param", "elastic_net_param", "fold", "n_fit", "n_eval",
+                       F.sqrt("eval_mse").alias("rmse"))
+
+
+# Training-set sizes of the learning curve, as tenths of the hash buckets (the test side is the last tenth).
+LEARNING_TENTHS = list(range(1, 10))
+
+
+def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test RMSE of the baseline lasso trained on growing slices of the training rows.
+
+    Rows are grouped by tenths of their split bucket; slice k trains on the
+    first k tenths (all inside the training side) and every slice is scored on
+    the same test tenth.  All nine fits come from one moment aggregation.
+    """
+    rows = load_split_rows(spark, base_dir, keep_bucket=True)
+    tenth = F.floor(F.col("bucket") / 1000).cast("int")
+    schedule = [(k, [str(j) for j in range(k)], ["9"]) for k in LEARNING_TENTHS]
+    fits = fit_tasks(rows, FEATURES, LABEL, [BASELINE], tenth, schedule=schedule)
+    return fits.select(F.col("fold").alias("train_tenths"), "n_fit", "n_eval",
+                       F.sqrt("eval_mse").alias("test_rmse"))
+
+
+def residuals_by_constructor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test errors of the baseline lasso per constructor (team), to see which cars the model misjudges."""
+    rows = load_split_rows(spark, base_dir, extra_types={"constructorId": "bigint"})
+    scored = fit_on_train(rows).transform(in_test(rows))
+    return regression_metrics(scored, group_cols=["constructorId"]).select(
+        "constructorId", "n_test", "rmse", "mean_residual")

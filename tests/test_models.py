@@ -156,3 +156,39 @@ def test_random_split_proportion(spark, sf001):
 def test_per_season_models_are_optimal(spark, sf001):
     coefs = model_jobs.per_season_models(spark, sf001).collect()
     assert len(coefs) % 7 == 0 and len(coefs) > 0
+
+
+def test_learning_curve_by_brute_force(spark, sf001, rows):
+    from pitlane.operators.solver import solve_elastic_net
+
+    ids, x, y, train = rows
+    tenth = np.array([_bucket("12345:", i) // 1000 for i in ids])
+    got = {r["train_tenths"]: r for r in model_jobs.learning_curve(spark, sf001).collect()}
+    assert sorted(got) == list(range(1, 10))
+    test = tenth == 9
+    for k, r in got.items():
+        f = tenth < k
+        data = np.column_stack([x[f], y[f]])
+        mean = data.mean(axis=0)
+        cov = (data - mean).T @ (data - mean) / f.sum()
+        b0, beta, _ = solve_elastic_net(mean, cov, 1.0, 1.0, True)
+        assert kkt_violation(x[f], y[f], b0, beta, 1.0, 1.0, True) < 1e-7
+        assert r["n_fit"] == f.sum() and r["n_eval"] == test.sum()
+        assert r["test_rmse"] == pytest.approx(math.sqrt(np.mean((y[test] - b0 - x[test] @ beta) ** 2)), rel=1e-9)
+
+
+def test_cv_fold_metrics_average_to_search(spark, sf001):
+    folds = model_jobs.cv_fold_metrics(spark, sf001).collect()
+    assert len(folds) == 500
+    means = {}
+    for r in folds:
+        means.setdefault((r["fit_intercept"], r["reg_param"], r["elastic_net_param"]), []).append(r["rmse"])
+    for r in model_jobs.cross_validated_search(spark, sf001).collect():
+        assert r["avg_rmse"] == pytest.approx(np.mean(means[(r["fit_intercept"], r["reg_param"],
+                                                             r["elastic_net_param"])]), rel=1e-12)
+
+
+def test_residuals_by_constructor_cover_test_rows(spark, sf001, rows):
+    _, _, _, train = rows
+    got = model_jobs.residuals_by_constructor(spark, sf001).collect()
+    assert sum(r["n_test"] for r in got) == (~train).sum()
