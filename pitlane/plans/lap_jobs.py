@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.functions.text import duration_millis, format_lap_millis, lap_time_millis, lenient_integer
-from pitlane.functions.times import millis_between
+from pitlane.functions.times import completed_years, millis_between
 from pitlane.operators import laps
 from pitlane.operators.cleaning import drop_sentinel
 from pitlane.operators.joins import driver_age_at_races, pit_stops_per_car
@@ -106,14 +106,17 @@ def result_features(spark: SparkSession, base_dir: str, extra_columns: dict[str,
     pace = laps.car_pace(laps.current_laps(_laps(spark, base_dir))).select("raceId", "driverId", "avg_lap_ms")
     stops = pit_stops_per_car(read_table(spark, base_dir, "pit_stops")).select(
         "raceId", "driverId", "n_stops", "total_pit_ms")
-    ages = driver_age_at_races(clean.select("raceId", "driverId").na.drop().distinct(),
-                               read_table(spark, base_dir, "races"), read_table(spark, base_dir, "drivers"))
+    # Races and drivers are dimensions (one row per key): joining them per line cannot
+    # multiply rows, and Catalyst broadcasts them when their measured size allows.
+    race_dates = read_table(spark, base_dir, "races").select("raceId", F.col("date").alias("race_date"))
+    births = read_table(spark, base_dir, "drivers").select("driverId", "dob")
     joined = (clean.join(pace, ["raceId", "driverId"], "left")
               .join(stops, ["raceId", "driverId"], "left")
-              .join(ages.select("raceId", "driverId", "age_years"), ["raceId", "driverId"], "left"))
+              .join(race_dates, "raceId", "left")
+              .join(births, "driverId", "left"))
     return joined.select("resultId", "raceId", "driverId", "positionOrder", "avg_lap_ms",
                          F.coalesce(F.col("n_stops"), F.lit(0).cast("bigint")).alias("n_stops"),
-                         "total_pit_ms", "age_years", *extra.keys())
+                         "total_pit_ms", completed_years("dob", "race_date").alias("age_years"), *extra.keys())
 
 
 def result_features_joined(spark: SparkSession, base_dir: str) -> DataFrame:
