@@ -61,15 +61,15 @@ def baseline_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     rows = load_split_rows(spark, base_dir)
     model = fit_on_train(rows)
     summary = model_jobs.baseline_summary(rows, model).first()
-    model_path = f"{out_dir}/models/baseline"
-    save_model(spark, model, model_path)
-    sinks.export_csv(coefficient_frame(spark, model_path).coalesce(1), f"{out_dir}/coefficients")
-    record_runs(_model_runs(spark, model, summary["rmse"], "baseline", model_path), out_dir)
+    models = f"{out_dir}/models"
+    save_model(spark, model, models, "baseline")
+    sinks.export_csv(coefficient_frame(spark, models, "baseline").coalesce(1), f"{out_dir}/coefficients")
+    record_runs(_model_runs(spark, model, summary["rmse"], "baseline", f"{models}#baseline"), out_dir)
     return spark.createDataFrame([summary], "n_train bigint, n_test bigint, rmse double")
 
 
 def lasso_position_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original job end to end: one row of n_train, n_test and test RMSE."""
+    """The baseline job end to end: one row of n_train, n_test and test RMSE."""
     return baseline_job(spark, base_dir, fresh_dir(spark, "baseline"))
 
 
@@ -135,19 +135,20 @@ def run_record_append(spark: SparkSession, base_dir: str, out_dir: str | None =
         "experiment", "run_id", "reg_param", "elastic_net_param", "fit_intercept", "rmse")
 
 
-def grid_search_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def grid_search_job(spark: SparkSession, base_dir: str, out_dir: str, keep_candidates: bool = True) -> DataFrame:
     """Hold-out search: keep every candidate's coefficients, refit and save the winner, record its test RMSE."""
     fits = model_jobs.holdout_fits(spark, base_dir).checkpoint()
-    model_jobs.coefficient_table(fits, FEATURES, ["reg_param", "fit_intercept", "elastic_net_param"]) \
-        .write.mode("overwrite").parquet(f"{out_dir}/candidate_coefficients")
+    if keep_candidates:
+        model_jobs.coefficient_table(fits, FEATURES, ["reg_param", "fit_intercept", "elastic_net_param"]) \
+            .write.mode("overwrite").parquet(f"{out_dir}/candidate_coefficients")
     best = fits.where("chosen").first()
     winner = Candidate(best["reg_param"], best["elastic_net_param"], best["fit_intercept"])
     rows = load_split_rows(spark, base_dir)
     model = fit_on_train(rows, winner)
     rmse = regression_metrics(model.transform(in_test(rows))).first()["rmse"]
-    path = f"{out_dir}/models/grid-winner"
-    save_model(spark, model, path)
-    record_runs(_model_runs(spark, model, rmse, "grid winner", path, "grid-search"), out_dir)
+    path = f"{out_dir}/models"
+    save_model(spark, model, path, "grid-winner")
+    record_runs(_model_runs(spark, model, rmse, "grid winner", f"{path}#grid-winner", "grid-search"), out_dir)
     return fits
 
 
@@ -157,8 +158,9 @@ def grid_search_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def grid_best_test_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hold-out winner refitted on all train rows: its parameters and test RMSE, as recorded with the run."""
     out_dir = fresh_dir(spark, "grid-best")
-    grid_search_job(spark, base_dir, out_dir)
+    grid_search_job(spark, base_dir, out_dir, keep_candidates=False)
     runs = spark.read.parquet(f"{out_dir}/runs").where(F.col("experiment") == "grid-search")
     return runs.select("reg_param", "fit_intercept", "elastic_net_param", F.col("rmse").alias("test_rmse"))
 
@@ -174,9 +176,9 @@ def cross_validated_search(spark: SparkSession, base_dir: str, out_dir: str | No
     scored = model.transform(in_test(rows))
     scored.select("resultId", LABEL, "prediction").write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
     rmse = regression_metrics(scored).first()["rmse"]
-    path = f"{out_dir}/models/cv-winner"
-    save_model(spark, model, path)
-    record_runs(_model_runs(spark, model, rmse, "cv winner", path, "cross-validation"), out_dir)
+    path = f"{out_dir}/models"
+    save_model(spark, model, path, "cv-winner")
+    record_runs(_model_runs(spark, model, rmse, "cv winner", f"{path}#cv-winner", "cross-validation"), out_dir)
     return results.select("fit_intercept", "reg_param", "elastic_net_param", "avg_rmse", "chosen")
 
 
@@ -279,7 +281,7 @@ def results_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return spark.read.parquet(path).select(*UPSERT_COLUMNS)
 
 
-# --- reference SQL (DuckDB) stating what each job returns ---------------------------------------
+# --- expected results, stated as DuckDB SQL over the same tables ------------------------------
 
 RESULTS_INGEST_SQL = (
     f"WITH {_q.CLEAN_RESULTS_CTE} SELECT * FROM clean WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND "

@@ -150,7 +150,7 @@ def feed_delay_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: in
         F.col("q")[1].cast("bigint").alias("p99_delay_ms"))
 
 
-# --- reference SQL (DuckDB) stating what each job returns ---------------------------------------
+# --- expected results, stated as DuckDB SQL over the same tables ------------------------------
 
 LAP_TIMES_PROFILE_SQL = _q.profile_sql("", "lap_times", ["lap", "position", "milliseconds"])
 

@@ -268,8 +268,7 @@ def enriched_position_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lasso_ten_iterations(spark: SparkSession, base_dir: str, max_iter: int = 10) -> DataFrame:
-    """The baseline lasso as the original job ran it -- the library solver stopped after ten
-    iterations -- beside the exact optimum, per term.
+    """The baseline lasso from a solver stopped after ten iterations, beside the exact optimum, per term.
 
     Uses Spark ML's LinearRegression (OWL-QN for the L1 penalty) on the same
     train rows, so the gap shows what stopping early costs.

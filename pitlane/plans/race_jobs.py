@@ -12,7 +12,7 @@ from pitlane.functions.times import (epoch_of, local_wallclock, offset_minutes,
 from pitlane.plans import sqlparts as _q
 from pitlane.sources.tables import read_table
 
-# Default reference instant for elapsed times.
+# Default as-of instant for elapsed times.
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -44,7 +44,7 @@ def seconds_since_race(spark: SparkSession, base_dir: str, as_of: dt.datetime =
         "raceId", (F.lit(epoch_of(as_of)).cast("bigint") - start).alias("elapsed_seconds"))
 
 
-# --- reference SQL (DuckDB) stating what each job returns ---------------------------------------
+# --- expected results, stated as DuckDB SQL over the same tables ------------------------------
 
 RACE_START_EPOCH_SQL = f"SELECT raceId, {_q.start_epoch()} AS start_epoch FROM races"
 

@@ -96,7 +96,7 @@ def status_label_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return labelled.select("resultId", "statusId", "status", "finish_class")
 
 
-# --- reference SQL (DuckDB) stating what each job returns ---------------------------------------
+# --- expected results, stated as DuckDB SQL over the same tables ------------------------------
 
 _PROFILED = ["raceId", "driverId", "resultId", "positionOrder", "points", "laps", "fastestLap",
              "fastestLapSpeed", "statusId"]

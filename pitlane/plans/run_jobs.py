@@ -87,7 +87,7 @@ def experiment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("end_time").alias("last_end"))
 
 
-# --- reference SQL (DuckDB) stating what each job returns ---------------------------------------
+# --- expected results, stated as DuckDB SQL over the same tables ------------------------------
 
 RUN_LOG_LATEST_SQL = f"WITH {_q.CURRENT_RUNS_CTE} SELECT * FROM cur"
 

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that states what each job returns.
+"""Shared pieces of the DuckDB SQL that states what each job is expected to return.
 
 The jobs themselves run on Spark; these snippets are only used to write the
 independent SQL statement of a job's result, against which tests compare it.

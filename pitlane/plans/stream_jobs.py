@@ -37,7 +37,7 @@ def pit_stops_stream_merge(spark: SparkSession, base_dir: str, out_dir: str | No
                                            "milliseconds")
 
 
-# --- reference SQL (DuckDB) stating what each job returns ---------------------------------------
+# --- expected results, stated as DuckDB SQL over the same tables ------------------------------
 
 LAP_STREAM_RACE_PROGRESS_SQL = (
     f"WITH {_q.CURRENT_LAPS_CTE} SELECT c.raceId, c.driverId, max(c.lap) AS laps_completed, "

@@ -88,8 +88,9 @@ def write_run_table(runs: DataFrame, path: str, key_cols: list[str], partition_c
     if old is not None:
         kept = old.where(F.col(partition_col).isin(experiments)).join(
             runs.select(*key_cols), key_cols, "left_anti")
-        merged = kept.unionByName(runs.select(*old.columns))
-    (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # The checkpoint cuts the lineage from the partitions about to be overwritten.
+        merged = kept.unionByName(runs.select(*old.columns)).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 

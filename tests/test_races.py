@@ -39,13 +39,13 @@ def test_local_start_follows_daylight_saving(spark, scratch):
     assert got[7]["local_start"] is None
 
 
-def test_seconds_since_race_uses_reference_instant(spark, scratch):
+def test_seconds_since_race_uses_as_of_instant(spark, scratch):
     _races(scratch, [(1, dt.date(2026, 12, 31), "23:59:00", "UTC"), (2, dt.date(2027, 1, 2), "00:00:00", "UTC")])
     got = {r[0]: r[1] for r in race_jobs.seconds_since_race(spark, scratch).collect()}
     assert got == {1: 60, 2: -86400}
 
 
-def test_lap_merge_contract(spark, odd, scratch):
+def test_lap_merge_keeps_current_rows(spark, odd, scratch):
     merged = stream_jobs.lap_times_stream_merge(spark, odd, os.path.join(scratch, "out"))
     key = ["raceId", "driverId", "lap"]
     assert merged.count() == merged.select(*key).distinct().count()
