@@ -142,8 +142,11 @@ def fit_tasks(rows: DataFrame, features: list[str], label: str, candidates: list
                          F.filter("parts", _in_fit).alias("fit_parts"),
                          F.filter("parts", lambda p: F.array_contains(F.col("split.eval"), p["part"]))
                          .alias("eval_parts"))
+    # Solves are independent: spread them round-robin.  Without groups the task count is
+    # known here; with groups it grows with the number of groups, so use the full parallelism.
+    parallelism = spark.sparkContext.defaultParallelism
     n_tasks = len(candidates) * len(splits)
-    tasks = tasks.repartition(max(1, min(n_tasks, spark.sparkContext.defaultParallelism)))
+    tasks = tasks.repartition(parallelism if group_cols else max(1, min(n_tasks, parallelism)))
     key_fields = [f for f in rows.schema.fields if f.name in group_cols]
     schema = T.StructType([*key_fields, *TASK_RESULT_FIELDS])
     fn = functools.partial(_solve_partition, group_cols=group_cols, max_iter=max_iter, tol=tol)

@@ -328,3 +328,9 @@ def residuals_by_constructor(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = fit_on_train(rows).transform(in_test(rows))
     return regression_metrics(scored, group_cols=["constructorId"]).select(
         "constructorId", "n_test", "rmse", "mean_residual")
+
+
+def sweep_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Named coefficients of every mixing-sweep model (penalty 1, intercept), as rows keyed by mixing and term."""
+    sweep = mixing_sweep(load_split_rows(spark, base_dir))
+    return coefficient_table(sweep, FEATURES, ["elastic_net_param"])

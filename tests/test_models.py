@@ -153,9 +153,21 @@ def test_random_split_proportion(spark, sf001):
     assert abs(r["n_test"] - 0.1 * r["n_rows"]) <= 4 * math.sqrt(0.09 * r["n_rows"]) + 1
 
 
-def test_per_season_models_are_optimal(spark, sf001):
+def test_per_season_models_are_optimal(spark, sf001, rows):
+    from pitlane.sources.tables import read_table
+
+    _, x, y, train = rows
+    years = {r["raceId"]: r["year"] for r in read_table(spark, sf001, "races").collect()}
+    season = np.array([years.get(int(r), -1) for r in x[:, FEATURES.index("raceId")]])
     coefs = model_jobs.per_season_models(spark, sf001).collect()
-    assert len(coefs) % 7 == 0 and len(coefs) > 0
+    fitted = {r["year"] for r in coefs}
+    expected = {int(yr) for yr in np.unique(season[train]) if yr != -1 and np.sum(train & (season == yr)) >= 7}
+    assert fitted == expected
+    for yr in fitted:
+        terms = {r["term"]: r["coefficient"] for r in coefs if r["year"] == yr}
+        beta = np.array([terms[f] for f in FEATURES])
+        m = train & (season == yr)
+        assert kkt_violation(x[m], y[m], terms["Intercept"], beta, 1.0, 1.0, True) < 1e-7
 
 
 def test_learning_curve_by_brute_force(spark, sf001, rows):
@@ -192,3 +204,13 @@ def test_residuals_by_constructor_cover_test_rows(spark, sf001, rows):
     _, _, _, train = rows
     got = model_jobs.residuals_by_constructor(spark, sf001).collect()
     assert sum(r["n_test"] for r in got) == (~train).sum()
+
+
+def test_sweep_coefficients_are_optimal(spark, sf001, rows):
+    _, x, y, train = rows
+    got = model_jobs.sweep_coefficients(spark, sf001).collect()
+    assert len(got) == 77
+    for a in [i / 10 for i in range(11)]:
+        terms = {r["term"]: r["coefficient"] for r in got if r["elastic_net_param"] == a}
+        beta = np.array([terms[f] for f in FEATURES])
+        assert kkt_violation(x[train], y[train], terms["Intercept"], beta, 1.0, a, True) < 1e-7
