@@ -3,11 +3,11 @@
 The feed repeats rows, sends late rows and corrects laps with later arrivals.
 The current row of a lap is the one with the latest ``recorded_at``; among
 equally late rows the smallest non-NULL lap time (and, separately, running
-position) wins.  That rule is an ordinary aggregation: the maximum of a struct
-ordered by (recorded_at, has a value, minus the value).  It is associative and
-idempotent, so it runs as a partial hash aggregation (no sort, no window), a
-hot driver or lap never sits whole in one task, and streams can apply it batch
-by batch with the same final result.
+position) wins.  The rule picks by a total order, so it is associative and
+idempotent: streams apply it batch by batch (to old state plus new rows) with
+the same final result as one pass over everything.  A lap key holds only a
+few rows, so one shuffle by key and one sort (a window) reduce the feed; a
+hot driver is spread over its races and laps and never sits in one task.
 """
 
 from __future__ import annotations
@@ -19,48 +19,37 @@ LAP_KEY = ["raceId", "driverId", "lap"]
 CAR_KEY = ["raceId", "driverId"]
 
 
-def latest_lap_struct(ms: str = "milliseconds") -> Column:
-    """Ordering struct whose maximum is the lap's current row (latest arrival, then smallest time)."""
-    m = F.col(ms)
-    return F.struct(
-        F.col("recorded_at").alias("recorded_at"),
-        m.isNotNull().alias("has_ms"),
-        (-m).alias("neg_ms"),
-        F.col("crossed_at").alias("crossed_at"),
-        F.col("position").alias("position"),
-        F.col("time").alias("time"),
-    )
-
+def latest_first(ms: str = "milliseconds") -> list[Column]:
+    """Order of a lap's rows with its current row first: latest arrival, then smallest time.
 
-def latest_position_struct() -> Column:
-    p = F.col("position")
-    return F.struct(F.col("recorded_at").alias("recorded_at"), p.isNotNull().alias("has_pos"),
-                    (-p).alias("neg_pos"))
+    The remaining keys only make the choice among identical-looking rows deterministic.
+    """
+    m = F.col(ms)
+    return [F.col("recorded_at").desc(), m.isNull().asc(), m.asc(), F.col("crossed_at").desc(),
+            F.col("position").desc_nulls_last(), F.col("time").desc_nulls_last()]
 
 
 def current_laps(lap_times: DataFrame, with_position: bool = False) -> DataFrame:
     """One current row per (raceId, driverId, lap).
 
     Columns: key, recorded_at, crossed_at, ms (smallest non-NULL milliseconds
-    among the latest rows), position and time from one latest row, and
+    among the latest rows), position and time from that same row, and
     ``last_crossed_at`` (latest crossing over all the lap's rows).  With
     ``with_position``: ``recorded_position``, the smallest non-NULL position
     among the latest rows.
+
+    A lap key holds a handful of rows (repeats and corrections), so the rows are
+    shuffled once by key and sorted once; every window below shares that order
+    (one ordering is a prefix of the other), and a key can never be hot.
     """
-    aggs = [F.max(latest_lap_struct()).alias("cur"), F.max("crossed_at").alias("last_crossed_at")]
-    if with_position:
-        aggs.append(F.max(latest_position_struct()).alias("pos"))
-    g = lap_times.groupBy(*LAP_KEY).agg(*aggs)
-    cols = [*LAP_KEY,
-            F.col("cur.recorded_at").alias("recorded_at"),
-            F.col("cur.crossed_at").alias("crossed_at"),
-            (-F.col("cur.neg_ms")).alias("ms"),
-            F.col("cur.position").alias("position"),
-            F.col("cur.time").alias("time"),
-            "last_crossed_at"]
-    if with_position:
-        cols.append((-F.col("pos.neg_pos")).alias("recorded_position"))
-    return g.select(*cols)
+    by_lap = Window.partitionBy(*LAP_KEY)
+    ranked = lap_times.select(
+        *LAP_KEY, "recorded_at", "crossed_at", "position", "time", F.col("milliseconds").alias("ms"),
+        F.row_number().over(by_lap.orderBy(*latest_first("milliseconds"))).alias("_rank"),
+        F.max("crossed_at").over(by_lap).alias("last_crossed_at"),
+        *([F.min("position").over(by_lap.orderBy(F.col("recorded_at").desc()).rangeBetween(0, 0))
+           .alias("recorded_position")] if with_position else []))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def car_pace(current: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ keeps one row per (raceId, driverId, stop).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,16 +55,17 @@ def read_feed(spark: SparkSession, folder: str, file_glob: str, schema: T.Struct
 
 
 def reduce_lap_state(rows: DataFrame) -> DataFrame:
-    """One current row per lap from feed rows or earlier state rows (same shape in and out)."""
-    cur = F.max(F.struct(
-        F.col("recorded_at").alias("recorded_at"), F.col("milliseconds").isNotNull().alias("has_ms"),
-        (-F.col("milliseconds")).alias("neg_ms"), F.col("crossed_at").alias("crossed_at"),
-        F.col("position").alias("position"), F.col("time").alias("time"))).alias("cur")
-    g = rows.groupBy(*laps.LAP_KEY, sinks.BUCKET).agg(cur, F.max("last_crossed_at").alias("last_crossed_at"))
-    return g.select(*laps.LAP_KEY, sinks.BUCKET, F.col("cur.position").alias("position"),
-                    F.col("cur.time").alias("time"), (-F.col("cur.neg_ms")).alias("milliseconds"),
-                    F.col("cur.crossed_at").alias("crossed_at"), F.col("cur.recorded_at").alias("recorded_at"),
-                    "last_crossed_at")
+    """One current row per lap from feed rows or earlier state rows (same shape in and out).
+
+    Same rule as the batch reduction: latest arrival, then smallest time; the
+    latest crossing is kept over every row the lap has had.
+    """
+    by_lap = Window.partitionBy(*laps.LAP_KEY, sinks.BUCKET)
+    ranked = rows.select(
+        *laps.LAP_KEY, sinks.BUCKET, "position", "time", "milliseconds", "crossed_at", "recorded_at",
+        F.max("last_crossed_at").over(by_lap).alias("last_crossed_at"),
+        F.row_number().over(by_lap.orderBy(*laps.latest_first("milliseconds"))).alias("_rank"))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def _as_current(state: DataFrame) -> DataFrame:
