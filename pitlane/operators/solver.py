@@ -105,12 +105,15 @@ def solve_elastic_net(mean: np.ndarray, cov: np.ndarray, reg_param: float, elast
                 if change:
                     beta[j] = new
                     biggest = max(biggest, change)
-            if biggest <= tol * scale or sweeps % 25 == 0:
+            converged = biggest <= tol * scale
+            if converged or sweeps % 25 == 0:
                 exact = _polish(G, g, l1, l2, beta, usable, scale)
                 if exact is not None:
                     beta = exact
                     break
-                if biggest == 0.0:
+                if converged:
+                    # Descent has settled but the active set is singular (collinear
+                    # features): the minimiser is not unique; keep this one.
                     break
     intercept = float(my - mx @ beta) if fit_intercept else 0.0
     return intercept, beta, sweeps

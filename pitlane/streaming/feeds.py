@@ -45,8 +45,12 @@ LAP_STATE_COLUMNS = ["raceId", "driverId", "lap", "position", "time", "milliseco
                      "recorded_at", "last_crossed_at"]
 
 
+# Files per micro-batch by default, so a first run over a large backlog proceeds in bounded batches.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def read_feed(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """A streaming read of the Parquet files in ``folder`` matching ``file_glob``."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -100,7 +104,7 @@ def lap_batch_merger(out_dir: str, buckets: int = 64):
 
 
 def run_lap_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "lap_times.parquet",
-                   max_files_per_trigger: int | None = None, buckets: int = 64) -> str:
+                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, buckets: int = 64) -> str:
     """Run the lap merge stream over everything available, then stop; return ``out_dir``."""
     feed = read_feed(spark, folder, file_glob, LAP_SCHEMA, max_files_per_trigger)
     query = (feed.writeStream.foreachBatch(lap_batch_merger(out_dir, buckets))
@@ -119,7 +123,7 @@ def late_rows(feed: DataFrame, limit_seconds: int = 3600) -> DataFrame:
 
 
 def run_late_rows_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "lap_times.parquet",
-                         max_files_per_trigger: int | None = None) -> str:
+                         max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
     """Append late rows to a quarantine table with the exactly-once file sink; return its path."""
     path = f"{out_dir}/late_rows"
     feed = read_feed(spark, folder, file_glob, LAP_SCHEMA, max_files_per_trigger)
@@ -139,7 +143,7 @@ def reduce_pit_stops(rows: DataFrame) -> DataFrame:
 
 
 def run_pit_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "pit_stops.parquet",
-                   max_files_per_trigger: int | None = None, buckets: int = 64) -> str:
+                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, buckets: int = 64) -> str:
     path = f"{out_dir}/pit_stops"
     feed = read_feed(spark, folder, file_glob, PIT_SCHEMA, max_files_per_trigger)
 
