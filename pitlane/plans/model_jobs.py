@@ -268,25 +268,39 @@ def enriched_position_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lasso_ten_iterations(spark: SparkSession, base_dir: str, max_iter: int = 10) -> DataFrame:
-    """The baseline lasso from a solver stopped after ten iterations, beside the exact optimum, per term.
+    """The mixing sweep (penalty 1, mixing 0 to 1; mixing 1 is the baseline lasso) as a solver stopped
+    after ten iterations fits it, beside the exact optimum, per mixing value and term.
 
-    Uses Spark ML's LinearRegression (OWL-QN for the L1 penalty) on the same
-    train rows, so the gap shows what stopping early costs.
+    The stopped fits use Spark ML's LinearRegression (OWL-QN for L1 penalties)
+    on unscaled features, one distributed fit per mixing value over the same
+    persisted training rows; the optimum comes from the moment engine.  The gap
+    column shows what stopping early costs.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
     rows = load_split_rows(spark, base_dir)
-    train = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(in_train(rows))
-    lr = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
-                          maxIter=max_iter, regParam=1.0, elasticNetParam=1.0, standardization=False)
-    early = lr.fit(train)
-    exact = fit_on_train(rows)
-    early_vals = [float(early.intercept)] + [float(b) for b in early.coefficients.toArray()]
-    out = [(term, early_vals[i], value, abs(early_vals[i] - value))
-           for i, (term, value) in enumerate(exact.coefficient_rows())]
-    return spark.createDataFrame(
-        out, "term string, coefficient_stopped double, coefficient_optimum double, abs_gap double")
+    train = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(in_train(rows)) \
+        .select("features", LABEL).persist()
+    try:
+        lr = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
+                              maxIter=max_iter, regParam=1.0, standardization=False)
+        mixings = mixing_values(10)
+        maps = [{lr.elasticNetParam: a} for a in mixings]
+        stopped = {}
+        for index, model in lr.fitMultiple(train, maps):
+            stopped[mixings[index]] = [float(model.intercept)] + [float(b) for b in model.coefficients.toArray()]
+    finally:
+        train.unpersist()
+    terms = F.array(*[F.lit(t) for t in ["Intercept", *FEATURES]])
+    table = spark.createDataFrame([(a, v) for a, v in stopped.items()],
+                                  "elastic_net_param double, stopped array<double>")
+    exact = mixing_sweep(rows).select("elastic_net_param", F.concat(F.array("intercept"), "coefficients")
+                                      .alias("optimum"))
+    zipped = F.arrays_zip(terms.alias("term"), F.col("stopped").alias("coefficient_stopped"),
+                          F.col("optimum").alias("coefficient_optimum"))
+    out = table.join(exact, "elastic_net_param").select("elastic_net_param", F.inline(zipped))
+    return out.withColumn("abs_gap", F.abs(F.col("coefficient_stopped") - F.col("coefficient_optimum")))
 
 
 def cv_fold_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

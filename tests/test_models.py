@@ -214,3 +214,12 @@ def test_sweep_coefficients_are_optimal(spark, sf001, rows):
         terms = {r["term"]: r["coefficient"] for r in got if r["elastic_net_param"] == a}
         beta = np.array([terms[f] for f in FEATURES])
         assert kkt_violation(x[train], y[train], terms["Intercept"], beta, 1.0, a, True) < 1e-7
+
+
+def test_ten_iteration_sweep_against_optimum(spark, sf001):
+    rows = model_jobs.lasso_ten_iterations(spark, sf001).collect()
+    assert len(rows) == 77
+    # Pure L2 is solved directly by the library, so ten iterations already reach the optimum there.
+    ridge = [r for r in rows if r["elastic_net_param"] == 0.0]
+    assert all(r["abs_gap"] < 1e-8 * max(1.0, abs(r["coefficient_optimum"])) for r in ridge)
+    assert all(r["abs_gap"] == abs(r["coefficient_stopped"] - r["coefficient_optimum"]) for r in rows)
