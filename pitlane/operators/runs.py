@@ -87,8 +87,9 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k
     partitions, then the top k among those survivors (at most
     k * salt_buckets rows per group).
     """
-    salt = F.pmod(F.xxhash64(F.col(salt_key) if salt_key else F.monotonically_increasing_id()),
-                  F.lit(salt_buckets))
+    # The salt comes from the row's own values, so a retried task assigns the same salt.
+    salted_by = [F.col(salt_key)] if salt_key else [F.col(c) for c in df.columns]
+    salt = F.pmod(F.xxhash64(*salted_by), F.lit(salt_buckets))
     salted = df.withColumn("_salt", salt)
     w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
     survivors = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
