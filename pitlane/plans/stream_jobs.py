@@ -10,19 +10,21 @@ from pitlane.streaming import feeds
 
 
 def lap_times_stream_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = feeds.run_lap_stream(spark, base_dir, out_dir or fresh_dir(spark, "lap-stream"))
+    out_dir = feeds.run_lap_stream(spark, base_dir, out_dir or fresh_dir(spark, "lap-stream"), derived=())
     return spark.read.parquet(f"{out_dir}/lap_state").select(
         "raceId", "driverId", "lap", "position", "time", "milliseconds", "crossed_at", "recorded_at")
 
 
 def lap_stream_race_progress(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = feeds.run_lap_stream(spark, base_dir, out_dir or fresh_dir(spark, "lap-stream"))
+    out_dir = feeds.run_lap_stream(spark, base_dir, out_dir or fresh_dir(spark, "lap-stream"),
+                                   derived=("race_progress",))
     return spark.read.parquet(f"{out_dir}/race_progress").select(
         "raceId", "driverId", "laps_completed", "timed_laps", "total_ms", "last_crossed_at")
 
 
 def lap_stream_windowed_pace(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = feeds.run_lap_stream(spark, base_dir, out_dir or fresh_dir(spark, "lap-stream"))
+    out_dir = feeds.run_lap_stream(spark, base_dir, out_dir or fresh_dir(spark, "lap-stream"),
+                                   derived=("windowed_pace",))
     return spark.read.parquet(f"{out_dir}/windowed_pace").select("raceId", "window_start", "n_laps", "avg_ms")
 
 

@@ -76,7 +76,10 @@ def _as_current(state: DataFrame) -> DataFrame:
     return state.withColumnRenamed("milliseconds", "ms")
 
 
-def lap_batch_merger(out_dir: str, buckets: int = 64):
+DERIVED_TABLES = ("race_progress", "windowed_pace")
+
+
+def lap_batch_merger(out_dir: str, buckets: int = 64, derived: tuple[str, ...] = DERIVED_TABLES):
     """The foreachBatch function: merge a batch into lap state, then rebuild derived tables per bucket."""
     state_path = f"{out_dir}/lap_state"
 
@@ -84,30 +87,36 @@ def lap_batch_merger(out_dir: str, buckets: int = 64):
         rows = batch.withColumn("last_crossed_at", F.col("crossed_at"))
         touched = sinks.merge_into(rows, state_path, laps.LAP_KEY, reduce_lap_state, buckets,
                                    bucket_cols=["raceId"])
-        if not touched:
+        if not touched or not derived:
             return
         spark = batch.sparkSession
         # Rebuild the derived tables for the touched buckets only; the state is already
         # laid out one file per bucket, so this reads just what the batch changed.
         current = _as_current(spark.read.parquet(state_path).where(F.col(sinks.BUCKET).isin(touched)))
-        progress = current.groupBy(sinks.BUCKET, *laps.CAR_KEY).agg(
-            F.max("lap").alias("laps_completed"), F.count("ms").alias("timed_laps"),
-            F.sum("ms").alias("total_ms"), F.max("last_crossed_at").alias("last_crossed_at"))
-        sinks.rewrite_buckets(progress, f"{out_dir}/race_progress")
-        w = F.window("crossed_at", "10 minutes")
-        pace = current.groupBy(sinks.BUCKET, "raceId", w.alias("w")).agg(
-            F.count(F.lit(1)).alias("n_laps"), F.avg("ms").alias("avg_ms")).select(
-            sinks.BUCKET, "raceId", F.col("w.start").alias("window_start"), "n_laps", "avg_ms")
-        sinks.rewrite_buckets(pace, f"{out_dir}/windowed_pace")
+        if "race_progress" in derived:
+            progress = current.groupBy(sinks.BUCKET, *laps.CAR_KEY).agg(
+                F.max("lap").alias("laps_completed"), F.count("ms").alias("timed_laps"),
+                F.sum("ms").alias("total_ms"), F.max("last_crossed_at").alias("last_crossed_at"))
+            sinks.rewrite_buckets(progress, f"{out_dir}/race_progress")
+        if "windowed_pace" in derived:
+            w = F.window("crossed_at", "10 minutes")
+            pace = current.groupBy(sinks.BUCKET, "raceId", w.alias("w")).agg(
+                F.count(F.lit(1)).alias("n_laps"), F.avg("ms").alias("avg_ms")).select(
+                sinks.BUCKET, "raceId", F.col("w.start").alias("window_start"), "n_laps", "avg_ms")
+            sinks.rewrite_buckets(pace, f"{out_dir}/windowed_pace")
 
     return merge
 
 
 def run_lap_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "lap_times.parquet",
-                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, buckets: int = 64) -> str:
-    """Run the lap merge stream over everything available, then stop; return ``out_dir``."""
+                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, buckets: int = 64,
+                   derived: tuple[str, ...] = DERIVED_TABLES) -> str:
+    """Run the lap merge stream over everything available, then stop; return ``out_dir``.
+
+    ``derived`` names the per-bucket tables the stream keeps up to date besides the lap state.
+    """
     feed = read_feed(spark, folder, file_glob, LAP_SCHEMA, max_files_per_trigger)
-    query = (feed.writeStream.foreachBatch(lap_batch_merger(out_dir, buckets))
+    query = (feed.writeStream.foreachBatch(lap_batch_merger(out_dir, buckets, derived))
              .option("checkpointLocation", f"{out_dir}/_checkpoints/lap_merge")
              .trigger(availableNow=True).start())
     query.awaitTermination()
