@@ -91,7 +91,3 @@ def format_lap_millis(c) -> Column:
         minutes.cast("string"), F.lit(":"),
         F.lpad(seconds.cast("string"), 2, "0"), F.lit("."),
         F.lpad(millis.cast("string"), 3, "0")))
-
-
-def is_sentinel(c) -> Column:
-    return _col(c) == F.lit(SENTINEL)

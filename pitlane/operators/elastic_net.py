@@ -21,7 +21,6 @@ import functools
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -214,7 +213,3 @@ def rank_candidates(results: DataFrame, metric: str, keys: list[str] = (), digit
 
     w = Window.partitionBy(*keys).orderBy(F.round(F.col(metric), digits).asc_nulls_last(), F.col("candidate"))
     return results.withColumn("chosen", F.row_number().over(w) == 1)
-
-
-def as_array(values) -> np.ndarray:
-    return np.asarray(values, dtype=float)

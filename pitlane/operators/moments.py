@@ -18,14 +18,6 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-MOMENT_STRUCT = T.StructType([
-    T.StructField("part", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("mean", T.ArrayType(T.DoubleType())),
-    T.StructField("cov", T.ArrayType(T.DoubleType())),
-])
 
 
 def moment_aggregates(columns: list[str]) -> list[Column]:

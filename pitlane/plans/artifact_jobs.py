@@ -17,7 +17,7 @@ from pitlane.operators.cleaning import FEATURES, LABEL
 from pitlane.operators.elastic_net import Candidate, ElasticNetModel
 from pitlane.operators.scoring import regression_metrics
 from pitlane.plans import model_jobs
-from pitlane.plans.common import BASELINE, fit_on_train, load_split_rows, in_test
+from pitlane.plans.common import fit_on_train, in_test, load_split_rows
 from pitlane.plans import sqlparts as _q
 from pitlane.sources import sinks
 from pitlane.sources.models import coefficient_frame, load_model, model_rows, save_model, save_models
@@ -26,8 +26,6 @@ from pitlane.sources.tables import RESULT_ALL, RESULT_SELECTED, read_table
 
 EXPERIMENT = "elastic-net-position"
 RUN_KEY = ["experiment", "reg_param", "elastic_net_param", "fit_intercept"]
-RUN_SCHEMA = ("experiment string, run_id string, run_name string, reg_param double, "
-              "elastic_net_param double, fit_intercept boolean, rmse double, model_path string")
 
 
 def run_id_column() -> F.Column:

@@ -41,9 +41,6 @@ PIT_SCHEMA = T.StructType([
     T.StructField("milliseconds", T.LongType()),
 ])
 
-LAP_STATE_COLUMNS = ["raceId", "driverId", "lap", "position", "time", "milliseconds", "crossed_at",
-                     "recorded_at", "last_crossed_at"]
-
 
 # Files per micro-batch by default, so a first run over a large backlog proceeds in bounded batches.
 DEFAULT_FILES_PER_TRIGGER = 1000

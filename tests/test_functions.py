@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitlane.functions.hashing import md5_bucket
 from pitlane.functions.text import duration_millis, format_lap_millis, lap_time_millis, lenient_integer

@@ -6,7 +6,6 @@ the raw rows, and every reported metric must equal a direct computation.
 
 import hashlib
 import math
-import os
 
 import numpy as np
 import pytest

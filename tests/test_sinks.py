@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pitlane.operators.elastic_net import ElasticNetModel
 from pitlane.plans import artifact_jobs, model_jobs
 from pitlane.plans.common import fit_on_train, load_split_rows, in_test
 from pitlane.sources.models import load_model, save_model

@@ -3,8 +3,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from pitlane.operators import laps
 from pitlane.sources.tables import read_table
