@@ -145,7 +145,10 @@ def fit_tasks(rows: DataFrame, features: list[str], label: str, candidates: list
     # known here; with groups it grows with the number of groups, so use the full parallelism.
     parallelism = spark.sparkContext.defaultParallelism
     n_tasks = len(candidates) * len(splits)
-    tasks = tasks.repartition(parallelism if group_cols else max(1, min(n_tasks, parallelism)))
+    target = parallelism if group_cols else max(1, min(n_tasks, parallelism))
+    if target > 1:
+        # A single ungrouped task needs no shuffle: its bundle row is already in one partition.
+        tasks = tasks.repartition(target)
     key_fields = [f for f in rows.schema.fields if f.name in group_cols]
     schema = T.StructType([*key_fields, *TASK_RESULT_FIELDS])
     fn = functools.partial(_solve_partition, group_cols=group_cols, max_iter=max_iter, tol=tol)

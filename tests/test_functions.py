@@ -8,6 +8,7 @@ from pitlane.functions.hashing import md5_bucket
 from pitlane.functions.text import duration_millis, format_lap_millis, lap_time_millis, lenient_integer
 from pitlane.functions.times import completed_years, start_epoch_seconds
 
+# Made-up texts for the test: clean, padded, signed, fractional, junk and out-of-range values.
 LENIENT_CASES = [
     ("218.9", 218), ("-4.9", -4), (" 7 ", 7), ("+3", 3), ("4.", 4), ("2147483647.9", 2147483647),
     (".5", 0), ("-.5", 0), ("0.99999999999999999999", 0), ("007", 7),

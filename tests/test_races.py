@@ -21,6 +21,7 @@ def _races(folder, rows):
 
 
 def test_local_start_follows_daylight_saving(spark, scratch):
+    # Made-up races for the test, with a missing start time and an invalid zone name.
     _races(scratch, [
         (1, dt.date(2021, 7, 4), "12:00:00", "Europe/London"),
         (2, dt.date(2021, 1, 10), "12:00:00", "Europe/London"),
