@@ -33,7 +33,7 @@ def model_rows(fits: DataFrame, features: list[str], label: str, model_id: Colum
 
 def save_models(rows: DataFrame, path: str) -> None:
     """Write model rows into the store at ``path``, replacing only the models present in ``rows``."""
-    (rows.select(*MODEL_COLUMNS).repartition("model_id").write.mode("overwrite")
+    (rows.select(*MODEL_COLUMNS).hint("rebalance", "model_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("model_id").parquet(path))
 
 

@@ -49,30 +49,35 @@ def merge_into(updates: DataFrame, path: str, key_cols: list[str],
         if not touched:
             return []
         old = read_if_exists(spark, path)
-        # One shuffle by bucket serves both the per-key reduction (the key determines the
-        # bucket) and the write, so each rewritten bucket comes out as one file.
+        # The reduction shuffles by the full key (a key holds a handful of rows, never a hot group).
         if old is None:
-            merged = reduce(fresh.repartition(BUCKET))
+            merged = reduce(fresh)
         else:
             upd = old.where(F.col(BUCKET).isin(touched)).unionByName(fresh.select(*old.columns))
             # The checkpoint cuts the lineage from the table that is about to be overwritten.
-            merged = reduce(upd.repartition(BUCKET)).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
+            merged = reduce(upd).checkpoint()
+        write_buckets(merged, path)
         return touched
     finally:
         fresh.unpersist()
 
 
-def rewrite_buckets(derived: DataFrame, path: str) -> None:
-    """Overwrite the buckets present in ``derived`` (which must carry the bucket column).
+def write_buckets(df: DataFrame, path: str) -> None:
+    """Overwrite the buckets present in ``df`` (which carries the bucket column), leaving the others.
 
-    ``derived`` must not read ``path`` itself (it is rebuilt from another table).
+    A rebalance by bucket keeps each bucket's rows together, so a bucket comes
+    out as a few files, while adaptive execution splits a bucket that holds a
+    hot share of the rows over several tasks instead of one.
     """
-    (derived.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 
+def rewrite_buckets(derived: DataFrame, path: str) -> None:
+    """Overwrite the buckets present in ``derived``; it must be rebuilt from another table, not from ``path``."""
+    write_buckets(derived, path)
+
+
 def write_run_table(runs: DataFrame, path: str, key_cols: list[str], partition_col: str = "experiment") -> None:
     """Upsert run records into a table partitioned by experiment.
 

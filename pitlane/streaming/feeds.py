@@ -87,8 +87,8 @@ def lap_batch_merger(out_dir: str, buckets: int = 64, derived: tuple[str, ...] =
         if not touched or not derived:
             return
         spark = batch.sparkSession
-        # Rebuild the derived tables for the touched buckets only; the state is already
-        # laid out one file per bucket, so this reads just what the batch changed.
+        # Rebuild the derived tables for the touched buckets only; partition pruning on the
+        # bucket column reads just what the batch changed.
         current = _as_current(spark.read.parquet(state_path).where(F.col(sinks.BUCKET).isin(touched)))
         if "race_progress" in derived:
             progress = current.groupBy(sinks.BUCKET, *laps.CAR_KEY).agg(
