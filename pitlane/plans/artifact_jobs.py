@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlane.functions.text import lenient_integer
 from pitlane.operators import cleaning
 from pitlane.operators.cleaning import FEATURES, LABEL
 from pitlane.operators.elastic_net import Candidate, ElasticNetModel
@@ -221,11 +222,16 @@ def ingest_results(results: DataFrame, out_dir: str) -> dict:
     classified.where(F.col("failing_column").isNotNull()).select(
         *[F.col(f"raw_{c}").alias(c) for c in RESULT_SELECTED], "failing_column") \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    n_read = results.count()
-    n_written = spark.read.parquet(f"{out_dir}/typed").count()
-    n_quarantined = spark.read.parquet(f"{out_dir}/quarantine").count()
-    counts = {"read": n_read, "dropped": n_read - n_written - n_quarantined,
-              "quarantined": n_quarantined, "written": n_written}
+    # All four counts from one pass over the source lines.
+    outcome = (F.when(F.col("fastestLapTime").isNull() | (F.col("fastestLapTime") == F.lit("\\N")),
+                      F.lit("dropped"))
+               .when(cleaning.first_failing_column(cleaning.INGEST_ORDER).isNotNull(), F.lit("quarantined"))
+               .otherwise(F.lit("written")))
+    typed_view = results.select("fastestLapTime", *[
+        lenient_integer(F.col(c), cleaning.RESULT_TYPES[c]).alias(c) for c in cleaning.INGEST_ORDER])
+    tally = typed_view.agg(F.count(F.lit(1)).alias("read"),
+                           *[F.count_if(outcome == k).alias(k) for k in ("dropped", "quarantined", "written")]).first()
+    counts = {k: int(tally[k]) for k in ("read", "dropped", "quarantined", "written")}
     spark.createDataFrame(list(counts.items()), "stage string, lines bigint").coalesce(1) \
         .write.mode("overwrite").parquet(f"{out_dir}/counts")
     return counts

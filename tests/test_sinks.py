@@ -65,6 +65,10 @@ def test_ingest_counts_add_up(spark, odd, scratch):
     assert counts["read"] == counts["dropped"] + counts["quarantined"] + counts["written"]
     q = spark.read.parquet(os.path.join(scratch, "ingest", "quarantine"))
     assert q.where(F.col("failing_column").isNull()).count() == 0
+    assert q.count() == counts["quarantined"]
+    assert spark.read.parquet(os.path.join(scratch, "ingest", "typed")).count() == counts["written"]
+    raw = read_table(spark, odd, "results")
+    assert counts["dropped"] == raw.where(F.col("fastestLapTime").isNull() | (F.col("fastestLapTime") == "\\N")).count()
 
 
 def test_ingest_requires_columns(spark, odd, scratch):
