@@ -9,6 +9,8 @@ scoring expression.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -267,7 +269,7 @@ def enriched_position_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return coefficient_table(fits, ENRICHED_FEATURES, [])
 
 
-def lasso_ten_iterations(spark: SparkSession, base_dir: str, max_iter: int = 10) -> DataFrame:
+def lasso_ten_iterations(spark: SparkSession, base_dir: str, max_iter: int = 10, parallelism: int = 4) -> DataFrame:
     """The mixing sweep (penalty 1, mixing 0 to 1; mixing 1 is the baseline lasso) as a solver stopped
     after ten iterations fits it, beside the exact optimum, per mixing value and term.
 
@@ -286,10 +288,15 @@ def lasso_ten_iterations(spark: SparkSession, base_dir: str, max_iter: int = 10)
         lr = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
                               maxIter=max_iter, regParam=1.0, standardization=False)
         mixings = mixing_values(10)
-        maps = [{lr.elasticNetParam: a} for a in mixings]
-        stopped = {}
-        for index, model in lr.fitMultiple(train, maps):
-            stopped[mixings[index]] = [float(model.intercept)] + [float(b) for b in model.coefficients.toArray()]
+
+        def fit(alpha: float) -> list[float]:
+            model = lr.copy({lr.elasticNetParam: alpha}).fit(train)
+            return [float(model.intercept)] + [float(b) for b in model.coefficients.toArray()]
+
+        # The fits are independent distributed jobs; submitting a few at once keeps executors busy,
+        # as the library's own tuning classes do with their parallelism setting.
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            stopped = dict(zip(mixings, pool.map(fit, mixings)))
     finally:
         train.unpersist()
     terms = F.array(*[F.lit(t) for t in ["Intercept", *FEATURES]])
