@@ -103,23 +103,27 @@ def _solve_partition(batches: Iterator[pd.DataFrame], group_cols: list[str], max
         yield frame
 
 
-def fit_tasks(rows: DataFrame, features: list[str], label: str, candidates: list[Candidate],
-              part: Column | str, fit_parts: list[str] | None = None, eval_parts: list[str] | None = None,
-              n_folds: int | None = None, schedule: list[tuple[int, list[str], list[str]]] | None = None,
-              group_cols: list[str] = (), max_iter: int = 100000, tol: float = 1e-13) -> DataFrame:
-    """Fit every candidate (per group, per scheduled split) from one moment aggregation.
-
-    ``part`` labels each row's part.  By default each candidate fits on the
-    parts in ``fit_parts`` (all parts when None) and is scored on
-    ``eval_parts``.  With ``n_folds`` (``part`` giving the fold number) each
-    (candidate, fold) fits on the other folds and is scored on the held-out one.
-    A ``schedule`` of (split id, fit parts, eval parts) gives any other set of
-    splits, such as growing training sets.  The split id is returned as ``fold``.
+def moment_bundle(rows: DataFrame, features: list[str], label: str, part: Column | str,
+                  group_cols: list[str] = ()) -> DataFrame:
+    """One row per group holding the moments of every part: the only pass over the data a search needs."""
+    return bundle_parts(part_moments(rows, [*features, label], part, list(group_cols)), list(group_cols))
+
+
+def solve_tasks(bundle: DataFrame, candidates: list[Candidate], fit_parts: list[str] | None = None,
+                eval_parts: list[str] | None = None, n_folds: int | None = None,
+                schedule: list[tuple[int, list[str], list[str]]] | None = None, group_cols: list[str] = (),
+                max_iter: int = 100000, tol: float = 1e-13) -> DataFrame:
+    """Solve every candidate (per group, per scheduled split) from a moment bundle; no pass over the rows.
+
+    By default each candidate fits on the parts in ``fit_parts`` (all parts when
+    None) and is scored on ``eval_parts``.  With ``n_folds`` (parts named by fold
+    number) each (candidate, fold) fits on the other folds and is scored on the
+    held-out one.  A ``schedule`` of (split id, fit parts, eval parts) gives any
+    other set of splits, such as growing training sets or a refit on all train
+    parts scored on the test part.  The split id is returned as ``fold``.
     """
     group_cols = list(group_cols)
-    spark = rows.sparkSession
-    moments = part_moments(rows, [*features, label], part, group_cols)
-    bundle = bundle_parts(moments, group_cols)
+    spark = bundle.sparkSession
     cands = F.array(*[F.struct(F.lit(i).alias("candidate"), F.lit(c.reg_param).alias("reg_param"),
                                F.lit(c.elastic_net_param).alias("elastic_net_param"),
                                F.lit(c.fit_intercept).alias("fit_intercept"),
@@ -149,12 +153,32 @@ def fit_tasks(rows: DataFrame, features: list[str], label: str, candidates: list
     if target > 1:
         # A single ungrouped task needs no shuffle: its bundle row is already in one partition.
         tasks = tasks.repartition(target)
-    key_fields = [f for f in rows.schema.fields if f.name in group_cols]
+    key_fields = [f for f in bundle.schema.fields if f.name in group_cols]
     schema = T.StructType([*key_fields, *TASK_RESULT_FIELDS])
     fn = functools.partial(_solve_partition, group_cols=group_cols, max_iter=max_iter, tol=tol)
     return tasks.mapInPandas(fn, schema)
 
 
+def fit_tasks(rows: DataFrame, features: list[str], label: str, candidates: list[Candidate],
+              part: Column | str, fit_parts: list[str] | None = None, eval_parts: list[str] | None = None,
+              n_folds: int | None = None, schedule: list[tuple[int, list[str], list[str]]] | None = None,
+              group_cols: list[str] = (), max_iter: int = 100000, tol: float = 1e-13) -> DataFrame:
+    """Fit every candidate (per group, per scheduled split) from one moment aggregation of ``rows``.
+
+    ``part`` labels each row's part; see ``solve_tasks`` for how splits are chosen.
+    """
+    bundle = moment_bundle(rows, features, label, part, group_cols)
+    return solve_tasks(bundle, candidates, fit_parts, eval_parts, n_folds, schedule, group_cols, max_iter, tol)
+
+
+def model_from_fit(row, features: list[str], label: str = "positionOrder") -> "ElasticNetModel":
+    """An ElasticNetModel from one row of solve results."""
+    return ElasticNetModel(list(features), float(row["intercept"]), list(row["coefficients"]), row["reg_param"],
+                           row["elastic_net_param"], row["fit_intercept"], label,
+                           {"n_fit": row["n_fit"], "sweeps": row["sweeps"], "n_eval": row["n_eval"],
+                            "eval_mse": row["eval_mse"]})
+
+
 @dataclass
 class ElasticNetModel:
     """A fitted linear model: named coefficients, intercept and the parameters that made it."""

@@ -135,19 +135,18 @@ def run_record_append(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def grid_search_job(spark: SparkSession, base_dir: str, out_dir: str, keep_candidates: bool = True) -> DataFrame:
-    """Hold-out search: keep every candidate's coefficients, refit and save the winner, record its test RMSE."""
-    fits = model_jobs.holdout_fits(spark, base_dir).checkpoint()
+    """Hold-out search from one pass over the rows: every candidate's coefficients kept, the winner refitted on
+    all train rows, scored on the test rows, saved and recorded."""
+    bundle = model_jobs.holdout_bundle(spark, base_dir).checkpoint()
+    fits = model_jobs.holdout_fits_from(bundle).checkpoint()
     if keep_candidates:
         model_jobs.coefficient_table(fits, FEATURES, ["reg_param", "fit_intercept", "elastic_net_param"]) \
             .write.mode("overwrite").parquet(f"{out_dir}/candidate_coefficients")
-    best = fits.where("chosen").first()
-    winner = Candidate(best["reg_param"], best["elastic_net_param"], best["fit_intercept"])
-    rows = load_split_rows(spark, base_dir)
-    model = fit_on_train(rows, winner)
-    rmse = regression_metrics(model.transform(in_test(rows))).first()["rmse"]
+    model = model_jobs.refit_winner(bundle, fits, model_jobs.HOLDOUT_TRAIN_PARTS)
     path = f"{out_dir}/models"
     save_model(spark, model, path, "grid-winner")
-    record_runs(_model_runs(spark, model, rmse, "grid winner", f"{path}#grid-winner", "grid-search"), out_dir)
+    record_runs(_model_runs(spark, model, model.extra["eval_mse"] ** 0.5, "grid winner", f"{path}#grid-winner",
+                            "grid-search"), out_dir)
     return fits
 
 
@@ -165,19 +164,18 @@ def grid_best_test_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cross_validated_search(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ten-fold search; the winner is refitted, its test predictions written and its parameters recorded."""
+    """Ten-fold search from one pass over the rows; the winner is refitted on all train rows, its test
+    predictions written and its parameters and test RMSE recorded."""
     out_dir = out_dir or fresh_dir(spark, "cross-validation")
-    results = model_jobs.cv_results(spark, base_dir).checkpoint()
-    best = results.where("chosen").first()
-    winner = Candidate(best["reg_param"], best["elastic_net_param"], best["fit_intercept"])
-    rows = load_split_rows(spark, base_dir)
-    model = fit_on_train(rows, winner)
-    scored = model.transform(in_test(rows))
-    scored.select("resultId", LABEL, "prediction").write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
-    rmse = regression_metrics(scored).first()["rmse"]
+    bundle = model_jobs.cv_bundle(spark, base_dir).checkpoint()
+    results = model_jobs.cv_results_from(bundle).checkpoint()
+    model = model_jobs.refit_winner(bundle, results, model_jobs.CV_TRAIN_PARTS)
+    in_test(load_split_rows(spark, base_dir)).select("resultId", LABEL, model.prediction().alias("prediction")) \
+        .write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
     path = f"{out_dir}/models"
     save_model(spark, model, path, "cv-winner")
-    record_runs(_model_runs(spark, model, rmse, "cv winner", f"{path}#cv-winner", "cross-validation"), out_dir)
+    record_runs(_model_runs(spark, model, model.extra["eval_mse"] ** 0.5, "cv winner", f"{path}#cv-winner",
+                            "cross-validation"), out_dir)
     return results.select("fit_intercept", "reg_param", "elastic_net_param", "avg_rmse", "chosen")
 
 

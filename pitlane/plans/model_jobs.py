@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from pitlane.operators.cleaning import FEATURES, LABEL
 from pitlane.operators.elastic_net import (
-    Candidate, coefficient_table, fit_tasks, grid, mixing_values, rank_candidates, zero_features)
+    Candidate, coefficient_table, fit_tasks, grid, mixing_values, model_from_fit, moment_bundle, rank_candidates,
+    solve_tasks, zero_features)
 from pitlane.operators.scoring import regression_metrics, training_summary
 from pitlane.operators.splits import with_fold, with_holdout_role
 from pitlane.plans.common import BASELINE, fit_on_train, load_split_rows, in_test, in_train
@@ -120,18 +121,38 @@ def mixing_sweep_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return sweep.select("elastic_net_param", "reg_param", "fit_intercept", "rmse", "n_zero")
 
 
-def holdout_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_holdout_role(in_train(load_split_rows(spark, base_dir)))
+def holdout_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moments of the fitting slice, the validation slice and the test side, from one pass over the rows.
 
+    The two train slices together are all training rows, so the winner's refit
+    and its test score need no further pass either.
+    """
+    rows = with_holdout_role(load_split_rows(spark, base_dir))
+    part = F.when(F.col("split") == "test", F.lit("test")).otherwise(F.col("role"))
+    return moment_bundle(rows, FEATURES, LABEL, part)
 
-def holdout_fits(spark: SparkSession, base_dir: str) -> DataFrame:
+
+HOLDOUT_TRAIN_PARTS = ["fit", "validation"]
+
+
+def holdout_fits_from(bundle: DataFrame) -> DataFrame:
     """Every grid candidate fitted on the fitting slice and scored on the validation slice."""
-    rows = holdout_rows(spark, base_dir)
-    fits = fit_tasks(rows, FEATURES, LABEL, grid(**HOLDOUT_GRID), "role",
-                     fit_parts=["fit"], eval_parts=["validation"])
+    fits = solve_tasks(bundle, grid(**HOLDOUT_GRID), fit_parts=["fit"], eval_parts=["validation"])
     return rank_candidates(fits.withColumn("validation_rmse", F.sqrt("eval_mse")), "validation_rmse")
 
 
+def holdout_fits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return holdout_fits_from(holdout_bundle(spark, base_dir))
+
+
+def refit_winner(bundle: DataFrame, results: DataFrame, train_parts: list[str]):
+    """The chosen candidate refitted on all train parts of the bundle and scored on its test part."""
+    best = results.where("chosen").first()
+    winner = Candidate(best["reg_param"], best["elastic_net_param"], best["fit_intercept"])
+    refit = solve_tasks(bundle, [winner], fit_parts=train_parts, eval_parts=["test"]).first()
+    return model_from_fit(refit, FEATURES, LABEL)
+
+
 def grid_search_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation RMSE of each of the 88 candidates and the chosen one."""
     return holdout_fits(spark, base_dir).select(
@@ -152,33 +173,42 @@ def zero_coefficient_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.size(zeros).cast("int").alias("n_zero"), zeros.alias("zero_features"))
 
 
-def _winner(results: DataFrame):
-    best = results.where("chosen").first()
-    return Candidate(best["reg_param"], best["elastic_net_param"], best["fit_intercept"])
+def grid_best_test_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hold-out winner refitted on all train rows, with its test RMSE (all from one pass over the rows)."""
+    bundle = holdout_bundle(spark, base_dir).checkpoint()
+    model = refit_winner(bundle, holdout_fits_from(bundle), HOLDOUT_TRAIN_PARTS)
+    return bundle.sparkSession.createDataFrame(
+        [(model.reg_param, model.fit_intercept, model.elastic_net_param, model.extra["eval_mse"] ** 0.5)],
+        "reg_param double, fit_intercept boolean, elastic_net_param double, test_rmse double")
 
 
-def grid_best_test_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The hold-out winner refitted on all train rows, with its test RMSE."""
-    winner = _winner(holdout_fits(spark, base_dir))
-    rows = load_split_rows(spark, base_dir)
-    model = fit_on_train(rows, winner)
-    scored = model.transform(in_test(rows))
-    return regression_metrics(scored).select(
-        F.lit(winner.reg_param).alias("reg_param"), F.lit(winner.fit_intercept).alias("fit_intercept"),
-        F.lit(winner.elastic_net_param).alias("elastic_net_param"), F.col("rmse").alias("test_rmse"))
+def cv_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moments of each training fold and of the test side, from one pass over the rows."""
+    rows = with_fold(load_split_rows(spark, base_dir), CV_FOLDS)
+    part = F.when(F.col("split") == "test", F.lit("test")).otherwise(F.col("fold").cast("string"))
+    return moment_bundle(rows, FEATURES, LABEL, part)
 
 
-def cv_results(spark: SparkSession, base_dir: str) -> DataFrame:
+CV_TRAIN_PARTS = [str(k) for k in range(CV_FOLDS)]
+
+
+def cv_candidates() -> list[Candidate]:
+    return grid(CV_GRID["reg_params"], CV_GRID["fit_intercepts"], CV_GRID["mixings"],
+                order=("fit_intercept", "reg_param", "elastic_net_param"))
+
+
+def cv_results_from(bundle: DataFrame) -> DataFrame:
     """Mean held-out RMSE over ten folds for each of the 50 candidates, with the winner marked."""
-    rows = with_fold(in_train(load_split_rows(spark, base_dir)), CV_FOLDS)
-    cands = grid(CV_GRID["reg_params"], CV_GRID["fit_intercepts"], CV_GRID["mixings"],
-                 order=("fit_intercept", "reg_param", "elastic_net_param"))
-    fits = fit_tasks(rows, FEATURES, LABEL, cands, "fold", n_folds=CV_FOLDS)
+    fits = solve_tasks(bundle, cv_candidates(), n_folds=CV_FOLDS)
     per_cand = fits.groupBy("candidate", "fit_intercept", "reg_param", "elastic_net_param").agg(
         F.avg(F.sqrt("eval_mse")).alias("avg_rmse"))
     return rank_candidates(per_cand, "avg_rmse")
 
 
+def cv_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cv_results_from(cv_bundle(spark, base_dir))
+
+
 def cross_validated_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return cv_results(spark, base_dir).select(
         "fit_intercept", "reg_param", "elastic_net_param", "avg_rmse", "chosen")
@@ -186,13 +216,12 @@ def cross_validated_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cv_best_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-row predictions of the cross-validated winner refitted on all train rows."""
-    winner = _winner(cv_results(spark, base_dir))
-    rows = load_split_rows(spark, base_dir)
-    model = fit_on_train(rows, winner)
-    return in_test(rows).select(
+    bundle = cv_bundle(spark, base_dir).checkpoint()
+    model = refit_winner(bundle, cv_results_from(bundle), CV_TRAIN_PARTS)
+    return in_test(load_split_rows(spark, base_dir)).select(
         "resultId", LABEL, model.prediction().alias("prediction"),
-        F.lit(winner.reg_param).alias("reg_param"), F.lit(winner.fit_intercept).alias("fit_intercept"),
-        F.lit(winner.elastic_net_param).alias("elastic_net_param"))
+        F.lit(model.reg_param).alias("reg_param"), F.lit(model.fit_intercept).alias("fit_intercept"),
+        F.lit(model.elastic_net_param).alias("elastic_net_param"))
 
 
 def regularization_path(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,10 +345,7 @@ def cv_fold_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     The spread behind each candidate's mean: a candidate that wins on average
     but is erratic across folds shows it here.
     """
-    rows = with_fold(in_train(load_split_rows(spark, base_dir)), CV_FOLDS)
-    cands = grid(CV_GRID["reg_params"], CV_GRID["fit_intercepts"], CV_GRID["mixings"],
-                 order=("fit_intercept", "reg_param", "elastic_net_param"))
-    fits = fit_tasks(rows, FEATURES, LABEL, cands, "fold", n_folds=CV_FOLDS)
+    fits = solve_tasks(cv_bundle(spark, base_dir), cv_candidates(), n_folds=CV_FOLDS)
     return fits.select("fit_intercept", "reg_param", "elastic_net_param", "fold", "n_fit", "n_eval",
                        F.sqrt("eval_mse").alias("rmse"))
 

@@ -222,3 +222,23 @@ def test_ten_iteration_sweep_against_optimum(spark, sf001):
     ridge = [r for r in rows if r["elastic_net_param"] == 0.0]
     assert all(r["abs_gap"] < 1e-8 * max(1.0, abs(r["coefficient_optimum"])) for r in ridge)
     assert all(r["abs_gap"] == abs(r["coefficient_stopped"] - r["coefficient_optimum"]) for r in rows)
+
+
+def test_grid_winner_refit_and_test_score(spark, sf001, rows):
+    from pitlane.plans import artifact_jobs
+
+    _, x, y, train = rows
+    got = artifact_jobs.grid_best_test_score(spark, sf001).first()
+    chosen = [r for r in model_jobs.grid_search_holdout(spark, sf001).collect() if r["chosen"]][0]
+    assert (got["reg_param"], got["fit_intercept"], got["elastic_net_param"]) == \
+        (chosen["reg_param"], chosen["fit_intercept"], chosen["elastic_net_param"])
+    from pitlane.operators.solver import solve_elastic_net
+
+    data = np.column_stack([x[train], y[train]])
+    mean = data.mean(axis=0)
+    cov = (data - mean).T @ (data - mean) / train.sum()
+    b0, beta, _ = solve_elastic_net(mean, cov, got["reg_param"], got["elastic_net_param"], got["fit_intercept"])
+    assert kkt_violation(x[train], y[train], b0, beta, got["reg_param"], got["elastic_net_param"],
+                         got["fit_intercept"]) < 1e-7
+    e = y[~train] - b0 - x[~train] @ beta
+    assert got["test_rmse"] == pytest.approx(math.sqrt(np.mean(e * e)), rel=1e-9)
