@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitlane.functions.text import lenient_integer
 from pitlane.operators import cleaning
 from pitlane.operators.cleaning import FEATURES, LABEL
-from pitlane.operators.elastic_net import Candidate, ElasticNetModel
+from pitlane.operators.elastic_net import Candidate, ElasticNetModel, model_from_fit
 from pitlane.operators.scoring import regression_metrics
 from pitlane.plans import model_jobs
 from pitlane.plans.common import fit_on_train, in_test, load_split_rows
@@ -50,21 +50,21 @@ def _model_runs(spark: SparkSession, model: ElasticNetModel, rmse: float, name:
                 experiment: str = EXPERIMENT) -> DataFrame:
     return spark.createDataFrame(
         [(experiment, name, float(model.reg_param), float(model.elastic_net_param), bool(model.fit_intercept),
-          float(rmse), model_path)],
+          None if rmse is None else float(rmse), model_path)],
         "experiment string, run_name string, reg_param double, elastic_net_param double, "
         "fit_intercept boolean, rmse double, model_path string")
 
 
 def baseline_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Clean, split, fit the baseline lasso, score the test rows; keep coefficients, model and run record."""
-    rows = load_split_rows(spark, base_dir)
-    model = fit_on_train(rows)
-    summary = model_jobs.baseline_summary(rows, model).first()
+    """Clean, split, fit the baseline lasso and score the test rows in one pass; keep coefficients, model and run."""
+    fit = model_jobs.baseline_fit(spark, base_dir).first()
+    model = model_from_fit(fit, FEATURES, LABEL)
+    rmse = fit["eval_mse"] ** 0.5 if fit["eval_mse"] is not None else None
     models = f"{out_dir}/models"
     save_model(spark, model, models, "baseline")
     sinks.export_csv(coefficient_frame(spark, models, "baseline").coalesce(1), f"{out_dir}/coefficients")
-    record_runs(_model_runs(spark, model, summary["rmse"], "baseline", f"{models}#baseline"), out_dir)
-    return spark.createDataFrame([summary], "n_train bigint, n_test bigint, rmse double")
+    record_runs(_model_runs(spark, model, rmse, "baseline", f"{models}#baseline"), out_dir)
+    return spark.createDataFrame([(fit["n_fit"], fit["n_eval"], rmse)], "n_train bigint, n_test bigint, rmse double")
 
 
 def lasso_position_baseline(spark: SparkSession, base_dir: str) -> DataFrame:

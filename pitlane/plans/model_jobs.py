@@ -33,20 +33,16 @@ CV_FOLDS = 10
 PATH_PENALTIES = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
 
 
-def lasso_position_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train/test counts and held-out RMSE of the baseline lasso (one row)."""
-    rows = load_split_rows(spark, base_dir)
-    model = fit_on_train(rows)
-    return baseline_summary(rows, model)
+def baseline_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The baseline lasso fitted on train and scored on test from one pass over the rows (one result row)."""
+    bundle = moment_bundle(load_split_rows(spark, base_dir), FEATURES, LABEL, "split")
+    return solve_tasks(bundle, [BASELINE], fit_parts=["train"], eval_parts=["test"])
 
 
-def baseline_summary(rows: DataFrame, model) -> DataFrame:
-    """n_train, n_test and test RMSE in one aggregation over the split rows."""
-    is_test = F.col("split") == "test"
-    squared = F.pow(F.col(LABEL) - model.prediction(), 2)
-    return rows.agg(F.count_if(~is_test).cast("bigint").alias("n_train"),
-                    F.count_if(is_test).cast("bigint").alias("n_test"),
-                    F.sqrt(F.avg(F.when(is_test, squared))).alias("rmse"))
+def lasso_position_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train/test counts and held-out RMSE of the baseline lasso (one row, one pass over the rows)."""
+    return baseline_fit(spark, base_dir).select(
+        F.col("n_fit").alias("n_train"), F.col("n_eval").alias("n_test"), F.sqrt("eval_mse").alias("rmse"))
 
 
 def _fit_coefficients(spark: SparkSession, base_dir: str, candidate: Candidate) -> DataFrame:
