@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitlane.functions.text import lenient_integer
 from pitlane.operators import cleaning
 from pitlane.operators.cleaning import FEATURES, LABEL
-from pitlane.operators.elastic_net import Candidate, ElasticNetModel, model_from_fit
+from pitlane.operators.elastic_net import Candidate, ElasticNetModel, model_from_fit, moment_bundle, solve_tasks
 from pitlane.operators.scoring import regression_metrics
 from pitlane.plans import model_jobs
 from pitlane.plans.common import fit_on_train, in_test, load_split_rows
@@ -182,16 +182,15 @@ def cross_validated_search(spark: SparkSession, base_dir: str, out_dir: str | No
 def enriched_position_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The enriched model's coefficients; its test RMSE is recorded with the run.
 
-    The joined rows feed two passes (moments, then test scoring), so they are
-    persisted once instead of re-running the lap and pit reductions and joins.
+    The joined rows are reduced once to train and test moments, which give both
+    the fit and the test score.
     """
     out_dir = out_dir or fresh_dir(spark, "enriched-model")
-    rows = model_jobs.enriched_rows(spark, base_dir).persist()
-    try:
-        model = fit_on_train(rows, Candidate(1.0, 0.5, True), model_jobs.ENRICHED_FEATURES)
-        rmse = regression_metrics(model.transform(in_test(rows))).first()["rmse"]
-    finally:
-        rows.unpersist()
+    rows = model_jobs.enriched_rows(spark, base_dir)
+    fit = solve_tasks(moment_bundle(rows, model_jobs.ENRICHED_FEATURES, LABEL, "split"),
+                      [Candidate(1.0, 0.5, True)], fit_parts=["train"], eval_parts=["test"]).first()
+    model = model_from_fit(fit, model_jobs.ENRICHED_FEATURES, LABEL)
+    rmse = fit["eval_mse"] ** 0.5 if fit["eval_mse"] is not None else None
     path = f"{out_dir}/models"
     save_model(spark, model, path, "enriched")
     record_runs(_model_runs(spark, model, rmse, "enriched", f"{path}#enriched", "enriched-position"), out_dir)
