@@ -66,6 +66,19 @@ def offset_minutes(utc_wallclock: Column, local: Column) -> Column:
     return (F.timestamp_diff("SECOND", utc_wallclock, local) / 60).cast("int")
 
 
+def zoned_epoch_seconds(local_wallclock, tz) -> Column:
+    """Epoch seconds of a wall-clock time (timestamp without zone) read in zone ``tz``.
+
+    The zone is an argument, never the session's: the wall clock is converted to
+    UTC wall clock and counted from 1970-01-01 00:00 with wall-clock arithmetic.
+    NULL for an unknown zone name.
+    """
+    z = F.lit(tz) if isinstance(tz, str) else tz
+    utc = F.convert_timezone(z, F.lit("UTC"), _col(local_wallclock))
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(z.isin(*known_zone_names()), F.timestamp_diff("SECOND", epoch, utc))
+
+
 def epoch_of(ts: _dt.datetime) -> int:
     """Whole epoch seconds of a datetime; a naive one is read as UTC."""
     if ts.tzinfo is None:

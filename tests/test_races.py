@@ -60,3 +60,17 @@ def test_lap_merge_keeps_current_rows(spark, odd, scratch):
         "t.driverId = m.driverId AND t.lap = m.lap AND t.recorded_at = m.rec GROUP BY ALL").fetchall()
     got = [tuple(r) for r in merged.select(*key, "milliseconds").collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_zoned_epoch_is_inverse_of_local_start(spark):
+    from pyspark.sql import functions as F
+
+    from pitlane.functions.times import zoned_epoch_seconds
+
+    # Made-up wall-clock times for the test.
+    rows = [(dt.datetime(2021, 7, 4, 13, 0), "Europe/London"), (dt.datetime(2021, 1, 10, 12, 0), "Europe/London"),
+            (dt.datetime(2021, 7, 4, 17, 30), "Asia/Kolkata"), (dt.datetime(2021, 7, 4, 12, 0), "Mars/Olympus")]
+    df = spark.createDataFrame(rows, "local timestamp_ntz, tz string")
+    got = [r[0] for r in df.select(zoned_epoch_seconds(F.col("local"), F.col("tz"))).collect()]
+    noon_utc = int(dt.datetime(2021, 7, 4, 12, 0, tzinfo=dt.timezone.utc).timestamp())
+    assert got == [noon_utc, int(dt.datetime(2021, 1, 10, 12, 0, tzinfo=dt.timezone.utc).timestamp()), noon_utc, None]
