@@ -79,6 +79,12 @@ def zoned_epoch_seconds(local_wallclock, tz) -> Column:
     return F.when(z.isin(*known_zone_names()), F.timestamp_diff("SECOND", epoch, utc))
 
 
+def format_epoch(seconds, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Epoch seconds as UTC wall-clock text in a datetime ``pattern``, whatever the session zone."""
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return F.date_format(F.timestamp_add("SECOND", _col(seconds), epoch), pattern)
+
+
 def epoch_of(ts: _dt.datetime) -> int:
     """Whole epoch seconds of a datetime; a naive one is read as UTC."""
     if ts.tzinfo is None:

@@ -88,3 +88,18 @@ def test_md5_bucket_matches_python(spark):
     got = [r[0] for r in df.select(md5_bucket("k", "12345:")).collect()]
     want = [int(hashlib.md5(f"12345:{i}".encode()).hexdigest()[:8], 16) % 10000 for i in ids]
     assert got == want
+
+
+def test_format_epoch_ignores_session_zone(spark):
+    from pitlane.functions.times import format_epoch
+
+    df = spark.createDataFrame([(0,), (87,), (1625400000,), (None,)], "s bigint")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "America/Los_Angeles"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in df.select(format_epoch("s")).collect()]
+            assert got == ["1970-01-01 00:00:00", "1970-01-01 00:01:27", "2021-07-04 12:00:00", None]
+            assert df.select(format_epoch("s", "mm:ss")).collect()[1][0] == "01:27"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
