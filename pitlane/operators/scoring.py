@@ -55,3 +55,20 @@ def training_summary(scored: DataFrame, n_features: int, label: str = "positionO
         "n_train", "explained_variance", "r2",
         F.when(dof > 0, 1 - (1 - F.col("r2")) * (n - 1) / dof).alias("adj_r2"),
         "min_residual", "max_residual", dof.cast("bigint").alias("dof"))
+
+
+def moment_residual_metrics(moments: DataFrame, intercept: float, coefficients: list[float],
+                            count_name: str = "n_test") -> DataFrame:
+    """Per-row residual metrics of a linear model from moment rows (``n``, ``mean``, ``cov``, label last).
+
+    With w = (-beta, 1): mean residual = w.mean - b0 and mse = w' cov w + mean_residual^2, written
+    out as built-in array arithmetic, so each group's metrics cost a few flops, not a pass over its rows.
+    """
+    w = [-float(b) for b in coefficients] + [1.0]
+    m = len(w)
+    mean, cov = F.col("mean"), F.col("cov")
+    mean_res = sum((F.lit(w[i]) * mean[i] for i in range(m)), F.lit(0.0)) - F.lit(float(intercept))
+    spread = sum((F.lit(w[i] * w[j]) * cov[i * m + j] for i in range(m) for j in range(m)), F.lit(0.0))
+    mse = F.greatest(spread, F.lit(0.0)) + mean_res * mean_res
+    return moments.withColumns({count_name: F.col("n"), "mean_residual": mean_res, "mse": mse,
+                                "rmse": F.sqrt(mse)})

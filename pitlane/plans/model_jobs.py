@@ -21,6 +21,7 @@ from pitlane.operators.elastic_net import (
 from pitlane.operators.scoring import regression_metrics, training_summary
 from pitlane.operators.splits import with_fold, with_holdout_role
 from pitlane.plans.common import BASELINE, fit_on_train, load_split_rows, in_test, in_train
+from pitlane.operators.moments import bundle_parts
 from pitlane.sources.tables import read_table
 
 # The 88-candidate grid of the hold-out search, in grid order (last varies fastest).
@@ -241,31 +242,45 @@ def per_season_models(spark: SparkSession, base_dir: str, min_rows: int = 7) ->
     return coefficient_table(fits.where(F.col("n_fit") >= min_rows), FEATURES, ["year"])
 
 
-def _scored_test(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> DataFrame:
-    rows = load_split_rows(spark, base_dir) if rows is None else rows
-    model = fit_on_train(rows)
-    return model.transform(in_test(rows))
+def test_breakdown(rows: DataFrame, group_col: str) -> DataFrame:
+    """Baseline lasso test errors per value of ``group_col``, from one pass over the rows.
+
+    A rollup over (split, group) yields, in one aggregation, the moments of the
+    whole training side (which fit the model) and of each group's test rows
+    (which score it); the per-group metrics are then column arithmetic on those
+    moments.  No group's rows are ever gathered in one place.
+    """
+    from pitlane.operators.moments import moment_aggregates
+    from pitlane.operators.scoring import moment_residual_metrics
+
+    moments = rows.rollup("split", group_col).agg(*moment_aggregates([*FEATURES, LABEL]),
+                                                  F.grouping_id().alias("_level")).persist()
+    try:
+        train = moments.where((F.col("_level") == 1) & (F.col("split") == "train")).withColumn("part", F.lit("train"))
+        model = model_from_fit(solve_tasks(bundle_parts(train), [BASELINE]).first(), FEATURES, LABEL)
+        per_group = moments.where((F.col("_level") == 0) & (F.col("split") == "test"))
+        return moment_residual_metrics(per_group, model.intercept, model.coefficients) \
+            .select(group_col, "n_test", "rmse", "mean_residual").checkpoint()
+    finally:
+        moments.unpersist()
 
 
 def rmse_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
-    scored = _scored_test(spark, base_dir, _season_rows(spark, base_dir))
-    return regression_metrics(scored, group_cols=["year"]).select("year", "n_test", "rmse")
+    races = read_table(spark, base_dir, "races").select("raceId", "year")
+    rows = load_split_rows(spark, base_dir).join(races, "raceId", "left")
+    return test_breakdown(rows, "year").select("year", "n_test", "rmse")
 
 
 def residuals_by_driver(spark: SparkSession, base_dir: str) -> DataFrame:
-    scored = _scored_test(spark, base_dir)
-    return regression_metrics(scored, group_cols=["driverId"]).select(
-        "driverId", "n_test", "rmse", "mean_residual")
+    return test_breakdown(load_split_rows(spark, base_dir), "driverId")
 
 
 def residuals_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     from pitlane.operators.joins import with_finish_class
 
-    scored = _scored_test(spark, base_dir)
     status = read_table(spark, base_dir, "finish_status")
-    labelled = with_finish_class(scored, status)
-    return regression_metrics(labelled, group_cols=["finish_class"]).select(
-        "finish_class", "n_test", "rmse", "mean_residual")
+    rows = with_finish_class(load_split_rows(spark, base_dir), status)
+    return test_breakdown(rows, "finish_class")
 
 
 # Features of the enriched model: the results' own columns plus joined pace, stops and age.
@@ -368,12 +383,4 @@ def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 def residuals_by_constructor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test errors of the baseline lasso per constructor (team), to see which cars the model misjudges."""
     rows = load_split_rows(spark, base_dir, extra_types={"constructorId": "bigint"})
-    scored = fit_on_train(rows).transform(in_test(rows))
-    return regression_metrics(scored, group_cols=["constructorId"]).select(
-        "constructorId", "n_test", "rmse", "mean_residual")
-
-
-def sweep_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Named coefficients of every mixing-sweep model (penalty 1, intercept), as rows keyed by mixing and term."""
-    sweep = mixing_sweep(load_split_rows(spark, base_dir))
-    return coefficient_table(sweep, FEATURES, ["elastic_net_param"])
+    return test_breakdown(rows, "constructorId")

@@ -242,3 +242,27 @@ def test_grid_winner_refit_and_test_score(spark, sf001, rows):
                          got["fit_intercept"]) < 1e-7
     e = y[~train] - b0 - x[~train] @ beta
     assert got["test_rmse"] == pytest.approx(math.sqrt(np.mean(e * e)), rel=1e-9)
+
+
+@pytest.mark.parametrize("job,key", [(model_jobs.residuals_by_driver, "driverId"),
+                                     (model_jobs.rmse_by_season, "year"),
+                                     (model_jobs.residuals_by_status, "finish_class"),
+                                     (model_jobs.residuals_by_constructor, "constructorId")])
+def test_breakdowns_match_row_scoring(spark, sf001, job, key):
+    from pitlane.operators.joins import with_finish_class
+    from pitlane.operators.scoring import regression_metrics
+    from pitlane.plans.common import fit_on_train, in_test
+    from pitlane.sources.tables import read_table
+
+    rows = load_split_rows(spark, sf001, extra_types={"constructorId": "bigint"})
+    rows = rows.join(read_table(spark, sf001, "races").select("raceId", "year"), "raceId", "left")
+    rows = with_finish_class(rows, read_table(spark, sf001, "finish_status"))
+    direct = {r[key]: r for r in regression_metrics(fit_on_train(rows).transform(in_test(rows)),
+                                                    group_cols=[key]).collect()}
+    got = {r[key]: r for r in job(spark, sf001).collect()}
+    assert set(got) == set(direct)
+    for k, r in got.items():
+        assert r["n_test"] == direct[k]["n_test"]
+        assert r["rmse"] == pytest.approx(direct[k]["rmse"], rel=1e-9, abs=1e-9)
+        if "mean_residual" in r:
+            assert r["mean_residual"] == pytest.approx(direct[k]["mean_residual"], rel=1e-9, abs=1e-9)
