@@ -235,8 +235,19 @@ def zero_features(fits: DataFrame, features: list[str], threshold: float = 1e-9)
 
 
 def rank_candidates(results: DataFrame, metric: str, keys: list[str] = (), digits: int = 10) -> DataFrame:
-    """Mark the best candidate per group: lowest metric (compared at ``digits`` places), then grid order."""
-    from pyspark.sql import Window
+    """Mark the best candidate per group: lowest metric (compared at ``digits`` places), then grid order.
 
-    w = Window.partitionBy(*keys).orderBy(F.round(F.col(metric), digits).asc_nulls_last(), F.col("candidate"))
-    return results.withColumn("chosen", F.row_number().over(w) == 1)
+    One aggregation finds each group's winner as the minimum of (rounded metric,
+    grid position); an equi-join on (group, position) marks it.  Candidates
+    without a metric never win.  The results are checkpointed first (into the
+    session's checkpoint folder), since the ranking reads them twice.
+    """
+    keys = list(keys)
+    # The results are read twice below; keep them once (a few rows per candidate) so the
+    # solves behind them run once.
+    results = results.checkpoint()
+    winner = F.min(F.struct(F.round(F.col(metric), digits).alias("m"), F.col("candidate").alias("c")))
+    best = (results.where(F.col(metric).isNotNull()).groupBy(*keys).agg(winner["c"].alias("candidate"))
+            .withColumn("chosen", F.lit(True)))
+    marked = results.join(best, [*keys, "candidate"], "left")
+    return marked.withColumn("chosen", F.coalesce(F.col("chosen"), F.lit(False)))
