@@ -16,7 +16,6 @@ from pitlane.functions.text import lenient_integer
 from pitlane.operators import cleaning
 from pitlane.operators.cleaning import FEATURES, LABEL
 from pitlane.operators.elastic_net import Candidate, ElasticNetModel, model_from_fit, moment_bundle, solve_tasks
-from pitlane.operators.scoring import regression_metrics
 from pitlane.plans import model_jobs
 from pitlane.plans.common import fit_on_train, in_test, load_split_rows
 from pitlane.plans import sqlparts as _q
