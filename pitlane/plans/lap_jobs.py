@@ -224,3 +224,43 @@ RESULT_FEATURES_JOINED_SQL = (
     "LEFT JOIN pace ON c.raceId = pace.raceId AND c.driverId = pace.driverId "
     "LEFT JOIN st ON c.raceId = st.raceId AND c.driverId = st.driverId "
     "LEFT JOIN races r ON c.raceId = r.raceId LEFT JOIN drivers d ON c.driverId = d.driverId")
+
+
+def driver_starts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per driver and race entered: race date and finishing position (the best of repeated lines)."""
+    res = read_table(spark, base_dir, "results").select(
+        lenient_integer("raceId", "bigint").alias("raceId"),
+        lenient_integer("driverId", "bigint").alias("driverId"),
+        lenient_integer("positionOrder", "int").alias("positionOrder"))
+    starts = res.na.drop().groupBy("raceId", "driverId").agg(F.min("positionOrder").alias("position"))
+    races = read_table(spark, base_dir, "races").select("raceId", F.col("date").alias("race_date"))
+    return starts.join(races, "raceId", "inner")
+
+
+def driver_form(spark: SparkSession, base_dir: str, days: int = 365) -> DataFrame:
+    """Each start with the driver's number of starts and mean finishing position over the preceding ``days``.
+
+    A trailing window in time, computed as a bucketed range join: each start
+    looks up the same driver's starts in its own ``days``-long date bucket and
+    the previous one (each prior start is copied into its bucket and the next),
+    keeping those strictly before it and at most ``days`` days back.  The join
+    key is (driver, bucket), so a driver who enters every race is spread over
+    many buckets instead of sitting whole in one task, and each bucket holds a
+    bounded stretch of races.
+    """
+    starts = driver_starts(spark, base_dir)
+    day = F.unix_date("race_date")
+    probe = starts.select("driverId", "raceId", "race_date",
+                          F.floor(day / days).cast("bigint").alias("bucket"))
+    prior = starts.select("driverId", F.col("race_date").alias("prior_date"), F.col("position").alias("prior_pos"),
+                          F.explode(F.array(F.floor(day / days).cast("bigint"),
+                                            F.floor(day / days).cast("bigint") + 1)).alias("bucket"))
+    window_ok = (F.col("prior_date") < F.col("race_date")) & \
+        (F.date_diff(F.col("race_date"), F.col("prior_date")) <= days)
+    pairs = probe.join(prior, ["driverId", "bucket"], "inner").where(window_ok)
+    form = pairs.groupBy("driverId", "raceId").agg(F.count(F.lit(1)).alias("n_prior_starts"),
+                                                   F.avg("prior_pos").alias("prior_mean_position"))
+    return probe.join(form, ["driverId", "raceId"], "left").select(
+        "raceId", "driverId", "race_date",
+        F.coalesce(F.col("n_prior_starts"), F.lit(0).cast("bigint")).alias("n_prior_starts"),
+        "prior_mean_position")

@@ -53,3 +53,21 @@ def test_distinct_drivers(spark, sf001):
     assert set(out) == set(exact)
     for year, n in exact.items():
         assert out[year] == n if n <= 20 else abs(out[year] - n) <= 0.05 * n
+
+
+def test_driver_form_by_brute_force(spark, odd):
+    import datetime as dt
+
+    starts = [(r["raceId"], r["driverId"], r["race_date"], r["position"])
+              for r in lap_jobs.driver_starts(spark, odd).collect()]
+    got = {(r["raceId"], r["driverId"]): r for r in lap_jobs.driver_form(spark, odd).collect()}
+    assert len(got) == len(starts)
+    for race, driver, date, _ in starts:
+        prior = [p for r2, d2, date2, p in starts
+                 if d2 == driver and date2 < date and (date - date2) <= dt.timedelta(days=365)]
+        row = got[(race, driver)]
+        assert row["n_prior_starts"] == len(prior)
+        if prior:
+            assert abs(row["prior_mean_position"] - sum(prior) / len(prior)) < 1e-9
+        else:
+            assert row["prior_mean_position"] is None
