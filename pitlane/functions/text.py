@@ -62,12 +62,14 @@ def lap_time_millis(c) -> Column:
     """Milliseconds of a trimmed 'm:ss.SSS' text; NULL for anything else.
 
     '1:27.452' and '01:27.452' -> 87452, '1:27.4' -> 87400, '61:27.452' -> 3687452,
-    '1:60.000' / '\\N' / '' / NULL -> NULL.
+    '1:60.000' / '\\N' / '' / NULL -> NULL.  One regular expression validates the
+    shape; the parts are then cut with plain substring functions.
     """
     text = F.trim(_col(c))
-    minutes = F.regexp_extract(text, LAP_TIME_TEXT, 1).try_cast("bigint")
-    seconds = F.regexp_extract(text, LAP_TIME_TEXT, 2).cast("bigint")
-    frac = F.regexp_extract(text, LAP_TIME_TEXT, 3)
+    rest = F.substring_index(text, ":", -1)
+    minutes = F.substring_index(text, ":", 1).try_cast("bigint")
+    seconds = F.substring(rest, 1, 2).cast("bigint")
+    frac = F.substring_index(rest, ".", -1)
     value = minutes * 60000 + seconds * 1000 + _fraction_millis(frac)
     return F.when(text.rlike(LAP_TIME_TEXT), value)
 
@@ -75,9 +77,8 @@ def lap_time_millis(c) -> Column:
 def duration_millis(c) -> Column:
     """Milliseconds of a trimmed pit duration: 'S.f' or 'M:SS.f'; NULL otherwise."""
     text = F.trim(_col(c))
-    secs = F.regexp_extract(text, SECONDS_TEXT, 1).try_cast("bigint")
-    secs_frac = F.regexp_extract(text, SECONDS_TEXT, 2)
-    short = secs * 1000 + _fraction_millis(secs_frac)
+    secs = F.substring_index(text, ".", 1).try_cast("bigint")
+    short = secs * 1000 + _fraction_millis(F.substring_index(text, ".", -1))
     return F.when(text.rlike(SECONDS_TEXT), short).otherwise(lap_time_millis(text))
 
 
