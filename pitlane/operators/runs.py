@@ -2,10 +2,10 @@
 
 An experiment store exports each run one or more times: exact repeats, and a
 ``RUNNING`` run exported again once it ends.  The current record of a run is
-chosen by an ordering key -- a record with an end time beats one without, then
-the latest end time, then FINISHED over FAILED over RUNNING -- using
-``max_by``, a partial aggregation, so the reduction needs no sort and is safe
-to re-apply to its own output (merging batches in any order gives one table).
+chosen by a total order -- a record with an end time beats one without, then
+the latest end time, then FINISHED over FAILED over RUNNING -- with a keyed
+window, so the reduction is safe to re-apply to its own output (merging
+batches in any order gives one table).
 """
 
 from __future__ import annotations
@@ -29,17 +29,17 @@ def status_rank(c: Column) -> Column:
     return expr
 
 
-def record_priority() -> Column:
-    """Ordering key whose maximum is a run's current record.
+def record_priority() -> list[Column]:
+    """Order of a run's records with its current record first.
 
-    Records still tied after end time and status should be copies; if they are
-    not, the one that carries an RMSE (then the lower RMSE) wins, so the choice
-    never depends on row order.
+    A record with an end time beats one without, then the latest end time, then
+    FINISHED over FAILED over RUNNING.  Records still tied should be copies; if
+    they are not, the one that carries an RMSE (then the lower RMSE) wins, so
+    the choice never depends on row order.
     """
     end = F.col("end_time")
-    return F.struct(end.isNotNull().alias("ended"), end.alias("end_time"),
-                    status_rank(F.col("status")).alias("status_rank"),
-                    F.col("rmse").isNotNull().alias("has_rmse"), (-F.col("rmse")).alias("neg_rmse"))
+    return [end.isNotNull().desc(), end.desc_nulls_last(), status_rank(F.col("status")).desc(),
+            F.col("rmse").isNotNull().desc(), F.col("rmse").asc()]
 
 
 def parse_bool(c: Column) -> Column:
@@ -62,20 +62,21 @@ def typed_runs(run_log: DataFrame) -> DataFrame:
     })
 
 
+def _first_per_run(rows: DataFrame, partition: list[str]) -> DataFrame:
+    # A run has a handful of exported records, so one shuffle by run and one sort pick the current one.
+    w = Window.partitionBy(*partition).orderBy(*record_priority())
+    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def current_runs(run_log: DataFrame) -> DataFrame:
     """One current, typed record per run_id."""
-    cols = [c for c in RUN_COLUMNS]
-    record = F.struct(*[F.col(c) for c in cols])
-    reduced = run_log.groupBy("run_id").agg(F.max_by(record, record_priority()).alias("r"))
-    return typed_runs(reduced.select(*[F.col(f"r.{c}").alias(c) for c in cols]))
+    return typed_runs(_first_per_run(run_log.select(*RUN_COLUMNS), ["run_id"]))
 
 
 def reduce_current(rows: DataFrame) -> DataFrame:
     """Keep each run's current record; rows may carry extra grouping columns (such as a storage bucket)."""
     extra = [c for c in rows.columns if c not in RUN_COLUMNS]
-    record = F.struct(*[F.col(c) for c in RUN_COLUMNS if c != "run_id"])
-    reduced = rows.groupBy("run_id", *extra).agg(F.max_by(record, record_priority()).alias("r"))
-    return reduced.select("run_id", *extra, "r.*")
+    return _first_per_run(rows, ["run_id", *extra]).select("run_id", *extra, *[c for c in RUN_COLUMNS if c != "run_id"])
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
