@@ -41,8 +41,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
         end, bpe = np.array([end_id], "<u4").tobytes(), byte_bpe(tokenizer)
         for texts in batches:
             out = []
-            for text in texts:
-                ids = bpe.encode(text) + end
+            for ids in bpe.encode(texts):
+                ids += end
                 parts = [(k, start, n, ids[4 * start : 4 * (start + n)]) for k, (start, n) in enumerate(cut(len(ids) // 4, capacity))]
                 out.append([dict(piece=k, start=s, length=n, ids_crc32=zlib.crc32(x)) | ({"ids": x} if with_ids else {}) for k, s, n, x in parts])
             yield pd.Series(out)

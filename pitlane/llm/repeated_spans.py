@@ -47,6 +47,11 @@ def unpacked(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
+def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
+    """A batch's rows one at a time, as each may be large."""
+    return (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows))
+
+
 def piece_runs(body: bytes, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(key, first, last)`` of each run of strings that lie in one document and share their piece.
 
@@ -166,7 +171,7 @@ def readable(kept: str):
     return decode(kept)
 
 
-def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes: int = 1 << 22, bucket_bytes: int = 1 << 24, common: int = 1000) -> DataFrame:
+def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes: int = 1 << 21, bucket_bytes: int = 1 << 24, common: int = 1000) -> DataFrame:
     """``docs`` with a struct ``kept, n_bytes, n_removed, n_spans`` of each text's UTF-8 bytes in ``column``.
 
     A byte goes if it lies in a string of ``size`` bytes that also starts in a document
@@ -183,7 +188,7 @@ def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes:
 
     def count_pieces(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            for row in batch.to_pylist():
+            for row in rows_of(batch):
                 ends = unpacked(row["ends"], "i8")
                 keys, first, _ = piece_runs(zstandard.decompress(row["body"]), ends, size)
                 keys, counts = key_counts(keys, first, ends)
@@ -213,7 +218,7 @@ def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes:
 
     def send_shared(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            for row in batch.to_pylist():
+            for row in rows_of(batch):
                 body, ends, ids = zstandard.decompress(row["body"]), unpacked(row["ends"], "i8"), doc_ids(row["rows"])
                 keys, first, last = piece_runs(body, ends, size)
                 known, _ = key_counts(keys, first, ends)
@@ -267,7 +272,7 @@ def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes:
 
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            for row in batch.to_pylist():
+            for row in rows_of(batch):
                 body, ends = np.frombuffer(zstandard.decompress(row["body"]), np.uint8), unpacked(row["ends"], "i8")
                 change = np.zeros(len(body) + 1, np.int64)
                 for x in row["covered"] or ():

@@ -79,8 +79,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, block_
         part = TaskContext.get().partitionId() << 32
         held, doc_ids, ids, counts, size, total = [], [], [], [], 0, 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(bpe.encode(text.as_py()) + end)
+            for doc_id, coded in zip(batch.column(0).to_pylist(), bpe.encode(t.as_py() for t in batch.column(1))):
+                ids.append(coded + end)
                 doc_ids.append(doc_id)
                 counts.append(len(ids[-1]) // 4)
                 size += counts[-1]

@@ -28,7 +28,7 @@ def token_count(text: str, tokenizer: str):
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = byte_bpe(tokenizer)
         for texts in batches:
-            yield pd.Series([len(bpe.encode(t)) // 4 for t in texts], dtype="int64")
+            yield pd.Series([len(ids) // 4 for ids in bpe.encode(texts)], dtype="int64")
 
     return count(text)
 
