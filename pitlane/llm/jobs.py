@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import language, packing, repeated_spans, simhash, token_files, token_totals, url_rules, word_bpe
+from pitlane.llm import language, packing, repeated_spans, simhash, token_files, token_totals, url_rules, vector_links, vector_search, word_bpe
 from pitlane.llm.tables import fresh_dir, table, tokenizer_file
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -75,3 +75,14 @@ def repeated_text_cut(spark: SparkSession, folder: str) -> DataFrame:
     docs = repeated_spans.with_repeats_cut(table(spark, folder, "documents").select("doc_id", "text"), "cut", size=50)
     kept = F.sha2(F.coalesce("cut.kept", F.lit(b"")), 256)
     return docs.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", kept.alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's number of near duplicates and its group of them, at a cosine of 0.95 or more."""
+    return vector_links.linked_vectors(table(spark, folder, "embeddings"), least_cosine=0.95)

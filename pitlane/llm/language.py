@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.llm.tables import stored
+from pitlane.llm.tables import in_small_batches, stored
 
 LETTER = re.compile(r"[^\W\d_]")
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -116,4 +116,4 @@ def with_language(docs: DataFrame, column: str, model: LanguageFilter) -> DataFr
         for texts in batches:
             yield pd.DataFrame([identify(t, held.value) for t in texts], columns=["lang", "score"])
 
-    return docs.withColumn(column, predict.asNondeterministic()("text"))
+    return in_small_batches(docs).withColumn(column, predict.asNondeterministic()("text"))

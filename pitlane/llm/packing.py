@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.llm.tables import stored
+from pitlane.llm.tables import in_small_batches, stored
 from pitlane.llm.tokens import byte_bpe
 
 Bin = list[int]
@@ -47,7 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                 out.append([dict(piece=k, start=s, length=n, ids_crc32=zlib.crc32(x)) | ({"ids": x} if with_ids else {}) for k, s, n, x in parts])
             yield pd.Series(out)
 
-    return docs.select("doc_id", F.explode(pieces("text")).alias("p")).select("doc_id", "p.*")
+    return in_small_batches(docs).select("doc_id", F.explode(pieces("text")).alias("p")).select("doc_id", "p.*")
 
 
 def best_fit(bins: list[Bin], items: list[int], sizes: list[int], capacity: int) -> list[Bin]:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitlane.llm.suffixes import repeats, suffix_order
-from pitlane.llm.tables import stored
+from pitlane.llm.tables import in_small_batches, stored
 
 PIECE = 16
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -122,7 +122,7 @@ def batches_of(docs: DataFrame, batch_bytes: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64() if k < 2 else pa.binary()) for k, x in enumerate(row)], ["batch", "n_bytes", "body", "ends", "null_texts", "rows"])
                 number += 1
 
-    return docs.mapInArrow(gather, "batch long, n_bytes long, body binary, ends binary, null_texts binary, rows binary")
+    return in_small_batches(docs).mapInArrow(gather, "batch long, n_bytes long, body binary, ends binary, null_texts binary, rows binary")
 
 
 def doc_ids(rows: bytes) -> np.ndarray:
@@ -171,7 +171,7 @@ def readable(kept: str):
     return decode(kept)
 
 
-def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes: int = 1 << 21, bucket_bytes: int = 1 << 24, common: int = 1000) -> DataFrame:
+def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes: int = 1 << 21, bucket_bytes: int = 1 << 22, common: int = 1000) -> DataFrame:
     """``docs`` with a struct ``kept, n_bytes, n_removed, n_spans`` of each text's UTF-8 bytes in ``column``.
 
     A byte goes if it lies in a string of ``size`` bytes that also starts in a document
@@ -184,7 +184,7 @@ def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes:
     docs = docs.drop(column) if column in docs.columns else docs
     batches = stored(batches_of(docs, batch_bytes), "text-batches")
     total = batches.agg(F.sum("n_bytes")).first()[0] or 0
-    buckets = max(32, total // bucket_bytes)
+    buckets = max(128, total // bucket_bytes)
 
     def count_pieces(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.llm.components import components, star_forest
-from pitlane.llm.tables import stored
+from pitlane.llm.tables import in_small_batches, stored
 
 TOP_BITS = 16
 LANES = np.uint64(0x0101010101010101)
@@ -57,7 +57,7 @@ def with_fingerprint(docs: DataFrame, column: str, shingle_words: int) -> DataFr
         for texts in batches:
             yield pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.withColumn(column, prints.asNondeterministic()("text"))
+    return in_small_batches(docs).withColumn(column, prints.asNondeterministic()("text"))
 
 
 def subtries(counts: dict[int, int], most: int) -> list[tuple[int, int]]:
@@ -100,7 +100,7 @@ def subtrie_pairs(nodes: list[tuple[int, int]], bits: int) -> list[tuple[int, in
     return found
 
 
-def trie_links(a: np.ndarray, b: np.ndarray, bits: int, at_once: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def trie_links(a: np.ndarray, b: np.ndarray, bits: int, at_once: int = 1 << 14) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs from two sorted arrays of distinct fingerprints that differ in at most ``bits`` bits.
 
     A trie node is a range of an array whose members share their leading bits.
@@ -159,7 +159,7 @@ def fingerprint_links(prints: DataFrame, bits: int, subtrie_size: int) -> DataFr
         for i, j in trie_links(a, b, bits) if len(a) and len(b) else ():
             x.append(i), y.append(j)
             held += len(i)
-            if held > 1 << 20:
+            if held > 1 << 17:
                 i, j = star_forest(np.concatenate(x), np.concatenate(y))
                 x, y, held = [i], [j], 0
         i, j = star_forest(np.concatenate(x), np.concatenate(y))

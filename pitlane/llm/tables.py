@@ -27,3 +27,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to hand Python 1000 rows at a time, unless set otherwise.
+
+    Whole documents are large rows; Spark's 10,000 of them can fill a worker's memory.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if df.sparkSession.conf.get(setting) == "10000":
+        df.sparkSession.conf.set(setting, "1000")
+    return df

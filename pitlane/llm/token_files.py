@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitlane.llm.tables import in_small_batches
 from pitlane.llm.tokens import byte_bpe
 
 #: Data bytes of each of the four ids that a control byte describes.
@@ -95,7 +96,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, block_
             held.append((doc_ids, b"".join(ids), np.array(counts)))
         yield from _blocks(part, held)
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(encode, SCHEMA).write.option("compression", "zstd").parquet(path)
 
 

@@ -26,7 +26,7 @@ class ByteBpe:
     the worker process lives; it starts anew when three quarters full.
     """
 
-    def __init__(self, path: str, bits: int = 22):
+    def __init__(self, path: str, bits: int = 21):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

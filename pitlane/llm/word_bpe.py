@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlane.llm.tables import in_small_batches
+
 MEMO_ENTRIES = 1_500_000
 NEVER = np.iinfo(np.int64).max
 
@@ -193,4 +195,4 @@ def encoded(docs: DataFrame, column: str, tokenizer: str, at_once: int = 2000) -
             ids = [x for k in range(0, len(texts), at_once) for x in bpe.encode_batch(texts[k : k + at_once].tolist())]
             yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(x) for x in ids]})
 
-    return docs.withColumn(column, both.asNondeterministic()("text"))
+    return in_small_batches(docs).withColumn(column, both.asNondeterministic()("text"))
