@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 # Text accepted as a number by the lenient conversion: optional sign, then digits
 # with an optional fraction ('4.', '218.9'), or a bare fraction ('.5', '-.5').
-NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # minutes:seconds.fraction, e.g. '1:27.452', '01:27.452', '61:27.4'.
-LAP_TIME_TEXT = r"^([0-9]+):([0-5][0-9])[.]([0-9]{1,3})$"
+LAP_TIME_TEXT = r"^([0-9]+):([0-5][0-9])[.]([0-9]{1,3})\z"
 
 # seconds.fraction, e.g. '23.456'.
-SECONDS_TEXT = r"^([0-9]+)[.]([0-9]{1,3})$"
+SECONDS_TEXT = r"^([0-9]+)[.]([0-9]{1,3})\z"
 
 # The source's marker for a missing value: backslash and capital N.
 SENTINEL = "\\N"
@@ -55,22 +55,22 @@ def lenient_double(c) -> Column:
 
 def _fraction_millis(frac: Column) -> Column:
     # One to three fraction digits, right-padded: '4' -> 400, '45' -> 450, '452' -> 452.
-    return F.rpad(frac, 3, "0").cast("bigint")
+    return F.rpad(frac, 3, "0").try_cast("bigint")
 
 
 def lap_time_millis(c) -> Column:
     """Milliseconds of a trimmed 'm:ss.SSS' text; NULL for anything else.
 
     '1:27.452' and '01:27.452' -> 87452, '1:27.4' -> 87400, '61:27.452' -> 3687452,
-    '1:60.000' / '\\N' / '' / NULL -> NULL.  One regular expression validates the
+    '1:60.000' / '\\N' / '' / NULL -> NULL, and so does a time too long for a number.  One regular expression validates the
     shape; the parts are then cut with plain substring functions.
     """
     text = F.trim(_col(c))
     rest = F.substring_index(text, ":", -1)
     minutes = F.substring_index(text, ":", 1).try_cast("bigint")
-    seconds = F.substring(rest, 1, 2).cast("bigint")
+    seconds = F.substring(rest, 1, 2).try_cast("bigint")
     frac = F.substring_index(rest, ".", -1)
-    value = minutes * 60000 + seconds * 1000 + _fraction_millis(frac)
+    value = F.try_add(F.try_multiply(minutes, F.lit(60000)), seconds * 1000 + _fraction_millis(frac))
     return F.when(text.rlike(LAP_TIME_TEXT), value)
 
 
@@ -78,7 +78,7 @@ def duration_millis(c) -> Column:
     """Milliseconds of a trimmed pit duration: 'S.f' or 'M:SS.f'; NULL otherwise."""
     text = F.trim(_col(c))
     secs = F.substring_index(text, ".", 1).try_cast("bigint")
-    short = secs * 1000 + _fraction_millis(F.substring_index(text, ".", -1))
+    short = F.try_add(F.try_multiply(secs, F.lit(1000)), _fraction_millis(F.substring_index(text, ".", -1)))
     return F.when(text.rlike(SECONDS_TEXT), short).otherwise(lap_time_millis(text))
 
 

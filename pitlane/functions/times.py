@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A valid UTC time of day: hour 00-23, minute and second 00-59.
@@ -48,10 +48,9 @@ def start_utc_wallclock(date_col, time_col) -> Column:
 
 @lru_cache(maxsize=1)
 def known_zone_names() -> tuple[str, ...]:
-    """Names of the time zones in the installed zone database (region/city form)."""
-    import zoneinfo
-
-    return tuple(sorted(z for z in zoneinfo.available_timezones() if "/" in z or z == "UTC"))
+    """Names of all time zones that the session's Java knows, such as 'Europe/Rome', 'Japan' and 'GMT'."""
+    zones = SparkSession.active().sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()
+    return tuple(sorted(str(z) for z in zones))
 
 
 def local_wallclock(date_col, time_col, tz_col) -> Column:

@@ -14,7 +14,9 @@ Cyclic coordinate descent finds the active set and signs; each few sweeps the
 candidate active set is solved exactly as a linear system and accepted when
 it satisfies the optimality (KKT) conditions.  That reaches the true optimum
 to machine precision even for unscaled, uncentred features, where plain
-descent would need thousands of sweeps.
+descent would need thousands of sweeps.  Where descent is slow, as with nearly
+equal features, an active-set search takes over: it moves from one sign pattern
+to a better one, so it ends in finitely many steps.
 """
 
 from __future__ import annotations
@@ -58,8 +60,54 @@ def _polish(G, g, l1, l2, beta, usable, scale):
     return full
 
 
+def _search_signs(H, g, l1, start, usable):
+    """Minimise 0.5 b'Hb - g'b + sum l1_j |b_j| from ``start`` by moving between sign patterns.
+
+    For fixed signs the minimum is a linear system.  On the way there, the first
+    coefficient to reach zero leaves; at the minimum, the excluded feature that
+    breaks its optimality condition most enters.  Raises if that does not settle.
+    """
+    d = np.where(usable, np.sqrt(np.where(usable, np.diag(H), 1.0)), 1.0)
+    H, g, l1 = H / np.outer(d, d), g / d, l1 / d
+    b = np.where(usable, start * d, 0.0)
+    signs = np.sign(b)
+    slack = 1e-11 * float(np.max(np.abs(g)))
+    stuck = np.zeros(b.size, bool)  # entered and left at once: optimal up to rounding until another one moves
+    for _ in range(50 * (b.size + 2) ** 2):
+        act = np.flatnonzero(signs)
+        if act.size:
+            M, rhs = H[np.ix_(act, act)], g[act] - l1[act] * signs[act]
+            target = np.linalg.lstsq(M, rhs, rcond=1e-13)[0]
+            miss = rhs - M @ target
+            bounded = np.max(np.abs(miss)) <= 1e3 * slack  # otherwise the cost falls along ``miss`` until a sign changes
+            step = target - b[act] if bounded else miss
+            falling = step * signs[act] < 0
+            reach = np.where(falling, -b[act] / np.where(falling, step, 1.0), np.inf)
+            first = int(np.argmin(reach))
+            if reach[first] < 1 or not bounded:
+                if not np.isfinite(reach[first]):
+                    break
+                if reach[first] > 0:
+                    b[act] += reach[first] * step
+                    stuck[:] = False
+                stuck[act[first]] |= reach[first] == 0
+                b[act[first]] = signs[act[first]] = 0.0
+                continue
+            stuck &= np.allclose(b[act], target, rtol=1e-12, atol=0)
+            b[act] = target
+        pull = g - H @ b
+        excess = np.where(usable & (signs == 0), np.abs(pull) - l1 * (1 + 1e-9), -np.inf)
+        worst = int(np.argmax(np.where(stuck, -np.inf, excess)))
+        if stuck[worst] or excess[worst] <= slack:
+            if np.max(excess) > 1e4 * slack + 1e-6 * np.max(l1):
+                break
+            return b / d
+        signs[worst] = np.sign(pull[worst])
+    raise ArithmeticError("the elastic-net fit did not reach its optimum")
+
+
 def solve_elastic_net(mean: np.ndarray, cov: np.ndarray, reg_param: float, elastic_net_param: float,
-                      fit_intercept: bool, standardize: bool = False, max_iter: int = 100000,
+                      fit_intercept: bool, standardize: bool = False, max_iter: int = 200,
                       tol: float = 1e-13) -> tuple[float, np.ndarray, int]:
     """Return (intercept, coefficients, sweeps) from moments with the label as the last variable."""
     m = mean.size
@@ -115,6 +163,8 @@ def solve_elastic_net(mean: np.ndarray, cov: np.ndarray, reg_param: float, elast
                     # Descent has settled but the active set is singular (collinear
                     # features): the minimiser is not unique; keep this one.
                     break
+        else:
+            beta = _search_signs(G + np.diag(l2), g, l1, beta, usable)
     intercept = float(my - mx @ beta) if fit_intercept else 0.0
     return intercept, beta, sweeps
 

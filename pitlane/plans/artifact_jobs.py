@@ -25,12 +25,12 @@ from pitlane.sources.storage import fresh_dir
 from pitlane.sources.tables import RESULT_ALL, RESULT_SELECTED, read_table
 
 EXPERIMENT = "elastic-net-position"
-RUN_KEY = ["experiment", "reg_param", "elastic_net_param", "fit_intercept"]
+RUN_KEY = ["experiment", "run_name", "reg_param", "elastic_net_param", "fit_intercept"]
 
 
 def run_id_column() -> F.Column:
-    """A stable run id derived from the experiment and parameters."""
-    text = F.concat_ws("|", F.col("experiment"), F.format_number(F.col("reg_param"), 6),
+    """A stable run id derived from the experiment, the run's name and its parameters."""
+    text = F.concat_ws("|", F.col("experiment"), F.col("run_name"), F.format_number(F.col("reg_param"), 6),
                        F.format_number(F.col("elastic_net_param"), 6), F.col("fit_intercept").cast("string"))
     return F.substring(F.sha2(text, 256), 1, 32)
 
@@ -103,15 +103,15 @@ def scored_rows_export(spark: SparkSession, base_dir: str, out_dir: str | None =
 def sweep_job(spark: SparkSession, base_dir: str, out_dir: str, experiment: str = EXPERIMENT) -> DataFrame:
     """The mixing sweep: all fits from one moment pass, every model saved by one write, one run record each.
 
-    Returns the sweep's fit results (checkpointed, so later reads do not refit).
+    Returns the sweep's fit results with their run ids (checkpointed, so later reads do not refit).
     """
     fits = model_jobs.mixing_sweep(load_split_rows(spark, base_dir)).checkpoint()
     model_id = F.format_string("sweep-%02d", F.col("candidate"))
     models_path = f"{out_dir}/models"
     save_models(model_rows(fits, FEATURES, LABEL, model_id), models_path)
-    runs = fits.select(F.lit(experiment).alias("experiment"),
-                       F.format_string("sweep alpha=%.1f", F.col("elastic_net_param")).alias("run_name"),
-                       "reg_param", "elastic_net_param", "fit_intercept", "rmse",
+    fits = fits.withColumn("experiment", F.lit(experiment)).withColumn(
+        "run_name", F.format_string("sweep alpha=%.1f", F.col("elastic_net_param"))).withColumn("run_id", run_id_column())
+    runs = fits.select("experiment", "run_name", "reg_param", "elastic_net_param", "fit_intercept", "rmse",
                        F.concat(F.lit(models_path + "#"), model_id).alias("model_path"))
     record_runs(runs, out_dir)
     return fits
@@ -262,7 +262,7 @@ def upsert_rows(results: DataFrame) -> DataFrame:
 
 def reduce_upserts(rows: DataFrame) -> DataFrame:
     cols = [c for c in rows.columns if c not in ("resultId", sinks.BUCKET)]
-    best = F.max_by(F.struct(*cols), F.col("_priority")).alias("r")
+    best = F.max_by(F.struct(*cols), F.col("_priority")).alias("r")  # keeps _priority, so rows can be reduced again
     return rows.groupBy("resultId", sinks.BUCKET).agg(best).select("resultId", sinks.BUCKET, "r.*")
 
 
@@ -272,13 +272,18 @@ def upsert_results(results: DataFrame, path: str, buckets: int = 64) -> None:
     sinks.merge_into(rows, path, ["resultId"], reduce_upserts, buckets)
 
 
+def upserted_results(spark: SparkSession, path: str) -> DataFrame:
+    """The current line of each resultId merged into ``path``."""
+    return sinks.read_merged(spark, path, reduce_upserts).select(*UPSERT_COLUMNS)
+
+
 def results_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all results lines into an empty keyed table, then merge them again (a rerun)."""
     path = f"{out_dir or fresh_dir(spark, 'results-upsert')}/results"
     results = read_table(spark, base_dir, "results")
     upsert_results(results, path)
     upsert_results(results, path)
-    return spark.read.parquet(path).select(*UPSERT_COLUMNS)
+    return upserted_results(spark, path)
 
 
 # --- expected results, stated as DuckDB SQL over the same tables ------------------------------

@@ -11,6 +11,7 @@ from pitlane.operators import laps
 from pitlane.operators.cleaning import drop_sentinel
 from pitlane.operators.joins import driver_age_at_races, pit_stops_per_car
 from pitlane.operators.profile import describe_columns
+from pitlane.sources.sinks import keep_report
 from pitlane.plans import sqlparts as _q
 from pitlane.sources.tables import read_table
 
@@ -36,12 +37,13 @@ def best_lap_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return pace.select("raceId", "driverId", "best_lap_ms", format_lap_millis("best_lap_ms").alias("best_lap_text"))
 
 
-def lap_time_text_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feed rows whose lap-time text and milliseconds disagree (repeats reported as they occur)."""
+def lap_time_text_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Feed rows whose lap-time text and milliseconds disagree (repeats as they occur), written and read back."""
     rows = _laps(spark, base_dir).withColumn("parsed_ms", lap_time_millis("time"))
     ms, parsed = F.col("milliseconds"), F.col("parsed_ms")
     bad = (ms.isNotNull() & (parsed.isNull() | (parsed != ms))) | (ms.isNull() & parsed.isNotNull())
-    return rows.where(bad).select("raceId", "driverId", "lap", "recorded_at", "time", "milliseconds", "parsed_ms")
+    found = rows.where(bad).select("raceId", "driverId", "lap", "recorded_at", "time", "milliseconds", "parsed_ms")
+    return keep_report(found, out_dir, "lap_time_text_audit")
 
 
 def position_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,8 +81,8 @@ def driver_age_at_race(spark: SparkSession, base_dir: str) -> DataFrame:
                                read_table(spark, base_dir, "drivers"))
 
 
-def fastest_lap_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Results whose fastest-lap time differs from (or is missing in) the feed's fastest current lap."""
+def fastest_lap_consistency(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Written and read back: results whose fastest-lap time differs from (or is missing in) the feed's fastest current lap."""
     res = read_table(spark, base_dir, "results").select(
         lenient_integer("raceId", "bigint").alias("raceId"),
         lenient_integer("driverId", "bigint").alias("driverId"),
@@ -88,8 +90,9 @@ def fastest_lap_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     best = laps.current_laps(_laps(spark, base_dir)).groupBy("raceId", "driverId").agg(
         F.min("ms").alias("laps_ms"))
     joined = res.join(best, ["raceId", "driverId"], "left")
-    return joined.where(F.col("laps_ms").isNull() | (F.col("laps_ms") != F.col("results_ms"))).select(
+    found = joined.where(F.col("laps_ms").isNull() | (F.col("laps_ms") != F.col("results_ms"))).select(
         "raceId", "driverId", "results_ms", "laps_ms")
+    return keep_report(found, out_dir, "fastest_lap_consistency")
 
 
 def result_features(spark: SparkSession, base_dir: str, extra_columns: dict[str, Column] | None = None,
@@ -134,11 +137,11 @@ def lap_ms_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: int =
         F.col("q")[1].cast("bigint").alias("p90_ms"))
 
 
-def distinct_drivers_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct drivers with laps in each season (HyperLogLog++)."""
+def distinct_drivers_approx(spark: SparkSession, base_dir: str, log2_registers: int = 14) -> DataFrame:
+    """Approximate number of distinct drivers with laps in each season (HyperLogLog sketch; small counts are exact)."""
     races = read_table(spark, base_dir, "races").select("raceId", "year")
     joined = _laps(spark, base_dir).select("raceId", "driverId").join(races, "raceId", "inner")
-    return joined.groupBy("year").agg(F.approx_count_distinct("driverId", rsd).alias("n_drivers"))
+    return joined.groupBy("year").agg(F.hll_sketch_estimate(F.hll_sketch_agg("driverId", log2_registers)).alias("n_drivers"))
 
 
 def feed_delay_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -227,12 +230,15 @@ RESULT_FEATURES_JOINED_SQL = (
 
 
 def driver_starts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per driver and race entered: race date and finishing position (the best of repeated lines)."""
+    """One row per driver and race entered: race date and finishing position (the best of repeated lines).
+
+    The position is NULL where no line has a readable one; the start still counts.
+    """
     res = read_table(spark, base_dir, "results").select(
         lenient_integer("raceId", "bigint").alias("raceId"),
         lenient_integer("driverId", "bigint").alias("driverId"),
         lenient_integer("positionOrder", "int").alias("positionOrder"))
-    starts = res.na.drop().groupBy("raceId", "driverId").agg(F.min("positionOrder").alias("position"))
+    starts = res.na.drop(subset=["raceId", "driverId"]).groupBy("raceId", "driverId").agg(F.min("positionOrder").alias("position"))
     races = read_table(spark, base_dir, "races").select("raceId", F.col("date").alias("race_date"))
     return starts.join(races, "raceId", "inner")
 

@@ -11,6 +11,7 @@ from pitlane.operators.joins import with_finish_class
 from pitlane.operators.profile import describe_columns
 from pitlane.operators.splits import (FOLD_SEED, TEST_SEED, TRAIN_BUCKETS, VALIDATION_SEED, random_split)
 from pitlane.functions.hashing import md5_bucket
+from pitlane.sources.sinks import keep_report
 from pitlane.plans import sqlparts as _q
 from pitlane.sources.tables import RESULT_ALL, read_table
 
@@ -34,8 +35,9 @@ def complete_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.complete_rows(_results(spark, base_dir))
 
 
-def results_cast_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.cast_audit(_results(spark, base_dir))
+def results_cast_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well each column converts, written to ``out_dir`` (that of the ingest, beside its typed table) and read back."""
+    return keep_report(cleaning.cast_audit(_results(spark, base_dir)), out_dir, "cast_audit")
 
 
 def results_preview(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitlane.operators import runs
 from pitlane.sources import sinks
 from pitlane.sources.storage import fresh_dir
+from pitlane.sources.sinks import keep_report
 from pitlane.plans import sqlparts as _q
 from pitlane.sources.tables import read_table
 
@@ -22,7 +23,7 @@ def run_log_latest(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     log = read_table(spark, base_dir, "run_log")
     merge_run_log(log, path)
     merge_run_log(log, path)
-    return spark.read.parquet(path).select(*runs.RUN_COLUMNS)
+    return sinks.read_merged(spark, path, runs.reduce_current).select(*runs.RUN_COLUMNS)
 
 
 def merge_run_log(run_log: DataFrame, path: str, buckets: int = 16) -> None:
@@ -70,8 +71,9 @@ def run_zero_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.size(zeros).cast("int").alias("n_zero"), zeros.alias("zero_features"))
 
 
-def run_metric_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.failed_checks(_current(spark, base_dir))
+def run_metric_consistency(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Failed metric checks of current runs, written as a validation report and read back."""
+    return keep_report(runs.failed_checks(_current(spark, base_dir)), out_dir, "run_metric_consistency")
 
 
 def experiment_summary(spark: SparkSession, base_dir: str) -> DataFrame:

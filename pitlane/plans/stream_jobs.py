@@ -11,7 +11,7 @@ from pitlane.streaming import feeds
 
 def lap_times_stream_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = feeds.run_lap_stream(spark, base_dir, out_dir or fresh_dir(spark, "lap-stream"), derived=())
-    return spark.read.parquet(f"{out_dir}/lap_state").select(
+    return feeds.read_lap_state(spark, out_dir).select(
         "raceId", "driverId", "lap", "position", "time", "milliseconds", "crossed_at", "recorded_at")
 
 
@@ -35,7 +35,7 @@ def lap_stream_late_rows(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def pit_stops_stream_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     path = feeds.run_pit_stream(spark, base_dir, out_dir or fresh_dir(spark, "pit-stream"))
-    return spark.read.parquet(path).select("raceId", "driverId", "stop", "lap", "time", "duration",
+    return feeds.read_pit_stops(spark, path).select("raceId", "driverId", "stop", "lap", "time", "duration",
                                            "milliseconds")
 
 

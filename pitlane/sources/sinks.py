@@ -1,16 +1,16 @@
 """Writing results: key-merged tables, partitioned run tables, saved models and CSV artifacts.
 
-Merged tables are Parquet datasets partitioned by a hash bucket of their key.
-A merge reads only the buckets its new rows touch, reduces old and new rows
-per key with an associative, idempotent rule, cuts the lineage with
-``checkpoint()`` (into the session's shared checkpoint folder) and rewrites
-just those buckets with dynamic partition overwrite.  Replaying a batch after
-a failure, or merging the same rows again, therefore leaves the table as it
-was, and a merge costs in proportion to what it touches, not to the table.
+Merged tables are Parquet datasets with a folder for each merged batch, partitioned
+by a hash bucket of the key.  A merge only adds a folder, and readers take the
+folders whose write has ended and reduce their rows per key with an associative,
+idempotent rule.  So nothing is ever overwritten, a merge that is cut short leaves the
+table as it was, and merging the same rows again changes no row.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.functions.hashing import key_bucket
-from pitlane.sources.storage import shared_root
+from pitlane.sources.storage import fresh_dir, shared_root
 
 BUCKET = "_bucket"
 
@@ -26,40 +26,57 @@ BUCKET = "_bucket"
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _batches(spark: SparkSession, path: str) -> list[str]:
+    """The table's complete batches, oldest first, from the latest compacted one on."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(x.getPath().getName() for x in fs.listStatus(root)) if fs.exists(root) else []
+    done = [n for n in names if n.startswith("batch=") and fs.exists(root.suffix(f"/{n}/_SUCCESS"))]
+    return done[max((i for i, n in enumerate(done) if "-whole-" in n), default=0):]
+
+
+def read_merged(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame],
+                buckets: list[int] | None = None) -> DataFrame:
+    """The current rows of the merged table at ``path``, of some buckets only if given."""
+    names = _batches(spark, path)
+    rows = spark.read.option("basePath", path).parquet(*[f"{path}/{n}" for n in names]).drop("batch")
+    return reduce(rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets)))
 
 
 def merge_into(updates: DataFrame, path: str, key_cols: list[str],
                reduce: Callable[[DataFrame], DataFrame], buckets: int = 64,
-               bucket_cols: list[str] | None = None) -> list[int]:
-    """Merge ``updates`` into the bucketed table at ``path``; return the buckets rewritten.
+               bucket_cols: list[str] | None = None, compact_after: int = 30) -> list[int]:
+    """Merge ``updates`` into the table at ``path``; return the buckets that they touch.
 
     ``reduce`` maps rows of the table's shape (bucket column included) to one
     row per key and must be associative and idempotent.  ``bucket_cols``
     (default: the key) decides which rows share a bucket, so derived tables
-    can be rebuilt per bucket.
+    can be rebuilt per bucket.  A table keeps its number of buckets.  After
+    ``compact_after`` batches their reduced rows are written as one.
     """
     spark = updates.sparkSession
-    shared_root(spark)
-    # Bucket discovery and the merge both read the new rows, so they are kept once.
-    fresh = updates.withColumn(BUCKET, key_bucket(bucket_cols or key_cols, buckets)).persist()
-    try:
-        touched = sorted(r[0] for r in fresh.select(BUCKET).distinct().collect())
-        if not touched:
-            return []
-        old = read_if_exists(spark, path)
-        # The reduction shuffles by the full key (a key holds a handful of rows, never a hot group).
-        if old is None:
-            merged = reduce(fresh)
-        else:
-            upd = old.where(F.col(BUCKET).isin(touched)).unionByName(fresh.select(*old.columns))
-            # The checkpoint cuts the lineage from the table that is about to be overwritten.
-            merged = reduce(upd).checkpoint()
-        write_buckets(merged, path)
-        return touched
-    finally:
-        fresh.unpersist()
+    names = _batches(spark, path)
+    if names and (held := int(names[0].split("-")[2])) != buckets:
+        raise ValueError(f"the table has {held} buckets, not {buckets}")
+
+    def write(rows: DataFrame, kind: str) -> str:
+        folder = f"{path}/batch={time.time_ns():020d}-{kind}-{buckets}-{uuid.uuid4().hex[:8]}"
+        rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        return folder
+
+    fresh = updates.withColumn(BUCKET, key_bucket(bucket_cols or key_cols, buckets))
+    if fresh.isEmpty() and names:
+        return []
+    added = write(reduce(fresh), "new")
+    if len(names) >= compact_after:
+        write(read_merged(spark, path, reduce), "whole")
+    return sorted(r[0] for r in spark.read.schema(f"{BUCKET} int").parquet(added).select(BUCKET).distinct().collect())
 
 
 def write_buckets(df: DataFrame, path: str) -> None:
@@ -106,3 +123,10 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_artifact(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.option("header", True).schema(schema).csv(path)
+
+
+def keep_report(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Write a validation report to ``out_dir``/``name`` (default: a fresh shared folder) and read it back."""
+    path = f"{out_dir or fresh_dir(rows.sparkSession, name)}/{name}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

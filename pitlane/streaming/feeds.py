@@ -4,8 +4,8 @@ Lap feed (``run_lap_stream``): each micro-batch is merged into a lap-state
 table -- one current row per (raceId, driverId, lap) -- with the same
 associative, idempotent rule as the batch jobs (latest arrival wins, then the
 smallest lap time).  The table is partitioned by a hash bucket of raceId, so
-each batch rewrites only the buckets of the races it touched, and then
-rebuilds, for those buckets only, two derived tables: per-car race progress
+each batch, once added, rebuilds only for the buckets of the races it touched
+two derived tables: per-car race progress
 and per-race ten-minute pace windows.  Because the merge is idempotent and
 the stream's offsets are checkpointed, a stream stopped at any point and
 restarted ends with the same tables, and replaying a batch changes nothing.
@@ -42,17 +42,20 @@ PIT_SCHEMA = T.StructType([
 ])
 
 
+# A stream lists a path pattern's files anew for each batch, and looks inside folders that match it.
+LAP_FEED, PIT_FEED = "lap_time[s].parquet", "pit_stop[s].parquet"
+
 # Files per micro-batch by default, so a first run over a large backlog proceeds in bounded batches.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def read_feed(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
               max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """A streaming read of the Parquet files in ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A streaming read of what matches ``file_glob`` in ``folder``: Parquet files, or folders of them."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def reduce_lap_state(rows: DataFrame) -> DataFrame:
@@ -73,6 +76,11 @@ def _as_current(state: DataFrame) -> DataFrame:
     return state.withColumnRenamed("milliseconds", "ms")
 
 
+def read_lap_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current row of every lap that the stream has merged."""
+    return sinks.read_merged(spark, f"{out_dir}/lap_state", reduce_lap_state)
+
+
 DERIVED_TABLES = ("race_progress", "windowed_pace")
 
 
@@ -89,7 +97,7 @@ def lap_batch_merger(out_dir: str, buckets: int = 64, derived: tuple[str, ...] =
         spark = batch.sparkSession
         # Rebuild the derived tables for the touched buckets only; partition pruning on the
         # bucket column reads just what the batch changed.
-        current = _as_current(spark.read.parquet(state_path).where(F.col(sinks.BUCKET).isin(touched)))
+        current = _as_current(sinks.read_merged(spark, state_path, reduce_lap_state, touched))
         if "race_progress" in derived:
             progress = current.groupBy(sinks.BUCKET, *laps.CAR_KEY).agg(
                 F.max("lap").alias("laps_completed"), F.count("ms").alias("timed_laps"),
@@ -105,7 +113,7 @@ def lap_batch_merger(out_dir: str, buckets: int = 64, derived: tuple[str, ...] =
     return merge
 
 
-def run_lap_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "lap_times.parquet",
+def run_lap_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: str = LAP_FEED,
                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, buckets: int = 64,
                    derived: tuple[str, ...] = DERIVED_TABLES) -> str:
     """Run the lap merge stream over everything available, then stop; return ``out_dir``.
@@ -128,7 +136,7 @@ def late_rows(feed: DataFrame, limit_seconds: int = 3600) -> DataFrame:
                                    delay.alias("delay_seconds"))
 
 
-def run_late_rows_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "lap_times.parquet",
+def run_late_rows_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: str = LAP_FEED,
                          max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
     """Append late rows to a quarantine table with the exactly-once file sink; return its path."""
     path = f"{out_dir}/late_rows"
@@ -148,7 +156,12 @@ def reduce_pit_stops(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PIT_KEY, sinks.BUCKET).agg(one).select(*PIT_KEY, sinks.BUCKET, "s.*")
 
 
-def run_pit_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "pit_stops.parquet",
+def read_pit_stops(spark: SparkSession, path: str) -> DataFrame:
+    """The stops that the stream has merged, one row each."""
+    return sinks.read_merged(spark, path, reduce_pit_stops)
+
+
+def run_pit_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: str = PIT_FEED,
                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, buckets: int = 64) -> str:
     path = f"{out_dir}/pit_stops"
     feed = read_feed(spark, folder, file_glob, PIT_SCHEMA, max_files_per_trigger)

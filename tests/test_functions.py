@@ -6,7 +6,7 @@ import pytest
 
 from pitlane.functions.hashing import md5_bucket
 from pitlane.functions.text import duration_millis, format_lap_millis, lap_time_millis, lenient_integer
-from pitlane.functions.times import completed_years, start_epoch_seconds
+from pitlane.functions.times import completed_years, local_wallclock, start_epoch_seconds
 
 # Made-up texts for the test: clean, padded, signed, fractional, junk and out-of-range values.
 LENIENT_CASES = [
@@ -103,3 +103,18 @@ def test_format_epoch_ignores_session_zone(spark):
             assert df.select(format_epoch("s", "mm:ss")).collect()[1][0] == "01:27"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_times_that_no_number_can_hold_are_null(spark):
+    texts = ["999999999999999999:27.452", "1:27.4\n", "99999999999999999999.5", "23.4\n", "1:27.4"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        lap_time_millis("t"), duration_millis("t"))
+    got = [tuple(r) for r in rows.collect()]
+    assert got == [(None, None), (None, None), (None, None), (None, None), (87400, 87400)]
+
+
+def test_single_word_zone_names(spark):
+    rows = spark.createDataFrame([("Singapore",), ("Japan",), ("GMT",), ("Nowhere",)], "tz string").selectExpr(
+        "tz", "date'2020-06-01' AS d", "'12:00:00' AS t")
+    hours = [r[0] and r[0].hour for r in rows.select(local_wallclock("d", "t", "tz")).collect()]
+    assert hours == [20, 21, 12, None]

@@ -52,12 +52,11 @@ def test_upsert_in_batches_equals_one_merge(spark, odd, scratch):
     for lo, hi in [(0, 300), (300, 700), (700, 10_000)]:
         chunk = ordered.where((F.col("_i") >= lo) & (F.col("_i") < hi)).drop("_i")
         artifact_jobs.upsert_results(chunk, parts, buckets=8)
-    cols = artifact_jobs.UPSERT_COLUMNS
-    a = sorted(tuple(r) for r in spark.read.parquet(whole).select(*cols).collect())
-    b = sorted(tuple(r) for r in spark.read.parquet(parts).select(*cols).collect())
+    a = sorted(tuple(r) for r in artifact_jobs.upserted_results(spark, whole).collect())
+    b = sorted(tuple(r) for r in artifact_jobs.upserted_results(spark, parts).collect())
     assert a == b
     artifact_jobs.upsert_results(results, parts, buckets=8)
-    assert sorted(tuple(r) for r in spark.read.parquet(parts).select(*cols).collect()) == a
+    assert sorted(tuple(r) for r in artifact_jobs.upserted_results(spark, parts).collect()) == a
 
 
 def test_ingest_counts_add_up(spark, odd, scratch):
@@ -74,3 +73,25 @@ def test_ingest_counts_add_up(spark, odd, scratch):
 def test_ingest_requires_columns(spark, odd, scratch):
     with pytest.raises(ValueError):
         artifact_jobs.ingest_results(read_table(spark, odd, "results").drop("laps"), scratch)
+
+
+def test_interrupted_merge_loses_nothing(spark, odd, scratch):
+    results, path = read_table(spark, odd, "results"), os.path.join(scratch, "table")
+    artifact_jobs.upsert_results(results, path, buckets=8)
+    before = sorted(map(tuple, artifact_jobs.upserted_results(spark, path).collect()))
+    half = os.path.join(path, "batch=99999999999999999999-new-8-cut", "_bucket=1")
+    os.makedirs(half)  # what a merge leaves that stopped halfway: a part file, but no end mark
+    with open(os.path.join(half, "part-0.parquet"), "wb") as file:
+        file.write(b"PAR1")
+    assert sorted(map(tuple, artifact_jobs.upserted_results(spark, path).collect())) == before
+    artifact_jobs.upsert_results(results, path, buckets=8)
+    assert sorted(map(tuple, artifact_jobs.upserted_results(spark, path).collect())) == before
+    with pytest.raises(ValueError):
+        artifact_jobs.upsert_results(results, path, buckets=16)
+
+
+def test_baseline_and_sweep_share_a_run_table(spark, sf001, scratch):
+    artifact_jobs.baseline_job(spark, sf001, scratch)
+    fits = artifact_jobs.sweep_job(spark, sf001, scratch).collect()
+    runs = spark.read.parquet(os.path.join(scratch, "runs")).collect()
+    assert len(runs) == 12 and {r["run_id"] for r in fits} < {r["run_id"] for r in runs}

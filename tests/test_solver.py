@@ -132,3 +132,17 @@ def test_empty_input_raises(spark):
     df = spark.createDataFrame([], "a double, y double")
     with pytest.raises(ValueError):
         fit_model(df.where(F.lit(False)), ["a"], "y", Candidate(1.0, 1.0, True))
+
+
+@pytest.mark.parametrize("fit_intercept", [True, False])
+def test_nearly_equal_features_reach_the_optimum(fit_intercept):
+    rng = np.random.default_rng(5)
+    for gap in (1e-2, 1e-4, 1e-6):
+        a = rng.standard_normal(300) + 3
+        x = np.column_stack([a, a + gap * rng.standard_normal(300), rng.standard_normal(300)])
+        y = x @ [1.0, -0.5, 0.3] + 0.1 * rng.standard_normal(300)
+        rows, lam = np.column_stack([x, y]), 0.001
+        b0, beta, _ = solve_elastic_net(rows.mean(axis=0), np.cov(rows.T, bias=True), lam, 1.0, fit_intercept)
+        pull = (x - x.mean(axis=0) * fit_intercept).T @ (y - b0 - x @ beta) / 300
+        off = np.where(beta != 0, np.abs(pull - lam * np.sign(beta)), np.maximum(np.abs(pull) - lam, 0))
+        assert off.max() < 1e-3 * lam

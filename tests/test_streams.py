@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 
 from pitlane.operators import laps
+from pitlane.plans import stream_jobs
 from pitlane.sources.tables import read_table
 from pitlane.streaming import feeds
 
@@ -35,7 +36,7 @@ def test_lap_stream_is_batch_invariant(spark, odd, scratch):
     out = feeds.run_lap_stream(spark, feed_dir, os.path.join(scratch, "out"), file_glob="lap_times-*.parquet",
                                max_files_per_trigger=1, buckets=8)
     batch = laps.current_laps(read_table(spark, odd, "lap_times")).withColumnRenamed("ms", "milliseconds")
-    state = spark.read.parquet(f"{out}/lap_state")
+    state = feeds.read_lap_state(spark, out)
     assert _rows(state, STATE) == _rows(batch, STATE)
     progress = laps.race_progress(laps.current_laps(read_table(spark, odd, "lap_times")))
     cols = ["raceId", "driverId", "laps_completed", "timed_laps", "total_ms", "last_crossed_at"]
@@ -58,13 +59,13 @@ def test_lap_stream_restart_and_replay(spark, odd, scratch):
         os.link(path, os.path.join(feed_dir, os.path.basename(path)))
     feeds.run_lap_stream(spark, feed_dir, out, file_glob="lap_times-*.parquet", buckets=8)
     batch = laps.current_laps(read_table(spark, odd, "lap_times")).withColumnRenamed("ms", "milliseconds")
-    first = _rows(spark.read.parquet(f"{out}/lap_state"), STATE)
+    first = _rows(feeds.read_lap_state(spark, out), STATE)
     assert first == _rows(batch, STATE)
     # A restart with nothing new is a no-op; replaying every row (as after a lost batch) changes nothing.
     feeds.run_lap_stream(spark, feed_dir, out, file_glob="lap_times-*.parquet", buckets=8)
     replay = feeds.lap_batch_merger(out, buckets=8)
     replay(read_table(spark, odd, "lap_times"), 99)
-    assert _rows(spark.read.parquet(f"{out}/lap_state"), STATE) == first
+    assert _rows(feeds.read_lap_state(spark, out), STATE) == first
 
 
 def test_pit_stream_absorbs_repeats(spark, odd, scratch):
@@ -72,7 +73,7 @@ def test_pit_stream_absorbs_repeats(spark, odd, scratch):
     _split_files(os.path.join(odd, "pit_stops.parquet"), feed_dir, "pit_stops", 3)
     path = feeds.run_pit_stream(spark, feed_dir, os.path.join(scratch, "out"), file_glob="pit_stops-*.parquet",
                                 max_files_per_trigger=1, buckets=4)
-    got = spark.read.parquet(path)
+    got = feeds.read_pit_stops(spark, path)
     key = ["raceId", "driverId", "stop"]
     assert got.count() == got.select(*key).distinct().count()
     assert got.select(*key).distinct().count() == read_table(spark, odd, "pit_stops").select(*key).distinct().count()
@@ -89,3 +90,13 @@ def test_late_rows_exactly_once(spark, odd, scratch):
     cols = ["raceId", "driverId", "lap", "crossed_at", "recorded_at", "delay_seconds"]
     assert _rows(spark.read.parquet(path), cols) == _rows(expected, cols)
     assert all(r[0] > 3600 for r in spark.read.parquet(path).select("delay_seconds").collect())
+
+
+def test_streams_read_folders_of_part_files(spark, odd, scratch):
+    base = os.path.join(scratch, "base")
+    for name in ("lap_times", "pit_stops"):
+        _split_files(os.path.join(odd, f"{name}.parquet"), os.path.join(base, f"{name}.parquet"), "part", 2)
+    for job in (stream_jobs.lap_times_stream_merge, stream_jobs.lap_stream_race_progress,
+                stream_jobs.lap_stream_windowed_pace, stream_jobs.lap_stream_late_rows, stream_jobs.pit_stops_stream_merge):
+        one, many = job(spark, odd), job(spark, base)
+        assert one.count() and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
