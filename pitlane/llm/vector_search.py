@@ -14,13 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.tables import stored
 from pitlane.llm.vectors import matrix, sample, usable
 
 DIMENSIONS, BITS = 6, 10
+FOUND = [("query_id", "<i8"), ("vec_id", "<i8"), ("score", "<f8")]
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -131,7 +132,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 4
     if not rows:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     model = fit(kept[0], "embedding", rows, curves, recall, k, range_rows)
-    count = model.cuts.shape[1] + 1
+    count, groups = model.cuts.shape[1] + 1, max(64, kept[1].count() // 1000)
 
     def deal(reach: int):
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,12 +155,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 4
             found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         else:
             found = best_of(np.frombuffer(query_data).reshape(len(query_ids), -1), query_ids, np.frombuffer(data).reshape(len(ids), -1), ids, k)
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, found))))
+        found = np.rec.fromarrays(found, np.dtype(FOUND)).view(np.ndarray)
+        group = found["query_id"] % groups
+        by = np.argsort(group, kind="stable")
+        parts = np.split(found[by], np.flatnonzero(np.diff(group[by])) + 1) if len(by) else []
+        return pa.table({"part": pa.array([int(x["query_id"][0] % groups) for x in parts], pa.int64()), "found": pa.array([x.tobytes() for x in parts], pa.binary())})
+
+    def merge(rows: pa.Table) -> pa.Table:
+        """The best of what all ranges found for some of the queries."""
+        found = np.unique(np.frombuffer(b"".join(rows["found"].to_pylist()), FOUND))
+        found = found[np.lexsort((found["vec_id"], -found["score"], found["query_id"]))]
+        rank = np.arange(len(found)) - np.searchsorted(found["query_id"], found["query_id"]) + 1
+        columns = {"query_id": found["query_id"], "rank": rank.astype(np.int32), "vec_id": found["vec_id"], "score": found["score"]}
+        return pa.table({c: np.ascontiguousarray(x[rank <= k]) for c, x in columns.items()})
 
     schema = "range long, ids binary, data binary"
     sides = [df.mapInArrow(deal(reach), schema).groupBy("range") for df, reach in zip(kept, (0, model.reach))]
-    found = sides[0].cogroup(sides[1]).applyInArrow(compare, "query_id long, vec_id long, score double")
-    if len(model.shifts) > 1:
-        found = found.distinct()
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = sides[0].cogroup(sides[1]).applyInArrow(compare, "part long, found binary")
+    return found.groupBy("part").applyInArrow(merge, "query_id long, rank int, vec_id long, score double")
