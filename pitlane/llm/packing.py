@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.llm.tables import in_small_batches, stored
+from pitlane.llm.tables import in_small_batches, return_memory, stored
 from pitlane.llm.tokens import byte_bpe
 
 Bin = list[int]
@@ -46,6 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                 parts = [(k, start, n, ids[4 * start : 4 * (start + n)]) for k, (start, n) in enumerate(cut(len(ids) // 4, capacity))]
                 out.append([dict(piece=k, start=s, length=n, ids_crc32=zlib.crc32(x)) | ({"ids": x} if with_ids else {}) for k, s, n, x in parts])
             yield pd.Series(out)
+            return_memory()
 
     return in_small_batches(docs).select("doc_id", F.explode(pieces("text")).alias("p")).select("doc_id", "p.*")
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitlane.llm.suffixes import repeats, suffix_order
-from pitlane.llm.tables import in_small_batches, stored
+from pitlane.llm.tables import in_small_batches, return_memory, stored
 
 PIECE = 16
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -49,7 +49,9 @@ def unpacked(data: bytes, kind: str) -> np.ndarray:
 
 def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
     """A batch's rows one at a time, as each may be large."""
-    return (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows))
+    for k in range(batch.num_rows):
+        yield batch.slice(k, 1).to_pylist()[0]
+        return_memory()
 
 
 def piece_runs(body: bytes, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,7 +133,7 @@ def doc_ids(rows: bytes) -> np.ndarray:
     return ids.fill_null(LAST).to_numpy()
 
 
-def earliest(fragments: list[bytes], tags: list[int], owner: np.ndarray, docs: np.ndarray, size: int) -> list[np.ndarray | int]:
+def earliest(fragments: list[bytes], tags: list[int], owner: np.ndarray, docs: np.ndarray, size: int, at_once: int = 1 << 20) -> list[np.ndarray | int]:
     """For each fragment, the smallest document that holds each of its strings.
 
     ``owner`` and ``docs`` list the fragments' occurrences.  One number stands for
@@ -145,20 +147,30 @@ def earliest(fragments: list[bytes], tags: list[int], owner: np.ndarray, docs: n
     out: list[np.ndarray | int] = least.tolist()
     if not len(compared):
         return out
-    text = b"".join(fragments[k] for k in compared)
-    lengths = np.array([len(fragments[k]) for k in compared])
+    compared = compared[np.argsort(back[compared], kind="stable")]  # equal strings have equal tags, so tags split the work
+    sizes = np.cumsum([len(fragments[k]) for k in compared])
+    border = np.flatnonzero(np.diff(back[compared])) + 1
+    share = sizes[border - 1] // at_once
+    for part in np.split(compared, border[np.append(share[:1] > 0, np.diff(share) > 0)] if len(border) else []):
+        for k, found in zip(part.tolist(), _earliest_together([fragments[k] for k in part], least[part], size)):
+            out[k] = found
+    return out
+
+
+def _earliest_together(fragments: list[bytes], least: np.ndarray, size: int) -> list[np.ndarray]:
+    """``earliest`` for fragments that may share strings, by sorting the suffixes of all of them."""
+    text = b"".join(fragments)
+    lengths = np.array([len(f) for f in fragments])
     ends = np.cumsum(lengths)
     order = suffix_order(text, size)
     fragment = np.searchsorted(ends, order, side="right")
     inside = order + size <= ends[fragment]
     order, fragment = order[inside], fragment[inside]
     starts = np.flatnonzero(~repeats(text, order, size))
-    smallest = np.minimum.reduceat(least[compared][fragment], starts)
+    smallest = np.minimum.reduceat(least[fragment], starts)
     found = np.empty(len(text), np.int64)
     found[order] = np.repeat(smallest, np.diff(np.append(starts, len(order))))
-    for k, end, length in zip(compared.tolist(), ends.tolist(), lengths.tolist()):
-        out[k] = found[end - length : end - size + 1]
-    return out
+    return [found[end - length : end - size + 1].copy() for end, length in zip(ends.tolist(), lengths.tolist())]
 
 
 def readable(kept: str):
@@ -262,6 +274,8 @@ def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes:
                 runs = np.diff(np.append(head, len(places)))
                 out.append((batch, packed(places[head].astype(np.uint32)), packed(runs.astype(np.uint32))))
         columns = list(zip(*out)) or [[], [], []]
+        del at, least, flat, owners, docs_
+        return_memory()
         return pa.table({"batch": pa.array(columns[0], pa.int64()), "starts": pa.array(columns[1], pa.binary()), "runs": pa.array(columns[2], pa.binary())})
 
     kind = "batch long, bucket int, tags binary, lengths binary, fragments binary, owners binary, starts binary, docs binary"

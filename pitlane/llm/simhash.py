@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.llm.components import components, star_forest
-from pitlane.llm.tables import in_small_batches, stored
+from pitlane.llm.tables import in_small_batches, return_memory, stored
 
 TOP_BITS = 16
 LANES = np.uint64(0x0101010101010101)
@@ -56,6 +56,7 @@ def with_fingerprint(docs: DataFrame, column: str, shingle_words: int) -> DataFr
     def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+            return_memory()
 
     return in_small_batches(docs).withColumn(column, prints.asNondeterministic()("text"))
 

@@ -48,13 +48,13 @@ def suffix_order(text: bytes, depth: int) -> np.ndarray:
     if not len(codes):
         return np.empty(0, np.int64)
     small = rising(codes)
-    direct = sort_directly(text, np.flatnonzero(small), depth)
+    direct = sort_directly(text, np.flatnonzero(small).astype(np.int32), depth)
     bounds = np.searchsorted(codes[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
-    induced[codes[-1]].append(np.array([len(codes) - 1]))
+    induced[codes[-1]].append(np.array([len(codes) - 1], np.int32))
     out = []
     for c in range(256):
-        wave, large = np.concatenate(induced[c]) if induced[c] else np.empty(0, np.int64), []
+        wave, large = np.concatenate(induced[c]) if induced[c] else np.empty(0, np.int32), []
         while len(wave):
             large.append(wave)
             before = wave[wave > 0] - 1

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.sources.storage import fresh_dir
@@ -38,3 +40,10 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     if df.sparkSession.conf.get(setting) == "10000":
         df.sparkSession.conf.set(setting, "1000")
     return df
+
+
+def return_memory() -> None:
+    """Give a worker's unused memory back to the system; workers outlive tasks and otherwise keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU C library has it
+        trim(0)

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.llm.tables import in_small_batches
+from pitlane.llm.tables import in_small_batches, return_memory
 
 MEMO_ENTRIES = 1_500_000
 NEVER = np.iinfo(np.int64).max
@@ -194,5 +194,6 @@ def encoded(docs: DataFrame, column: str, tokenizer: str, at_once: int = 2000) -
         for texts in batches:
             ids = [x for k in range(0, len(texts), at_once) for x in bpe.encode_batch(texts[k : k + at_once].tolist())]
             yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(x) for x in ids]})
+            return_memory()
 
     return in_small_batches(docs).withColumn(column, both.asNondeterministic()("text"))
