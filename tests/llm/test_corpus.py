@@ -252,7 +252,8 @@ def test_pipeline_stages(spark, docs):
 
 def test_comparing_fragments_in_parts_changes_nothing():
     rng = random.Random(6)
-    fragments = [bytes(rng.choices(b"ab", k=rng.randint(8, 14))) for _ in range(200)]
-    tags, owner, ids = [zlib.crc32(f[:2]) for f in fragments], np.arange(200), np.array(rng.sample(range(1000), 200))
+    tags = [rng.randrange(20) for _ in range(200)]
+    fragments = [bytes(rng.choices([2 * t, 2 * t + 1], k=rng.randint(8, 14))) for t in tags]  # no string has two tags
+    owner, ids = np.arange(200), np.array(rng.sample(range(1000), 200))
     whole, parts = (repeated_spans.earliest(fragments, tags, owner, ids, 8, at_once=n) for n in (1 << 20, 300))
     assert all(np.array_equal(a, b) for a, b in zip(whole, parts))
