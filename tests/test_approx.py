@@ -67,7 +67,8 @@ def test_driver_form_by_brute_force(spark, odd):
                  if d2 == driver and date2 < date and (date - date2) <= dt.timedelta(days=365)]
         row = got[(race, driver)]
         assert row["n_prior_starts"] == len(prior)
-        if prior:
-            assert abs(row["prior_mean_position"] - sum(prior) / len(prior)) < 1e-9
+        known = [p for p in prior if p is not None]
+        if known:
+            assert abs(row["prior_mean_position"] - sum(known) / len(known)) < 1e-9
         else:
             assert row["prior_mean_position"] is None
