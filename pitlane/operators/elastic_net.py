@@ -172,8 +172,8 @@ def fit_tasks(rows: DataFrame, features: list[str], label: str, candidates: list
 
 
 def model_from_fit(row, features: list[str], label: str = "positionOrder") -> "ElasticNetModel":
-    """An ElasticNetModel from one row of solve results."""
-    return ElasticNetModel(list(features), float(row["intercept"]), list(row["coefficients"]), row["reg_param"],
+    """An ElasticNetModel from one row of solve results; one fitted on no rows has no coefficients and predicts NULL."""
+    return ElasticNetModel(list(features), row["intercept"], row["coefficients"] or [None] * len(features), row["reg_param"],
                            row["elastic_net_param"], row["fit_intercept"], label,
                            {"n_fit": row["n_fit"], "sweeps": row["sweeps"], "n_eval": row["n_eval"],
                             "eval_mse": row["eval_mse"]})
@@ -184,16 +184,18 @@ class ElasticNetModel:
     """A fitted linear model: named coefficients, intercept and the parameters that made it."""
 
     features: list[str]
-    intercept: float
-    coefficients: list[float]
-    reg_param: float
-    elastic_net_param: float
-    fit_intercept: bool
+    intercept: float | None
+    coefficients: list[float | None]
+    reg_param: float | None
+    elastic_net_param: float | None
+    fit_intercept: bool | None
     label: str = "positionOrder"
     extra: dict = field(default_factory=dict)
 
     def prediction(self) -> Column:
         """``intercept + x . coefficients`` as a built-in column expression (stays in codegen)."""
+        if self.intercept is None:
+            return F.lit(None).cast("double")
         expr = F.lit(float(self.intercept))
         for name, b in zip(self.features, self.coefficients):
             expr = expr + F.lit(float(b)) * F.col(name).cast("double")
@@ -204,19 +206,14 @@ class ElasticNetModel:
 
     def coefficient_rows(self) -> list[tuple[str, float]]:
         """('Intercept', b0) first, then each feature with its coefficient."""
-        return [("Intercept", float(self.intercept))] + [
-            (f, float(b)) for f, b in zip(self.features, self.coefficients)]
+        return list(zip(["Intercept", *self.features], [self.intercept, *self.coefficients]))
 
 
 def fit_model(rows: DataFrame, features: list[str], label: str, candidate: Candidate,
               max_iter: int = 100000, tol: float = 1e-13) -> ElasticNetModel:
     """Fit one candidate on all ``rows`` and bring back its p + 1 numbers."""
-    res = fit_tasks(rows, features, label, [candidate], F.lit("all"), max_iter=max_iter, tol=tol).first()
-    if res is None or res["coefficients"] is None:
-        raise ValueError("no rows to fit")
-    return ElasticNetModel(list(features), float(res["intercept"]), list(res["coefficients"]),
-                           candidate.reg_param, candidate.elastic_net_param, candidate.fit_intercept,
-                           label, {"n_fit": res["n_fit"], "sweeps": res["sweeps"]})
+    fits = fit_tasks(rows, features, label, [candidate], F.lit("all"), max_iter=max_iter, tol=tol)
+    return model_from_fit(fits.first(), features, label)
 
 
 def coefficient_table(fits: DataFrame, features: list[str], keys: list[str]) -> DataFrame:

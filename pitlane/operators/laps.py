@@ -29,7 +29,7 @@ def latest_first(ms: str = "milliseconds") -> list[Column]:
             F.col("position").desc_nulls_last(), F.col("time").desc_nulls_last()]
 
 
-def current_laps(lap_times: DataFrame, with_position: bool = False) -> DataFrame:
+def current_laps(lap_times: DataFrame, with_position: bool = False, together: list[str] | None = None) -> DataFrame:
     """One current row per (raceId, driverId, lap).
 
     Columns: key, recorded_at, crossed_at, ms (smallest non-NULL milliseconds
@@ -41,7 +41,13 @@ def current_laps(lap_times: DataFrame, with_position: bool = False) -> DataFrame
     A lap key holds a handful of rows (repeats and corrections), so the rows are
     shuffled once by key and sorted once; every window below shares that order
     (one ordering is a prefix of the other), and a key can never be hot.
+
+    ``together`` names key columns (a race, or a race and car) whose rows later
+    steps need in one place: the feed is then shuffled by them, once for all
+    steps.  A race has some thousand laps, so such a group stays small as well.
     """
+    if together:
+        lap_times = lap_times.repartition(*together)
     by_lap = Window.partitionBy(*LAP_KEY)
     ranked = lap_times.select(
         *LAP_KEY, "recorded_at", "crossed_at", "position", "time", F.col("milliseconds").alias("ms"),
@@ -61,9 +67,12 @@ def car_pace(current: DataFrame) -> DataFrame:
     )
 
 
-def race_progress(current: DataFrame) -> DataFrame:
-    """Per car: highest lap, timed laps, total time and latest crossing over all its rows."""
-    return current.groupBy(*CAR_KEY).agg(
+def race_progress(current: DataFrame, along: list[str] = ()) -> DataFrame:
+    """Per car: highest lap, timed laps, total time and latest crossing over all its rows.
+
+    Columns in ``along`` depend on the race and are carried along.
+    """
+    return current.groupBy(*along, *CAR_KEY).agg(
         F.max("lap").alias("laps_completed"),
         F.count("ms").alias("timed_laps"),
         F.sum("ms").alias("total_ms"),
@@ -71,12 +80,15 @@ def race_progress(current: DataFrame) -> DataFrame:
     )
 
 
-def windowed_pace(current: DataFrame, minutes: int = 10) -> DataFrame:
-    """Per race and ``minutes``-long event-time window of crossed_at (aligned to the epoch)."""
+def windowed_pace(current: DataFrame, minutes: int = 10, along: list[str] = ()) -> DataFrame:
+    """Laps and mean time per race and ``minutes``-long event-time window of crossed_at (aligned to the epoch).
+
+    Columns in ``along`` depend on the race and are carried along.
+    """
     w = F.window("crossed_at", f"{minutes} minutes")
-    return current.groupBy("raceId", w.alias("w")).agg(
+    return current.groupBy(*along, "raceId", w.alias("w")).agg(
         F.count(F.lit(1)).alias("n_laps"), F.avg("ms").alias("avg_ms")
-    ).select("raceId", F.col("w.start").alias("window_start"), "n_laps", "avg_ms")
+    ).select(*along, "raceId", F.col("w.start").alias("window_start"), "n_laps", "avg_ms")
 
 
 def position_audit(current: DataFrame) -> DataFrame:
@@ -99,3 +111,20 @@ def position_audit(current: DataFrame) -> DataFrame:
     return ranked.where(F.col("recorded_position").isNull()
                         | (F.col("recorded_position") != F.col("computed_position"))).select(
         *LAP_KEY, F.col("recorded_position").cast("int"), "computed_position")
+
+
+def stints(current: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Pace and wear per (raceId, driverId, stint), where a lap with a pit stop ends its stint.
+
+    The lap of the stop counts as one of the stint's laps but not in its mean time
+    and its slope of lap time over lap number.  Stops on laps that the feed lacks
+    end a stint too.
+    """
+    stops = pit_stops.select(*[F.col(c).cast(current.schema[c].dataType) for c in LAP_KEY]).na.drop().distinct()
+    both = current.select(*LAP_KEY, "ms", F.lit(True).alias("_timed")).join(stops.withColumn("_stop", F.lit(1)), LAP_KEY, "full")
+    earlier = Window.partitionBy(*CAR_KEY).orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = both.withColumn("stint", (F.coalesce(F.sum("_stop").over(earlier), F.lit(0)) + 1).cast("int"))
+    running = F.when(F.col("_stop").isNull(), F.col("ms").cast("double"))
+    return numbered.where("_timed").groupBy(*CAR_KEY, "stint").agg(
+        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count(F.lit(1)).alias("n_laps"),
+        F.avg(running).alias("avg_lap_ms"), F.regr_slope(running, F.col("lap").cast("double")).alias("wear_ms_per_lap"))

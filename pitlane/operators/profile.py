@@ -8,6 +8,8 @@ zero.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +34,23 @@ def describe_columns(df: DataFrame, columns: list[str], places: int | None = 4)
         f"'{s}', " + ", ".join(f"`{c}__{s}`" for c in columns) for s in STATISTICS)
     names = ", ".join(f"`{c}`" for c in columns)
     return wide.selectExpr(f"stack({len(STATISTICS)}, {rows}) AS (summary, {names})")
+
+
+def profile_text_tables(tables: dict[str, DataFrame], sentinel: str = "\\N") -> DataFrame:
+    """Rows, NULLs, sentinels and distinct texts of every column of all-text tables; empty texts count as NULL.
+
+    Equal texts of a column are counted before they are shuffled, so a frequent
+    one costs no more than a rare one.  A table without rows has counts of zero.
+    """
+    counted, columns = [], []
+    for name, df in tables.items():
+        columns += [(name, i, c) for i, c in enumerate(df.columns, 1)]
+        cells = F.array(*[F.struct(F.lit(i).alias("position"), F.nullif(F.col(f"`{c}`"), F.lit("")).alias("value"))
+                          for i, c in enumerate(df.columns, 1)])
+        counted.append(df.select(F.lit(name).alias("table_name"), F.inline(cells)))
+    texts = reduce(DataFrame.union, counted).groupBy("table_name", "position", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = texts.groupBy("table_name", "position").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"),
+        F.sum(F.when(F.col("value") == sentinel, F.col("n"))).alias("n_sentinel"), F.count("value").alias("n_distinct"))
+    every = texts.sparkSession.createDataFrame(columns, "table_name string, position int, column_name string")
+    return every.join(found, ["table_name", "position"], "left").na.fill(0)

@@ -7,7 +7,7 @@ never scans the scored rows more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,22 @@ def regression_metrics(scored: DataFrame, label: str = "positionOrder", predicti
     return scored.agg(*aggs)
 
 
+METRICS = ["rmse", "mse", "mae", "r2"]
+
+
+def compare_predictions(rows: DataFrame, predictions: dict[str, Column], label: str = "positionOrder") -> DataFrame:
+    """Metrics of several named predictions over the same rows, from one pass: model, n_test, rmse, mse, mae, r2."""
+    y = F.col(label).cast("double")
+    errors = [F.struct(F.avg((y - p) * (y - p)).alias("mse"), F.avg(F.abs(y - p)).alias("mae")).alias(f"_{i}")
+              for i, p in enumerate(predictions.values())]
+    wide = rows.agg(F.count(F.lit(1)).alias("n_test"), F.var_pop(y).alias("_spread"), *errors)
+    named = [F.struct(F.lit(name).alias("model"), F.col(f"_{i}.mse").alias("mse"), F.col(f"_{i}.mae").alias("mae"))
+             for i, name in enumerate(predictions)]
+    return wide.select("n_test", "_spread", F.inline(F.array(*named))).select(
+        "model", "n_test", F.sqrt("mse").alias("rmse"), "mse", "mae",
+        F.when(F.col("_spread") > 0, 1 - F.col("mse") / F.col("_spread")).alias("r2"))
+
+
 def training_summary(scored: DataFrame, n_features: int, label: str = "positionOrder",
                      prediction: str = "prediction") -> DataFrame:
     """Explained variance, R^2, adjusted R^2, residual range and degrees of freedom of a fit."""
@@ -64,6 +80,9 @@ def moment_residual_metrics(moments: DataFrame, intercept: float, coefficients:
     With w = (-beta, 1): mean residual = w.mean - b0 and mse = w' cov w + mean_residual^2, written
     out as built-in array arithmetic, so each group's metrics cost a few flops, not a pass over its rows.
     """
+    if intercept is None:
+        unknown = F.lit(None).cast("double")
+        return moments.withColumns({count_name: F.col("n"), "mean_residual": unknown, "mse": unknown, "rmse": unknown})
     w = [-float(b) for b in coefficients] + [1.0]
     m = len(w)
     mean, cov = F.col("mean"), F.col("cov")

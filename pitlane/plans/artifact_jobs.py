@@ -9,18 +9,20 @@ duplicating them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitlane.functions.text import lenient_integer
+from pitlane.functions.text import lenient_double, lenient_integer
 from pitlane.operators import cleaning
 from pitlane.operators.cleaning import FEATURES, LABEL
-from pitlane.operators.elastic_net import Candidate, ElasticNetModel, model_from_fit, moment_bundle, solve_tasks
+from pitlane.operators.elastic_net import Candidate, ElasticNetModel, mixing_values, model_from_fit, solve_tasks
+from pitlane.operators.moments import merge_parts
+from pitlane.operators.scoring import METRICS, compare_predictions
 from pitlane.plans import model_jobs
 from pitlane.plans.common import fit_on_train, in_test, load_split_rows
 from pitlane.plans import sqlparts as _q
 from pitlane.sources import sinks
-from pitlane.sources.models import coefficient_frame, load_model, model_rows, save_model, save_models
+from pitlane.sources.models import coefficient_frame, load_model, save_model, save_named_models
 from pitlane.sources.storage import fresh_dir
 from pitlane.sources.tables import RESULT_ALL, RESULT_SELECTED, read_table
 
@@ -36,33 +38,42 @@ def run_id_column() -> F.Column:
 
 
 def record_runs(runs: DataFrame, out_dir: str) -> DataFrame:
-    """Upsert run records (experiment, parameters, rmse, ...) into ``out_dir``/runs."""
+    """Upsert run records (experiment, parameters, metrics, ...) into ``out_dir``/runs."""
     path = f"{out_dir}/runs"
     records = runs.withColumn("run_id", run_id_column()).select(
-        "experiment", "run_id", "run_name", "reg_param", "elastic_net_param", "fit_intercept", "rmse",
-        "model_path")
+        "experiment", "run_id", "run_name", "reg_param", "elastic_net_param", "fit_intercept", "n_test", *METRICS, "model_path")
     sinks.write_run_table(records, path, RUN_KEY)
     return runs.sparkSession.read.parquet(path)
 
 
-def _model_runs(spark: SparkSession, model: ElasticNetModel, rmse: float, name: str, model_path: str,
+def keep_models(test_rows: DataFrame, models: dict[str, tuple[str, ElasticNetModel]], out_dir: str,
                 experiment: str = EXPERIMENT) -> DataFrame:
-    return spark.createDataFrame(
-        [(experiment, name, float(model.reg_param), float(model.elastic_net_param), bool(model.fit_intercept),
-          None if rmse is None else float(rmse), model_path)],
-        "experiment string, run_name string, reg_param double, elastic_net_param double, "
-        "fit_intercept boolean, rmse double, model_path string")
+    """Save models and record a run for each, with all metrics over ``test_rows`` from one pass.
+
+    ``models`` maps the id under which a model is saved to its run's name and the
+    model.  Returns the records of these runs.
+    """
+    spark = test_rows.sparkSession
+    path = f"{out_dir}/models"
+    save_named_models(spark, {saved: model for saved, (_, model) in models.items()}, path)
+    scores = compare_predictions(test_rows, {saved: model.prediction() for saved, (_, model) in models.items()})
+    runs = spark.createDataFrame(
+        [(saved, experiment, name, model.reg_param, model.elastic_net_param, model.fit_intercept, f"{path}#{saved}")
+         for saved, (name, model) in models.items()],
+        "model string, experiment string, run_name string, reg_param double, elastic_net_param double, "
+        "fit_intercept boolean, model_path string")
+    runs = runs.join(scores, "model").checkpoint()
+    record_runs(runs, out_dir)
+    return runs
 
 
 def baseline_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Clean, split, fit the baseline lasso and score the test rows in one pass; keep coefficients, model and run."""
+    """Clean, split, fit the baseline lasso and score the test rows; keep coefficients, model and run."""
     fit = model_jobs.baseline_fit(spark, base_dir).first()
     model = model_from_fit(fit, FEATURES, LABEL)
+    keep_models(in_test(load_split_rows(spark, base_dir)), {"baseline": ("baseline", model)}, out_dir)
+    sinks.export_csv(coefficient_frame(spark, f"{out_dir}/models", "baseline").coalesce(1), f"{out_dir}/coefficients")
     rmse = fit["eval_mse"] ** 0.5 if fit["eval_mse"] is not None else None
-    models = f"{out_dir}/models"
-    save_model(spark, model, models, "baseline")
-    sinks.export_csv(coefficient_frame(spark, models, "baseline").coalesce(1), f"{out_dir}/coefficients")
-    record_runs(_model_runs(spark, model, rmse, "baseline", f"{models}#baseline"), out_dir)
     return spark.createDataFrame([(fit["n_fit"], fit["n_eval"], rmse)], "n_train bigint, n_test bigint, rmse double")
 
 
@@ -105,15 +116,13 @@ def sweep_job(spark: SparkSession, base_dir: str, out_dir: str, experiment: str
 
     Returns the sweep's fit results with their run ids (checkpointed, so later reads do not refit).
     """
-    fits = model_jobs.mixing_sweep(load_split_rows(spark, base_dir)).checkpoint()
-    model_id = F.format_string("sweep-%02d", F.col("candidate"))
-    models_path = f"{out_dir}/models"
-    save_models(model_rows(fits, FEATURES, LABEL, model_id), models_path)
-    fits = fits.withColumn("experiment", F.lit(experiment)).withColumn(
-        "run_name", F.format_string("sweep alpha=%.1f", F.col("elastic_net_param"))).withColumn("run_id", run_id_column())
-    runs = fits.select("experiment", "run_name", "reg_param", "elastic_net_param", "fit_intercept", "rmse",
-                       F.concat(F.lit(models_path + "#"), model_id).alias("model_path"))
-    record_runs(runs, out_dir)
+    rows = load_split_rows(spark, base_dir)
+    fits = model_jobs.mixing_sweep(rows).withColumn("experiment", F.lit(experiment)).withColumn(
+        "run_name", F.format_string("sweep alpha=%.1f", F.col("elastic_net_param"))) \
+        .withColumn("run_id", run_id_column()).checkpoint()
+    models = {f"sweep-{fit['candidate']:02d}": (fit["run_name"], model_from_fit(fit, FEATURES, LABEL))
+              for fit in fits.collect()}  # one row per mixing value
+    keep_models(in_test(rows), models, out_dir, experiment)
     return fits
 
 
@@ -142,10 +151,7 @@ def grid_search_job(spark: SparkSession, base_dir: str, out_dir: str, keep_candi
         model_jobs.coefficient_table(fits, FEATURES, ["reg_param", "fit_intercept", "elastic_net_param"]) \
             .write.mode("overwrite").parquet(f"{out_dir}/candidate_coefficients")
     model = model_jobs.refit_winner(bundle, fits, model_jobs.HOLDOUT_TRAIN_PARTS)
-    path = f"{out_dir}/models"
-    save_model(spark, model, path, "grid-winner")
-    record_runs(_model_runs(spark, model, model.extra["eval_mse"] ** 0.5, "grid winner", f"{path}#grid-winner",
-                            "grid-search"), out_dir)
+    keep_models(in_test(load_split_rows(spark, base_dir)), {"grid-winner": ("grid winner", model)}, out_dir, "grid-search")
     return fits
 
 
@@ -169,31 +175,45 @@ def cross_validated_search(spark: SparkSession, base_dir: str, out_dir: str | No
     bundle = model_jobs.cv_bundle(spark, base_dir).checkpoint()
     results = model_jobs.cv_results_from(bundle).checkpoint()
     model = model_jobs.refit_winner(bundle, results, model_jobs.CV_TRAIN_PARTS)
-    in_test(load_split_rows(spark, base_dir)).select("resultId", LABEL, model.prediction().alias("prediction")) \
+    test_rows = in_test(load_split_rows(spark, base_dir))
+    test_rows.select("resultId", LABEL, model.prediction().alias("prediction")) \
         .write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
-    path = f"{out_dir}/models"
-    save_model(spark, model, path, "cv-winner")
-    record_runs(_model_runs(spark, model, model.extra["eval_mse"] ** 0.5, "cv winner", f"{path}#cv-winner",
-                            "cross-validation"), out_dir)
+    keep_models(test_rows, {"cv-winner": ("cv winner", model)}, out_dir, "cross-validation")
     return results.select("fit_intercept", "reg_param", "elastic_net_param", "avg_rmse", "chosen")
 
 
 def enriched_position_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The enriched model's coefficients; its test RMSE is recorded with the run.
+    """The enriched model's coefficients; its test metrics are recorded with the run."""
+    out_dir = out_dir or fresh_dir(spark, "enriched-model")
+    rows = model_jobs.enriched_rows(spark, base_dir).checkpoint()  # the joins behind them run once
+    model = fit_on_train(rows, Candidate(1.0, 0.5, True), model_jobs.ENRICHED_FEATURES)
+    keep_models(in_test(rows), {"enriched": ("enriched", model)}, out_dir, "enriched-position")
+    return coefficient_frame(spark, f"{out_dir}/models", "enriched")
+
 
-    The joined rows are reduced once to train and test moments, which give both
-    the fit and the test score.
+def model_leaderboard(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All models of the project and the mean position as a naive guess, ranked by their error on the test rows.
+
+    Each model is saved and has a run record.  Metrics and ranks are NULL without test rows.
     """
-    out_dir = out_dir or fresh_dir(spark, "enriched-model")
-    rows = model_jobs.enriched_rows(spark, base_dir)
-    fit = solve_tasks(moment_bundle(rows, model_jobs.ENRICHED_FEATURES, LABEL, "split"),
-                      [Candidate(1.0, 0.5, True)], fit_parts=["train"], eval_parts=["test"]).first()
-    model = model_from_fit(fit, model_jobs.ENRICHED_FEATURES, LABEL)
-    rmse = fit["eval_mse"] ** 0.5 if fit["eval_mse"] is not None else None
-    path = f"{out_dir}/models"
-    save_model(spark, model, path, "enriched")
-    record_runs(_model_runs(spark, model, rmse, "enriched", f"{path}#enriched", "enriched-position"), out_dir)
-    return coefficient_frame(spark, path, "enriched")
+    out_dir = out_dir or fresh_dir(spark, "leaderboard")
+    parts = model_jobs.holdout_bundle(spark, base_dir).checkpoint()
+    folds = model_jobs.cv_bundle(spark, base_dir).checkpoint()
+    train = model_jobs.HOLDOUT_TRAIN_PARTS
+    n_train, mean, _ = merge_parts([p for p in parts.first()["parts"] if p["part"] in train])
+    candidates = {"ols": Candidate(0.0, 0.0, True)} | {f"mixing_{a}": Candidate(1.0, a, True) for a in mixing_values(10)}
+    fits = {fit["candidate"]: fit for fit in solve_tasks(parts, list(candidates.values()), fit_parts=train).collect()}
+    models = {
+        "mean": ElasticNetModel(FEATURES, float(mean[-1]) if n_train else None, [0.0] * len(FEATURES), None, None, None),
+        **{name: model_from_fit(fits[i], FEATURES, LABEL) for i, name in enumerate(candidates)},
+        "grid": model_jobs.refit_winner(parts, model_jobs.holdout_fits_from(parts), train),
+        "cross_validated": model_jobs.refit_winner(folds, model_jobs.cv_results_from(folds), model_jobs.CV_TRAIN_PARTS),
+    }
+    runs = keep_models(in_test(load_split_rows(spark, base_dir)), {name: (name, m) for name, m in models.items()},
+                       out_dir, "leaderboard")
+    rank = F.rank().over(Window.orderBy(F.round("rmse", 6)))  # fifteen rows
+    return runs.select("model", "reg_param", "elastic_net_param", "fit_intercept", "n_test", *METRICS,
+                       F.when(F.col("rmse").isNotNull(), rank).alias("rank"))
 
 
 # --- ingest and upsert -------------------------------------------------------------------------
@@ -210,24 +230,19 @@ def ingest_results(results: DataFrame, out_dir: str) -> dict:
     if missing:
         raise ValueError(f"results lack columns: {missing}")
     spark = results.sparkSession
-    classified = cleaning.classify_for_ingest(results)
-    typed_cols = ["raceId", "driverId", "resultId", "positionOrder", "points", "laps", "fastestLap",
-                  "fastestLapSpeed", "statusId"]
-    classified.where(F.col("failing_column").isNull()).select(*typed_cols) \
+    timed = F.coalesce(F.col("fastestLapTime") != F.lit(cleaning.SENTINEL), F.lit(False))
+    readable = F.lit(True)
+    for c in cleaning.INGEST_ORDER:
+        readable = readable & lenient_integer(F.col(c), cleaning.RESULT_TYPES[c]).isNotNull()
+    seen = Observation()  # counts the lines that the first write reads
+    observed = results.observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(~timed).alias("dropped"),
+                               F.count_if(timed & ~readable).alias("quarantined"), F.count_if(timed & readable).alias("written"))
+    cleaning.classify_for_ingest(observed).where(F.col("failing_column").isNull()).select(*cleaning.INGEST_ORDER) \
         .write.mode("overwrite").parquet(f"{out_dir}/typed")
-    classified.where(F.col("failing_column").isNotNull()).select(
+    cleaning.classify_for_ingest(results).where(F.col("failing_column").isNotNull()).select(
         *[F.col(f"raw_{c}").alias(c) for c in RESULT_SELECTED], "failing_column") \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    # All four counts from one pass over the source lines.
-    outcome = (F.when(F.col("fastestLapTime").isNull() | (F.col("fastestLapTime") == F.lit("\\N")),
-                      F.lit("dropped"))
-               .when(cleaning.first_failing_column(cleaning.INGEST_ORDER).isNotNull(), F.lit("quarantined"))
-               .otherwise(F.lit("written")))
-    typed_view = results.select("fastestLapTime", *[
-        lenient_integer(F.col(c), cleaning.RESULT_TYPES[c]).alias(c) for c in cleaning.INGEST_ORDER])
-    tally = typed_view.agg(F.count(F.lit(1)).alias("read"),
-                           *[F.count_if(outcome == k).alias(k) for k in ("dropped", "quarantined", "written")]).first()
-    counts = {k: int(tally[k]) for k in ("read", "dropped", "quarantined", "written")}
+    counts = {k: int(seen.get[k]) for k in ("read", "dropped", "quarantined", "written")}
     spark.createDataFrame(list(counts.items()), "stage string, lines bigint").coalesce(1) \
         .write.mode("overwrite").parquet(f"{out_dir}/counts")
     return counts
@@ -251,8 +266,6 @@ def upsert_rows(results: DataFrame) -> DataFrame:
     A disqualification line (statusId text '2') wins; further ties go to the
     greatest tuple of the eighteen raw texts (NULL lowest).
     """
-    from pitlane.functions.text import lenient_double, lenient_integer
-
     priority = F.struct(F.coalesce(F.col("statusId") == "2", F.lit(False)).alias("dsq"),
                         F.struct(*[F.col(c) for c in RESULT_ALL]).alias("raw"))
     typed = {c: lenient_integer(F.col(c), t) for c, t in UPSERT_TYPES.items()}
@@ -266,10 +279,22 @@ def reduce_upserts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("resultId", sinks.BUCKET).agg(best).select("resultId", sinks.BUCKET, "r.*")
 
 
+def corrected_results(results: DataFrame) -> DataFrame:
+    """The current typed line of each resultId among raw results lines."""
+    rows = upsert_rows(results).where(F.col("resultId").isNotNull()).withColumn(sinks.BUCKET, F.lit(0))
+    return reduce_upserts(rows).select(*UPSERT_COLUMNS)
+
+
 def upsert_results(results: DataFrame, path: str, buckets: int = 64) -> None:
-    """Merge results lines into the table at ``path`` keyed by resultId (lines without an id are skipped)."""
+    """Merge results lines into the table at ``path`` keyed by resultId.
+
+    Lines without a readable id can't be merged; they are kept, each once, in a
+    table of their own at ``path``-unkeyed.
+    """
     rows = upsert_rows(results).where(F.col("resultId").isNotNull())
     sinks.merge_into(rows, path, ["resultId"], reduce_upserts, buckets)
+    unkeyed = results.where(lenient_integer(F.col("resultId"), "bigint").isNull()).select(*RESULT_ALL)
+    sinks.merge_into(unkeyed, f"{path}-unkeyed", RESULT_ALL, DataFrame.distinct, buckets)
 
 
 def upserted_results(spark: SparkSession, path: str) -> DataFrame:

@@ -27,13 +27,13 @@ def lap_times_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def driver_race_pace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Laps, mean and best current lap time per driver and race."""
-    pace = laps.car_pace(laps.current_laps(_laps(spark, base_dir)))
+    pace = laps.car_pace(laps.current_laps(_laps(spark, base_dir), together=laps.CAR_KEY))
     return pace.select("raceId", "driverId", "n_laps", "avg_lap_ms", "best_lap_ms")
 
 
 def best_lap_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each car's best current lap per race, also as m:ss.SSS text."""
-    pace = laps.car_pace(laps.current_laps(_laps(spark, base_dir))).where(F.col("best_lap_ms").isNotNull())
+    pace = laps.car_pace(laps.current_laps(_laps(spark, base_dir), together=laps.CAR_KEY)).where(F.col("best_lap_ms").isNotNull())
     return pace.select("raceId", "driverId", "best_lap_ms", format_lap_millis("best_lap_ms").alias("best_lap_text"))
 
 
@@ -47,10 +47,16 @@ def lap_time_text_audit(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def position_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    current = laps.current_laps(_laps(spark, base_dir), with_position=True)
+    current = laps.current_laps(_laps(spark, base_dir), with_position=True, together=["raceId"])
     return laps.position_audit(current)
 
 
+def stint_pace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Laps, mean lap time and tyre wear of every stint, the laps of a car between two pit stops."""
+    current = laps.current_laps(_laps(spark, base_dir), together=laps.CAR_KEY)
+    return laps.stints(current, read_table(spark, base_dir, "pit_stops"))
+
+
 def pit_stop_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return pit_stops_per_car(read_table(spark, base_dir, "pit_stops"))
 
@@ -87,7 +93,7 @@ def fastest_lap_consistency(spark: SparkSession, base_dir: str, out_dir: str | N
         lenient_integer("raceId", "bigint").alias("raceId"),
         lenient_integer("driverId", "bigint").alias("driverId"),
         lap_time_millis("fastestLapTime").alias("results_ms")).na.drop().distinct()
-    best = laps.current_laps(_laps(spark, base_dir)).groupBy("raceId", "driverId").agg(
+    best = laps.current_laps(_laps(spark, base_dir), together=laps.CAR_KEY).groupBy("raceId", "driverId").agg(
         F.min("ms").alias("laps_ms"))
     joined = res.join(best, ["raceId", "driverId"], "left")
     found = joined.where(F.col("laps_ms").isNull() | (F.col("laps_ms") != F.col("results_ms"))).select(
@@ -106,7 +112,7 @@ def result_features(spark: SparkSession, base_dir: str, extra_columns: dict[str,
         lenient_integer("driverId", "bigint").alias("driverId"),
         lenient_integer("positionOrder", "int").alias("positionOrder"),
         *[c.alias(n) for n, c in extra.items()])
-    pace = laps.car_pace(laps.current_laps(_laps(spark, base_dir))).select("raceId", "driverId", "avg_lap_ms")
+    pace = laps.car_pace(laps.current_laps(_laps(spark, base_dir), together=laps.CAR_KEY)).select("raceId", "driverId", "avg_lap_ms")
     stops = pit_stops_per_car(read_table(spark, base_dir, "pit_stops")).select(
         "raceId", "driverId", "n_stops", "total_pit_ms")
     # Races and drivers are dimensions (one row per key): joining them per line cannot
@@ -184,6 +190,16 @@ POSITION_AUDIT_SQL = (
     "SELECT raceId, driverId, lap, recorded_position, computed_position FROM k "
     "WHERE recorded_position IS NULL OR recorded_position <> computed_position")
 
+STINT_PACE_SQL = (
+    f"WITH {_q.CURRENT_LAPS_CTE}, stops AS (SELECT DISTINCT raceId, driverId, lap FROM pit_stops WHERE lap IS NOT NULL), "
+    "n AS (SELECT c.raceId, c.driverId, c.lap, c.ms, "
+    "(SELECT count(*) FROM stops s WHERE s.raceId = c.raceId AND s.driverId = c.driverId AND s.lap < c.lap) AS before, "
+    "EXISTS (SELECT 1 FROM stops s WHERE s.raceId = c.raceId AND s.driverId = c.driverId AND s.lap = c.lap) AS stops "
+    "FROM cur c) SELECT raceId, driverId, CAST(before + 1 AS INTEGER) AS stint, min(lap) AS first_lap, "
+    "max(lap) AS last_lap, count(*) AS n_laps, avg(ms) FILTER (NOT stops) AS avg_lap_ms, "
+    "CASE WHEN count(ms) FILTER (NOT stops) > 1 THEN regr_slope(ms, lap) FILTER (NOT stops) END AS wear_ms_per_lap "
+    "FROM n GROUP BY raceId, driverId, before")
+
 PIT_STOP_SUMMARY_SQL = (
     "WITH s AS (SELECT raceId, driverId, stop, max(milliseconds) AS ms FROM pit_stops GROUP BY ALL) "
     "SELECT raceId, driverId, count(*) AS n_stops, CAST(sum(ms) AS BIGINT) AS total_pit_ms, "

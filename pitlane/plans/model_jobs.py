@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitlane.operators.cleaning import FEATURES, LABEL
 from pitlane.operators.elastic_net import (
-    Candidate, coefficient_table, fit_tasks, grid, mixing_values, model_from_fit, moment_bundle, rank_candidates,
+    Candidate, ElasticNetModel, coefficient_table, fit_tasks, grid, mixing_values, model_from_fit, moment_bundle, rank_candidates,
     solve_tasks, zero_features)
 from pitlane.operators.scoring import regression_metrics, training_summary
 from pitlane.operators.splits import with_fold, with_holdout_role
@@ -40,12 +40,6 @@ def baseline_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return solve_tasks(bundle, [BASELINE], fit_parts=["train"], eval_parts=["test"])
 
 
-def lasso_position_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train/test counts and held-out RMSE of the baseline lasso (one row, one pass over the rows)."""
-    return baseline_fit(spark, base_dir).select(
-        F.col("n_fit").alias("n_train"), F.col("n_eval").alias("n_test"), F.sqrt("eval_mse").alias("rmse"))
-
-
 def _fit_coefficients(spark: SparkSession, base_dir: str, candidate: Candidate) -> DataFrame:
     rows = load_split_rows(spark, base_dir)
     fits = fit_tasks(in_train(rows), FEATURES, LABEL, [candidate], F.lit("all"))
@@ -109,13 +103,8 @@ def mixing_sweep(rows: DataFrame, reg_param: float = 1.0, fit_intercept: bool =
     fits = fit_tasks(rows, FEATURES, LABEL, cands, "split", fit_parts=["train"], eval_parts=["test"])
     n_zero = F.size(F.filter("coefficients", lambda b: b == 0)).cast("int")
     return fits.select("candidate", "elastic_net_param", "reg_param", "fit_intercept",
-                       F.sqrt("eval_mse").alias("rmse"), n_zero.alias("n_zero"), "intercept", "coefficients")
-
-
-def mixing_sweep_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Eleven fits, mixing 0 to 1 at penalty 1, each with its test RMSE and zeroed-coefficient count."""
-    sweep = mixing_sweep(load_split_rows(spark, base_dir))
-    return sweep.select("elastic_net_param", "reg_param", "fit_intercept", "rmse", "n_zero")
+                       F.sqrt("eval_mse").alias("rmse"), n_zero.alias("n_zero"), "intercept", "coefficients",
+                       "n_fit", "sweeps", "n_eval", "eval_mse")
 
 
 def holdout_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,19 +132,18 @@ def holdout_fits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refit_winner(bundle: DataFrame, results: DataFrame, train_parts: list[str]):
-    """The chosen candidate refitted on all train parts of the bundle and scored on its test part."""
+    """The chosen candidate refitted on all train parts of the bundle and scored on its test part.
+
+    Without rows to choose by, the model has no parameters and predicts NULL.
+    """
     best = results.where("chosen").first()
+    if best is None:
+        return ElasticNetModel(FEATURES, None, [None] * len(FEATURES), None, None, None, LABEL, {"eval_mse": None})
     winner = Candidate(best["reg_param"], best["elastic_net_param"], best["fit_intercept"])
     refit = solve_tasks(bundle, [winner], fit_parts=train_parts, eval_parts=["test"]).first()
     return model_from_fit(refit, FEATURES, LABEL)
 
 
-def grid_search_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validation RMSE of each of the 88 candidates and the chosen one."""
-    return holdout_fits(spark, base_dir).select(
-        "reg_param", "fit_intercept", "elastic_net_param", "validation_rmse", "chosen")
-
-
 def grid_submodel_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every grid candidate's fitted coefficients as rows keyed by candidate and term."""
     fits = holdout_fits(spark, base_dir)
@@ -170,15 +158,6 @@ def zero_coefficient_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.size(zeros).cast("int").alias("n_zero"), zeros.alias("zero_features"))
 
 
-def grid_best_test_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The hold-out winner refitted on all train rows, with its test RMSE (all from one pass over the rows)."""
-    bundle = holdout_bundle(spark, base_dir).checkpoint()
-    model = refit_winner(bundle, holdout_fits_from(bundle), HOLDOUT_TRAIN_PARTS)
-    return bundle.sparkSession.createDataFrame(
-        [(model.reg_param, model.fit_intercept, model.elastic_net_param, model.extra["eval_mse"] ** 0.5)],
-        "reg_param double, fit_intercept boolean, elastic_net_param double, test_rmse double")
-
-
 def cv_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moments of each training fold and of the test side, from one pass over the rows."""
     rows = with_fold(load_split_rows(spark, base_dir), CV_FOLDS)
@@ -206,11 +185,6 @@ def cv_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return cv_results_from(cv_bundle(spark, base_dir))
 
 
-def cross_validated_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cv_results(spark, base_dir).select(
-        "fit_intercept", "reg_param", "elastic_net_param", "avg_rmse", "chosen")
-
-
 def cv_best_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-row predictions of the cross-validated winner refitted on all train rows."""
     bundle = cv_bundle(spark, base_dir).checkpoint()
@@ -302,13 +276,6 @@ def enriched_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_split(rows).drop("bucket")
 
 
-def enriched_position_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Coefficients of the mixed-penalty model on results columns plus pace, stops and age."""
-    rows = enriched_rows(spark, base_dir)
-    fits = fit_tasks(in_train(rows), ENRICHED_FEATURES, LABEL, [Candidate(1.0, 0.5, True)], F.lit("all"))
-    return coefficient_table(fits, ENRICHED_FEATURES, [])
-
-
 def lasso_ten_iterations(spark: SparkSession, base_dir: str, max_iter: int = 10, parallelism: int = 4) -> DataFrame:
     """The mixing sweep (penalty 1, mixing 0 to 1; mixing 1 is the baseline lasso) as a solver stopped
     after ten iterations fits it, beside the exact optimum, per mixing value and term.

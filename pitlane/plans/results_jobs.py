@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.functions.text import lap_time_millis, lenient_integer
+from pitlane.functions.times import format_epoch
 from pitlane.operators import cleaning
 from pitlane.operators.joins import with_finish_class
 from pitlane.operators.profile import describe_columns
@@ -89,6 +90,15 @@ def fastest_lap_millis(spark: SparkSession, base_dir: str) -> DataFrame:
         "resultId", "fastestLapTime", lap_time_millis("fastestLapTime").alias("fastest_lap_ms"))
 
 
+def fastest_lap_clock_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each line's fastest-lap time as whole seconds since 1970 (UTC) and as that instant's mm:ss.SSSSSS clock text."""
+    seconds = F.expr("fastest_lap_ms div 1000")
+    return fastest_lap_millis(spark, base_dir).select(
+        "resultId", "fastestLapTime", seconds.alias("epoch_seconds"),
+        # The text has no hours, so the second of the hour is enough and no time is too long for a timestamp.
+        format_epoch(seconds % 3600, "mm:ss.SSSSSS").alias("clock_text"))
+
+
 def status_label_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean lines with their finishing-status text and coarse finish class."""
     raw = cleaning.drop_sentinel(_results(spark, base_dir))
@@ -176,3 +186,8 @@ STATUS_LABEL_JOIN_SQL = (
     "WHEN c.statusId = 1 THEN 'finished' WHEN c.statusId = 2 THEN 'disqualified' "
     "WHEN starts_with(s.status, '+') THEN 'lapped' ELSE 'retired' END AS finish_class "
     "FROM c LEFT JOIN finish_status s ON c.statusId = s.statusId")
+
+FASTEST_LAP_CLOCK_TEXT_SQL = (
+    f"WITH t AS (SELECT resultId, fastestLapTime, {_q.lap_ms('fastestLapTime')} // 1000 AS s FROM results) "
+    "SELECT resultId, fastestLapTime, s AS epoch_seconds, lpad(CAST(s // 60 % 60 AS VARCHAR), 2, '0') || ':' || "
+    "lpad(CAST(s % 60 AS VARCHAR), 2, '0') || '.000000' AS clock_text FROM t")

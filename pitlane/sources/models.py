@@ -10,7 +10,7 @@ column expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators.elastic_net import ElasticNetModel
@@ -19,18 +19,6 @@ MODEL_COLUMNS = ["model_id", "position", "term", "coefficient", "label", "reg_pa
                  "fit_intercept"]
 
 
-def model_rows(fits: DataFrame, features: list[str], label: str, model_id: Column) -> DataFrame:
-    """Long model rows from fit results (intercept, coefficients and parameter columns)."""
-    terms = F.array(*[F.lit(t) for t in ["Intercept", *features]])
-    values = F.concat(F.array(F.col("intercept")), F.col("coefficients"))
-    pairs = F.arrays_zip(terms.alias("term"), values.alias("coefficient"))
-    exploded = fits.select(model_id.alias("model_id"), "reg_param", "elastic_net_param", "fit_intercept",
-                           F.posexplode(pairs).alias("position", "pair"))
-    return exploded.select("model_id", F.col("position").cast("int"), F.col("pair.term").alias("term"),
-                           F.col("pair.coefficient").alias("coefficient"), F.lit(label).alias("label"),
-                           "reg_param", "elastic_net_param", "fit_intercept")
-
-
 def save_models(rows: DataFrame, path: str) -> None:
     """Write model rows into the store at ``path``, replacing only the models present in ``rows``."""
     (rows.select(*MODEL_COLUMNS).hint("rebalance", "model_id").write.mode("overwrite")
@@ -38,8 +26,13 @@ def save_models(rows: DataFrame, path: str) -> None:
 
 
 def save_model(spark: SparkSession, model: ElasticNetModel, path: str, model_id: str = "model") -> None:
-    rows = [(model_id, i, term, value, model.label, float(model.reg_param), float(model.elastic_net_param),
-             bool(model.fit_intercept)) for i, (term, value) in enumerate(model.coefficient_rows())]
+    save_named_models(spark, {model_id: model}, path)
+
+
+def save_named_models(spark: SparkSession, models: dict[str, ElasticNetModel], path: str) -> None:
+    """Write fitted models, each under its name, with one job."""
+    rows = [(name, i, term, value, model.label, model.reg_param, model.elastic_net_param, model.fit_intercept)
+            for name, model in models.items() for i, (term, value) in enumerate(model.coefficient_rows())]
     schema = ("model_id string, position int, term string, coefficient double, label string, "
               "reg_param double, elastic_net_param double, fit_intercept boolean")
     save_models(spark.createDataFrame(rows, schema), path)

@@ -9,6 +9,8 @@ table as it was, and merging the same rows again changes no row.
 
 from __future__ import annotations
 
+import functools
+import operator
 import time
 import uuid
 from collections.abc import Callable
@@ -45,6 +47,7 @@ def read_merged(spark: SparkSession, path: str, reduce: Callable[[DataFrame], Da
                 buckets: list[int] | None = None) -> DataFrame:
     """The current rows of the merged table at ``path``, of some buckets only if given."""
     names = _batches(spark, path)
+    names = [n for n in names if "-empty-" not in n] or names[:1]
     rows = spark.read.option("basePath", path).parquet(*[f"{path}/{n}" for n in names]).drop("batch")
     return reduce(rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets)))
 
@@ -67,11 +70,14 @@ def merge_into(updates: DataFrame, path: str, key_cols: list[str],
 
     def write(rows: DataFrame, kind: str) -> str:
         folder = f"{path}/batch={time.time_ns():020d}-{kind}-{buckets}-{uuid.uuid4().hex[:8]}"
-        rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        out = rows.coalesce(1).write if kind == "empty" else rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        out.parquet(folder)
         return folder
 
     fresh = updates.withColumn(BUCKET, key_bucket(bucket_cols or key_cols, buckets))
-    if fresh.isEmpty() and names:
+    if fresh.isEmpty():
+        if not names:  # one file without rows keeps the columns of a table that is still empty
+            write(reduce(fresh), "empty")
         return []
     added = write(reduce(fresh), "new")
     if len(names) >= compact_after:
@@ -108,10 +114,11 @@ def write_run_table(runs: DataFrame, path: str, key_cols: list[str], partition_c
     old = read_if_exists(spark, path)
     merged = runs
     if old is not None:
-        kept = old.where(F.col(partition_col).isin(experiments)).join(
-            runs.select(*key_cols), key_cols, "left_anti")
+        new = runs.select(*[F.col(c).alias(f"_new_{c}") for c in key_cols])
+        same = functools.reduce(operator.and_, [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in key_cols])
+        kept = old.where(F.col(partition_col).isin(experiments)).join(new, same, "left_anti")
         # The checkpoint cuts the lineage from the partitions about to be overwritten.
-        merged = kept.unionByName(runs.select(*old.columns)).checkpoint()
+        merged = runs.unionByName(kept, allowMissingColumns=True).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 

@@ -44,5 +44,9 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_tables(spark: SparkSession, paths: dict[str, str], header: bool = True) -> dict[str, DataFrame]:
-    """Read several headed CSV files as all-text tables, one DataFrame per name."""
-    return {name: spark.read.csv(path, header=header) for name, path in paths.items()}
+    """Read several headed CSV files as all-text tables, one DataFrame per name.
+
+    Quotes inside a quoted text are doubled; it may hold line breaks, and spaces at its ends stay.
+    """
+    return {name: spark.read.csv(path, header=header, escape='"', multiLine=True, ignoreLeadingWhiteSpace=False,
+                                 ignoreTrailingWhiteSpace=False) for name, path in paths.items()}

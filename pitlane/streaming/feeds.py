@@ -99,16 +99,9 @@ def lap_batch_merger(out_dir: str, buckets: int = 64, derived: tuple[str, ...] =
         # bucket column reads just what the batch changed.
         current = _as_current(sinks.read_merged(spark, state_path, reduce_lap_state, touched))
         if "race_progress" in derived:
-            progress = current.groupBy(sinks.BUCKET, *laps.CAR_KEY).agg(
-                F.max("lap").alias("laps_completed"), F.count("ms").alias("timed_laps"),
-                F.sum("ms").alias("total_ms"), F.max("last_crossed_at").alias("last_crossed_at"))
-            sinks.rewrite_buckets(progress, f"{out_dir}/race_progress")
+            sinks.rewrite_buckets(laps.race_progress(current, [sinks.BUCKET]), f"{out_dir}/race_progress")
         if "windowed_pace" in derived:
-            w = F.window("crossed_at", "10 minutes")
-            pace = current.groupBy(sinks.BUCKET, "raceId", w.alias("w")).agg(
-                F.count(F.lit(1)).alias("n_laps"), F.avg("ms").alias("avg_ms")).select(
-                sinks.BUCKET, "raceId", F.col("w.start").alias("window_start"), "n_laps", "avg_ms")
-            sinks.rewrite_buckets(pace, f"{out_dir}/windowed_pace")
+            sinks.rewrite_buckets(laps.windowed_pace(current, along=[sinks.BUCKET]), f"{out_dir}/windowed_pace")
 
     return merge
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from pitlane.operators.cleaning import FEATURES
-from pitlane.plans import model_jobs, results_jobs
+from pitlane.plans import artifact_jobs, model_jobs, results_jobs
 from pitlane.plans.common import load_split_rows
 from test_solver import kkt_violation
 
@@ -78,7 +78,7 @@ def test_baseline_metrics_by_hand(spark, sf001, rows):
 def test_holdout_search_by_brute_force(spark, sf001, rows):
     ids, x, y, train = rows
     got = {(r["reg_param"], r["fit_intercept"], r["elastic_net_param"]): r
-           for r in model_jobs.grid_search_holdout(spark, sf001).collect()}
+           for r in artifact_jobs.grid_search_holdout(spark, sf001).collect()}
     assert len(got) == 88
     val = np.array([_bucket("7:", i) >= 9000 for i in ids]) & train
     fit = train & ~val
@@ -106,7 +106,7 @@ def test_holdout_search_by_brute_force(spark, sf001, rows):
 
 def test_cross_validation_by_brute_force(spark, sf001, rows):
     ids, x, y, train = rows
-    res = model_jobs.cross_validated_search(spark, sf001).collect()
+    res = artifact_jobs.cross_validated_search(spark, sf001).collect()
     assert len(res) == 50 and sum(r["chosen"] for r in res) == 1
     folds = np.array([_bucket("fold12345:", i, 10) for i in ids])
     # Spot-check three candidates, fitting each fold with the exact solver on raw rows.
@@ -127,7 +127,7 @@ def test_cross_validation_by_brute_force(spark, sf001, rows):
 
 def test_sweep_and_path(spark, sf001, rows):
     _, x, y, train = rows
-    sweep = model_jobs.mixing_sweep_runs(spark, sf001).collect()
+    sweep = artifact_jobs.mixing_sweep_runs(spark, sf001).collect()
     assert sorted(r["elastic_net_param"] for r in sweep) == [i / 10 for i in range(11)]
     path = model_jobs.regularization_path(spark, sf001).collect()
     assert len(path) == 42
@@ -194,7 +194,7 @@ def test_cv_fold_metrics_average_to_search(spark, sf001):
     means = {}
     for r in folds:
         means.setdefault((r["fit_intercept"], r["reg_param"], r["elastic_net_param"]), []).append(r["rmse"])
-    for r in model_jobs.cross_validated_search(spark, sf001).collect():
+    for r in artifact_jobs.cross_validated_search(spark, sf001).collect():
         assert r["avg_rmse"] == pytest.approx(np.mean(means[(r["fit_intercept"], r["reg_param"],
                                                              r["elastic_net_param"])]), rel=1e-12)
 
@@ -229,7 +229,7 @@ def test_grid_winner_refit_and_test_score(spark, sf001, rows):
 
     _, x, y, train = rows
     got = artifact_jobs.grid_best_test_score(spark, sf001).first()
-    chosen = [r for r in model_jobs.grid_search_holdout(spark, sf001).collect() if r["chosen"]][0]
+    chosen = [r for r in artifact_jobs.grid_search_holdout(spark, sf001).collect() if r["chosen"]][0]
     assert (got["reg_param"], got["fit_intercept"], got["elastic_net_param"]) == \
         (chosen["reg_param"], chosen["fit_intercept"], chosen["elastic_net_param"])
     from pitlane.operators.solver import solve_elastic_net

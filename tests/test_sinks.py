@@ -28,7 +28,7 @@ def test_run_table_rerun_is_idempotent(spark, sf001, scratch):
     table = artifact_jobs.run_record_append(spark, sf001, out).collect()
     assert len(table) == 11
     assert len({r["run_id"] for r in table}) == 11
-    sweep = {r["elastic_net_param"]: r["rmse"] for r in model_jobs.mixing_sweep_runs(spark, sf001).collect()}
+    sweep = {r["elastic_net_param"]: r["rmse"] for r in artifact_jobs.mixing_sweep_runs(spark, sf001).collect()}
     assert all(r["rmse"] == pytest.approx(sweep[r["elastic_net_param"]]) for r in table)
     assert os.path.isdir(os.path.join(out, "runs", "experiment=elastic-net-position"))
 
@@ -95,3 +95,4 @@ def test_baseline_and_sweep_share_a_run_table(spark, sf001, scratch):
     fits = artifact_jobs.sweep_job(spark, sf001, scratch).collect()
     runs = spark.read.parquet(os.path.join(scratch, "runs")).collect()
     assert len(runs) == 12 and {r["run_id"] for r in fits} < {r["run_id"] for r in runs}
+    assert all(r[m] is not None for r in runs for m in ("rmse", "mse", "mae", "r2"))
