@@ -231,6 +231,8 @@ def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes:
     def send_shared(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             for row in rows_of(batch):
+                if not row["codes"]:  # no text is long enough to hold a string
+                    continue
                 body, ends, ids = zstandard.decompress(row["body"]), unpacked(row["ends"], "i8"), doc_ids(row["rows"])
                 keys, first, last = piece_runs(body, ends, size)
                 known, _ = key_counts(keys, first, ends)
@@ -279,7 +281,8 @@ def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes:
         return pa.table({"batch": pa.array(columns[0], pa.int64()), "starts": pa.array(columns[1], pa.binary()), "runs": pa.array(columns[2], pa.binary())})
 
     kind = "batch long, bucket int, tags binary, lengths binary, fragments binary, owners binary, starts binary, docs binary"
-    fragments = batches.select("batch", "body", "ends", "rows").join(codes, "batch").mapInArrow(send_shared, kind)
+    # The same left side as in the last join, so that Spark shuffles the texts once for both.
+    fragments = batches.join(codes, "batch", "left").mapInArrow(send_shared, kind)
     covered = fragments.groupBy("bucket").applyInArrow(compare, "batch long, starts binary, runs binary")
     covered = covered.groupBy("batch").agg(F.collect_list(F.struct("starts", "runs")).alias("covered"))
     docs_columns, names = docs.columns, ["kept", "n_bytes", "n_removed", "n_spans"]
