@@ -14,14 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.llm.tables import stored
 from pitlane.llm.vectors import matrix, sample, usable
 
 DIMENSIONS, BITS = 6, 10
-FOUND = [("query_id", "<i8"), ("vec_id", "<i8"), ("score", "<f8")]
+#: Vectors or queries that one comparing task holds, about.
+TASK_ROWS = 1 << 16
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -103,9 +104,10 @@ def fit(vectors: DataFrame, column: str, rows: int, curves: int, recall: float,
 def best_of(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(query_id, vec_id, score)`` of each query's ``k`` best vectors but itself, ties to smaller ids."""
     out = []
-    for a in range(0, len(queries), 256):
-        scores = queries[a : a + 256] @ vectors.T
-        scores[query_ids[a : a + 256, None] == ids] = -np.inf
+    step = max(16, min(256, (1 << 22) // max(len(vectors), 1)))
+    for a in range(0, len(queries), step):
+        scores = queries[a : a + step] @ vectors.T
+        scores[query_ids[a : a + step, None] == ids] = -np.inf
         least = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] > k else np.full(len(scores), -np.inf)
         q, v = np.nonzero((scores >= least[:, None] - 1e-9 * np.abs(least[:, None])) & (scores > -np.inf) if scores.shape[1] > k else scores > -np.inf)
         exact = np.zeros(len(q))
@@ -118,6 +120,17 @@ def best_of(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
     return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 
+def block_width(reach: int, range_rows: int) -> int:
+    """Neighbouring ranges to compare in one task, so that wide windows meet few blocks of bounded size."""
+    return max(1, min(reach // 4, TASK_ROWS // range_rows))
+
+
+def best_rows(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best of ``found(query_id, vec_id, score)``, with their rank; pairs found repeatedly count once."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 4, recall: float = 0.97, range_rows: int = 2048) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest of ``vectors(vec_id, embedding)`` found.
 
@@ -132,19 +145,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 4
     if not rows:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     model = fit(kept[0], "embedding", rows, curves, recall, k, range_rows)
-    count, groups = model.cuts.shape[1] + 1, max(64, kept[1].count() // 1000)
+    count, width = model.cuts.shape[1] + 1, block_width(model.reach, range_rows)
+    blocks, parts = -(-count // width), max(1, -(-kept[1].count() // TASK_ROWS))
+
+    def deal(reach: int, asked: bool):
+        """Send vectors to their block of ranges, once for each part of the queries, and queries to all blocks in reach."""
 
-    def deal(reach: int):
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                x = matrix(batch["embedding"])
+                x, ids = matrix(batch["embedding"]), batch["vec_id"].to_numpy().astype("<i8")
+                part = (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
                 for curve, own in enumerate(model.ranges(x) if len(x) else ()):
-                    low, high = np.maximum(own - reach, 0), np.minimum(own + reach, count - 1)
-                    for r in range(int(low.min()), int(high.max()) + 1):
-                        at = np.flatnonzero((low <= r) & (r <= high))
-                        if len(at):
-                            row = [curve * count + r, batch["vec_id"].to_numpy()[at].astype("<i8").tobytes(), x[at].tobytes()]
-                            yield pa.RecordBatch.from_arrays([pa.array([row[0]]), pa.array([row[1]], pa.binary()), pa.array([row[2]], pa.binary())], ["range", "ids", "data"])
+                    low, high = np.maximum(own - reach, 0) // width, np.minimum(own + reach, count - 1) // width
+                    for block in range(int(low.min()), int(high.max()) + 1):
+                        inside = (low <= block) & (block <= high)
+                        for p in range(parts):
+                            at = np.flatnonzero(inside & (part == p) if asked else inside)
+                            if len(at):
+                                row = [(curve * blocks + block) * parts + p], [ids[at].tobytes()], [x[at].tobytes()]
+                                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(row, (pa.int64(), pa.binary(), pa.binary()))], ["task", "ids", "data"])
 
         return send
 
@@ -155,21 +174,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 4
             found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         else:
             found = best_of(np.frombuffer(query_data).reshape(len(query_ids), -1), query_ids, np.frombuffer(data).reshape(len(ids), -1), ids, k)
-        found = np.rec.fromarrays(found, np.dtype(FOUND)).view(np.ndarray)
-        group = found["query_id"] % groups
-        by = np.argsort(group, kind="stable")
-        parts = np.split(found[by], np.flatnonzero(np.diff(group[by])) + 1) if len(by) else []
-        return pa.table({"part": pa.array([int(x["query_id"][0] % groups) for x in parts], pa.int64()), "found": pa.array([x.tobytes() for x in parts], pa.binary())})
-
-    def merge(rows: pa.Table) -> pa.Table:
-        """The best of what all ranges found for some of the queries."""
-        found = np.unique(np.frombuffer(b"".join(rows["found"].to_pylist()), FOUND))
-        found = found[np.lexsort((found["vec_id"], -found["score"], found["query_id"]))]
-        rank = np.arange(len(found)) - np.searchsorted(found["query_id"], found["query_id"]) + 1
-        columns = {"query_id": found["query_id"], "rank": rank.astype(np.int32), "vec_id": found["vec_id"], "score": found["score"]}
-        return pa.table({c: np.ascontiguousarray(x[rank <= k]) for c, x in columns.items()})
-
-    schema = "range long, ids binary, data binary"
-    sides = [df.mapInArrow(deal(reach), schema).groupBy("range") for df, reach in zip(kept, (0, model.reach))]
-    found = sides[0].cogroup(sides[1]).applyInArrow(compare, "part long, found binary")
-    return found.groupBy("part").applyInArrow(merge, "query_id long, rank int, vec_id long, score double")
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
+
+    schema = "task long, ids binary, data binary"
+    sides = [df.mapInArrow(deal(*how), schema).groupBy("task") for df, how in zip(kept, ((0, False), (model.reach, True)))]
+    return best_rows(sides[0].cogroup(sides[1]).applyInArrow(compare, "query_id long, vec_id long, score double"), k)

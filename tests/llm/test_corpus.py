@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -227,6 +228,24 @@ def test_vector_links_and_search_equal_brute_force(spark):
     assert all(r["score"] == pytest.approx(scores[r["query_id"], r["vec_id"]]) for r in got)
 
 
+def test_search_spreads_queries_with_regular_ids(spark):
+    rows = [(64 * i, v) for i, v in made_up_vectors()[:300]]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = vector_search.nearest(table, table, k=5, range_rows=50)
+        assert found.select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_search_meets_few_blocks_however_wide_the_windows():
+    for ranges in (6, 26, 250, 1465):
+        width = vector_search.block_width(ranges, 2048)
+        assert width * 2048 <= vector_search.TASK_ROWS and -(-ranges // width) <= max(8, ranges // 32 + 1)
+
+
 def test_hilbert_keys_step_to_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = cells[np.argsort(vector_search.hilbert_keys(cells, 3))]
