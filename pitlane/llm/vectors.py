@@ -22,7 +22,7 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def sample(vectors: DataFrame, column: str, most: int) -> np.ndarray:
-    """At most about ``most`` of the vectors, chosen by their hashes."""
+    """At most about ``most`` of the vectors, chosen by their ids' hashes, so equal vectors are chosen apart."""
     rows = vectors.count()
-    part = F.pmod(F.xxhash64(column), F.lit(1 << 30)) < int((1 << 30) * min(1.0, most / max(rows, 1)))
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, most / max(rows, 1)))
     return matrix(vectors.where(part).select(column).toArrow()[column])

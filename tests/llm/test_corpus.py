@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from pitlane.llm import language, packing, repeated_spans, simhash, token_files, token_totals, url_rules, vector_links, vector_search, word_bpe
+from pitlane.llm import language, packing, repeated_spans, simhash, token_files, token_totals, url_rules, vector_links, vector_search, vectors, word_bpe
 from pitlane.llm.components import components
 from pitlane.llm.suffixes import repeats, suffix_order
 from pitlane.llm.tables import tokenizer_file
@@ -240,6 +240,11 @@ def test_search_spreads_queries_with_regular_ids(spark):
         spark.conf.unset(setting)
 
 
+def test_sample_of_equal_vectors_keeps_its_size(spark):
+    table = spark.range(3000).selectExpr("id as vec_id", "array(double(id % 3), 1D) as embedding")
+    assert 200 < len(vectors.sample(table, "embedding", 300)) < 400
+
+
 def test_search_meets_few_blocks_however_wide_the_windows():
     for ranges in (6, 26, 250, 1465):
         width = vector_search.block_width(ranges, 2048)
