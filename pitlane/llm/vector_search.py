@@ -3,8 +3,9 @@
 Vectors are projected to a few dimensions and ordered along Hilbert curves, each
 over a grid shifted by another amount.  Every curve is cut into key ranges, and a
 query is compared with the ranges around its own on every curve.  How far to
-look is calibrated on a bounded sample to reach the wanted recall.  Where vectors
-have no structure that a curve could follow, the windows widen up to all rows.
+look is calibrated to reach the wanted recall, on the true nearest vectors of a few
+sampled ones.  Where vectors have no structure that a curve could follow, the windows
+widen up to all rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.llm.tables import stored
-from pitlane.llm.vectors import matrix, sample, usable
+from pitlane.llm.vectors import matrix, sample, sampled, usable
 
 DIMENSIONS, BITS = 6, 10
 #: Vectors or queries that one comparing task holds, about.
@@ -73,7 +74,7 @@ class Curves:
 
 
 def fit(vectors: DataFrame, column: str, rows: int, curves: int, recall: float, k: int, range_rows: int, most: int = 8000, seed: int = 7) -> Curves:
-    """Choose the curves and how far to look, on at most about ``most`` vectors."""
+    """Choose the curves on at most about ``most`` vectors, and how far to look by the nearest of some in the whole table."""
     held = sample(vectors, column, most)
     centre = held.mean(axis=0)
     axes = np.linalg.svd(held[:2000] - centre, full_matrices=False)[2][:DIMENSIONS].T
@@ -85,19 +86,11 @@ def fit(vectors: DataFrame, column: str, rows: int, curves: int, recall: float,
     found = Curves(centre, axes, low, span / 2**BITS, shifts, np.empty((curves, 0)), 0)
     keys = found.keys(held)
     cuts = np.array([np.quantile(x, np.arange(1, count) / count) for x in keys]).reshape(curves, count - 1)
-    ranks = np.array([np.argsort(np.argsort(x, kind="stable")) for x in keys]) / max(len(held), 1)
-    asked = np.arange(0, len(held), max(1, len(held) // 200))
-    scores = held[asked] @ held.T
-    scores[np.arange(len(asked)), asked] = -np.inf
-    near = np.argsort(-scores, axis=1)[:, : min(k, len(held) - 1)]
-    apart = np.abs(ranks[:, asked, None] - ranks[:, near])
+    apart = ranges_apart(vectors, column, Curves(centre, axes, low, found.step, shifts, cuts, 0), k)
     # the fewest comparisons that reach the recall: some curves with windows, or one looked at whole
-    windows = [np.quantile(apart[: n + 1].min(axis=0), recall) if near.size else 1.0 for n in range(curves)]
-    best = min(range(curves), key=lambda n: (n + 1) * min(1.0, 2 * windows[n] + 2 / count))
-    if (best + 1) * (2 * windows[best] + 2 / count) >= 1:
-        best, reach = 0, count
-    else:
-        reach = int(np.ceil(windows[best] * count)) + 1
+    windows = [int(np.ceil(np.quantile(apart[: n + 1].min(axis=0), recall))) if apart.size else count for n in range(curves)]
+    best = min(range(curves), key=lambda n: (n + 1) * (2 * windows[n] + 1))
+    best, reach = (best, windows[best]) if (best + 1) * (2 * windows[best] + 1) < count else (0, count)
     return Curves(centre, axes, low, found.step, shifts[: best + 1], cuts[: best + 1], reach)
 
 
@@ -131,6 +124,30 @@ def best_rows(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()
 
 
+def ranges_apart(vectors: DataFrame, column: str, model: Curves, k: int, most: int = 200) -> np.ndarray:
+    """For each curve, how many ranges lie between about ``most`` sampled vectors and each of their ``k`` nearest in the table."""
+    asked = sampled(vectors, most).select("vec_id", column).toArrow()
+    if not len(asked):
+        return np.empty((len(model.shifts), 0))
+    ids, x = asked["vec_id"].to_numpy(), matrix(asked[column])
+    own = dict(zip(ids.tolist(), np.array(model.ranges(x)).T))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                y, others = matrix(batch[column]), batch["vec_id"].to_numpy()
+                query_ids, vec_ids, scores = best_of(x, ids, y, others, k)
+                order = np.argsort(others)
+                ranges = np.array(model.ranges(y)).T[order[np.searchsorted(others, vec_ids, sorter=order)]]
+                columns = [pa.array(query_ids), pa.array(vec_ids), pa.array(scores), pa.array(ranges.tolist(), pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score", "ranges"])
+
+    found = vectors.select("vec_id", column).mapInArrow(compare, "query_id long, vec_id long, score double, ranges array<long>")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    near = found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "ranges").collect()  # about most * k rows
+    return np.array([np.abs(own[r["query_id"]] - r["ranges"]) for r in near]).reshape(-1, len(model.shifts)).T
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 4, recall: float = 0.97, range_rows: int = 2048) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest of ``vectors(vec_id, embedding)`` found.
 

@@ -21,8 +21,13 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def sample(vectors: DataFrame, column: str, most: int) -> np.ndarray:
+def sampled(vectors: DataFrame, most: int) -> DataFrame:
     """At most about ``most`` of the vectors, chosen by their ids' hashes, so equal vectors are chosen apart."""
     rows = vectors.count()
     part = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, most / max(rows, 1)))
-    return matrix(vectors.where(part).select(column).toArrow()[column])
+    return vectors.where(part)
+
+
+def sample(vectors: DataFrame, column: str, most: int) -> np.ndarray:
+    """What ``sampled`` chooses of a column, as an array."""
+    return matrix(sampled(vectors, most).select(column).toArrow()[column])

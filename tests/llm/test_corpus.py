@@ -245,6 +245,15 @@ def test_sample_of_equal_vectors_keeps_its_size(spark):
     assert 200 < len(vectors.sample(table, "embedding", 300)) < 400
 
 
+def test_windows_follow_the_nearest_in_the_whole_table(spark):
+    rng = np.random.default_rng(8)
+    groups = np.repeat(rng.standard_normal((200, 8)), 20, axis=0)
+    data = groups / np.linalg.norm(groups, axis=1)[:, None] + 1e-3 * rng.standard_normal((4000, 8))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(data.tolist())], "vec_id long, embedding array<double>")
+    model = vector_search.fit(table, "embedding", 4000, curves=4, recall=0.97, k=15, range_rows=40, most=400)
+    assert model.reach < 25  # of 100 ranges; the 400 sampled vectors hold about two of each group
+
+
 def test_search_meets_few_blocks_however_wide_the_windows():
     for ranges in (6, 26, 250, 1465):
         width = vector_search.block_width(ranges, 2048)
