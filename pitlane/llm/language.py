@@ -56,15 +56,19 @@ def slots_of(grams: np.ndarray, bits: int) -> list[np.ndarray]:
 def train(labelled: DataFrame, most_rows: int = 50_000, share: float = 2e-5, bits: int = 20) -> LanguageFilter:
     """Learn from ``labelled(text, lang)``, rows without a language aside.
 
-    At most about ``most_rows`` rows take part, chosen by their texts' hashes.  An
-    n-gram belongs to a language if it makes up at least ``share`` of the n-grams
+    At most about ``most_rows`` rows of each language take part, and all rows of those
+    that have no more.  They are chosen by a hash of ``doc_id``, if there is one, and text,
+    so copies of a text are chosen apart.  An n-gram belongs to a language if it makes up at least ``share`` of the n-grams
     seen in it, so the filter holds at most ``1 / share`` of them a language.
     Up to 64 languages.
     """
-    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    rows = labelled.count()
-    if rows > most_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * most_rows / rows))
+    key = F.xxhash64(*(c for c in ("doc_id", "text") if c in labelled.columns))
+    labelled = labelled.where("text is not null and lang is not null")
+    large = labelled.groupBy("lang").count().where(F.col("count") > most_rows).collect()
+    if large:
+        shares = F.create_map(*(F.lit(x) for r in large for x in (r["lang"], int((1 << 30) * most_rows / r["count"]))))
+        labelled = labelled.where(F.pmod(key, F.lit(1 << 30)) < F.coalesce(shares[F.col("lang")], F.lit(1 << 30)))
+    labelled = labelled.select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

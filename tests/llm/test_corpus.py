@@ -153,6 +153,14 @@ def test_language_of_held_out_texts(spark):
     assert language.identify("any", language.train(train.limit(0))) == ("und", 0.0)
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(i, made_up(i, 20), "en") for i in range(2000)] + [(2000 + i, "eau qui oiseau quoi beau", "fr") for i in range(4)]
+    rows += [(3000 + i, "schein ung einung schung", "de") for i in range(2000)]  # copies of one text
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_rows=100)
+    assert model.languages == ("de", "en", "fr")
+    assert language.identify("oiseau beau", model)[0] == "fr" and language.identify("einung schein", model)[0] == "de"
+
+
 def test_address_rules(spark):
     cases = {
         "https://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"), "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
