@@ -6,13 +6,15 @@ with those in a window around its own value.  Near vectors collide in many lists
 in few, so only pairs with enough collisions are compared exactly.  The directions
 combine one part for each half of the components, which makes their number the
 product of two small ones and the furthest of them cheap to find.  Their number grows
-with the table, so lists keep their length.
+with the table, so lists keep their length.  Only groups of near copies make long lists;
+those are cut into blocks, and each pair of blocks is a task of its own.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -77,13 +79,69 @@ def window_pairs(lists: np.ndarray, places: np.ndarray, window: float, at_once:
         a = b
 
 
-def linked_vectors(vectors: DataFrame, least_cosine: float = 0.95, least_collisions: int = 3, list_length: int = 16, seed: int = 11) -> DataFrame:
+@dataclass(frozen=True)
+class Tasks:
+    """Which task compares which entries: short lists share ``buckets``, a long one has a task for each pair of its blocks.
+
+    ``long`` has the long lists' numbers in rising order, ``blocks`` how many blocks each
+    is cut into, and ``starts`` its first task.
+    """
+
+    buckets: int
+    long: np.ndarray
+    blocks: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, buckets: int, sizes: dict[int, int], block_rows: int) -> Tasks:
+        long = np.array(sorted(sizes), np.int64)
+        blocks = np.array([-(-sizes[x] // block_rows) for x in long.tolist()], np.int64)
+        return cls(buckets, long, blocks, buckets + np.cumsum(blocks * blocks) - blocks * blocks)
+
+    def block(self, ids: np.ndarray, blocks: int) -> np.ndarray:
+        return ((ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
+
+    def deal(self, ids: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each task with the rows that it needs, given their ids and list numbers."""
+        is_long = np.isin(numbers, self.long)
+        goes = np.zeros((len(ids), self.buckets), bool)
+        row, column = np.nonzero(~is_long)
+        goes[row, numbers[row, column] % self.buckets] = True
+        for k in np.flatnonzero(goes.any(axis=0)).tolist():
+            yield k, np.flatnonzero(goes[:, k])
+        for number in np.unique(numbers[is_long]):
+            at = np.searchsorted(self.long, number)
+            start, blocks = int(self.starts[at]), int(self.blocks[at])
+            rows = np.flatnonzero((numbers == number).any(axis=1))
+            own = self.block(ids[rows], blocks)
+            for a in np.unique(own).tolist():
+                for b in range(blocks):
+                    yield start + min(a, b) * blocks + max(a, b), rows[own == a]
+
+    def entries(self, task: int, numbers: np.ndarray) -> np.ndarray:
+        """Which of its rows' list entries a task compares."""
+        if task < self.buckets:
+            return (numbers % self.buckets == task) & ~np.isin(numbers, self.long)
+        return numbers == self.long[np.searchsorted(self.starts, task, side="right") - 1]
+
+    def pairs(self, task: int, ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Which pairs of rows are this task's, and not that of one block alone."""
+        if task < self.buckets:
+            return np.ones(len(i), bool)
+        at = np.searchsorted(self.starts, task, side="right") - 1
+        a, b = divmod(task - int(self.starts[at]), int(self.blocks[at]))
+        own = self.block(ids, int(self.blocks[at]))
+        return (own[i] != own[j]) | (a == b)
+
+
+def linked_vectors(vectors: DataFrame, least_cosine: float = 0.95, least_collisions: int = 3, list_length: int = 16, seed: int = 11, block_rows: int = 1 << 14) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors(vec_id, embedding)``.
 
     Vectors link when their cosine in double precision is ``least_cosine`` or more.  Pairs
     that collide in fewer than ``least_collisions`` of their 24 lists are not compared; at a
     cosine of 0.95, 3 collisions find over 99% of pairs, and more of closer ones.  Equal
-    vectors are compared as one.  ``component_id`` is the smallest ``vec_id`` that links lead to.
+    vectors are compared as one.  A list of more than ``block_rows`` is compared in blocks of
+    about that size.  ``component_id`` is the smallest ``vec_id`` that links lead to.
 
     A vector that is NULL, zero or holds a NULL or non-finite component links with
     nothing.  Rows that repeat a ``vec_id`` and vector count as one vector.  A row without an id
@@ -101,32 +159,43 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.95, least_collisi
     window = 4 * math.sqrt(2 - 2 * least_cosine) / math.sqrt(width)  # near vectors' projections differ by more once in 16,000
     buckets = max(64, total * LISTS >> 15)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = matrix(batch["embedding"])
+            if len(x):
+                numbers = furthest(x / np.linalg.norm(x, axis=1)[:, None], *plan, LISTS)[0]
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in np.unique(numbers, return_counts=True)], ["list", "n"])
+
+    sizes = classes.select("embedding").mapInArrow(count, "list long, n long").groupBy("list").agg(F.sum("n").alias("n"))
+    tasks = Tasks.of(buckets, dict(sizes.where(F.col("n") > block_rows).collect()), block_rows)  # total * 24 / block_rows lists at most
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each vector, with all its list numbers and places, to the buckets of its lists."""
+        """Send each vector, with all its list numbers and places, to the tasks of its lists."""
         for batch in batches:
             x = matrix(batch["embedding"])
             if not len(x):
                 continue
             numbers, places = furthest(x / np.linalg.norm(x, axis=1)[:, None], *plan, LISTS)
             held = np.column_stack([batch["class"].to_numpy(), batch["size"].to_numpy()]).astype("<i8")
-            goes = np.zeros((len(x), buckets), bool)
-            goes[np.arange(len(x))[:, None], numbers % buckets] = True
-            parts = [(k, np.flatnonzero(goes[:, k])) for k in range(buckets)]
-            out = [(k, *(a[at].tobytes() for a in (held, numbers.astype("<u4"), places.astype("<f4"), x))) for k, at in parts if len(at)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*out), [pa.int64(), *[pa.binary()] * 4])], ["bucket", "held", "numbers", "places", "data"])
+            for task, at in tasks.deal(held[:, 0], numbers):
+                out = task, *(a[at].tobytes() for a in (held, numbers.astype("<u4"), places.astype("<f4"), x))
+                yield pa.RecordBatch.from_arrays([pa.array([c], kind) for c, kind in zip(out, [pa.int64(), *[pa.binary()] * 4])], ["task", "held", "numbers", "places", "data"])
 
     def compare(rows: pa.Table) -> pa.Table:
-        """Links whose first common list is in this bucket: summed for each vector, and as a forest."""
+        """Links whose first common list is this task's: summed for each vector, and as a forest."""
         held, numbers, places, data = (b"".join(rows[c].to_pylist()) for c in ("held", "numbers", "places", "data"))
         held = np.frombuffer(held, "<i8").reshape(-1, 2)
         numbers = np.frombuffer(numbers, "<u4").reshape(len(held), -1).astype(np.int64)
         places, x = np.frombuffer(places, "<f4").reshape(len(held), -1), np.frombuffer(data).reshape(len(held), -1)
         norms = np.linalg.norm(x, axis=1)
-        owner, column = np.nonzero(numbers % buckets == rows["bucket"][0].as_py())
+        task = rows["task"][0].as_py()
+        owner, column = np.nonzero(tasks.entries(task, numbers))
         by = np.lexsort((places[owner, column], numbers[owner, column]))
         owner, column = owner[by], column[by]
         links, a, b = np.zeros(len(held), np.int64), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for p, q in window_pairs(numbers[owner, column], places[owner, column], window):
+            own = tasks.pairs(task, held[:, 0], owner[p], owner[q])
+            p, q = p[own], q[own]
             i, j, here = owner[p], owner[q], numbers[owner[p], column[p]]
             count, first = collisions(numbers, places, i, j, window)
             on = (count >= least_collisions) & (first == here)
@@ -141,8 +210,8 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.95, least_collisi
         none = np.full(len(some), -1)
         return pa.table({"a": np.concatenate([held[some, 0], *a]), "b": pa.array(np.concatenate([none, *b]), mask=np.arange(len(some) + len(a[0])) < len(some)), "n": np.concatenate([links[some], np.zeros(len(a[0]), np.int64)])})
 
-    found = classes.mapInArrow(deal, "bucket long, held binary, numbers binary, places binary, data binary")
-    found = stored(found.groupBy("bucket").applyInArrow(compare, "a long, b long, n long"), "vector-links")
+    found = classes.mapInArrow(deal, "task long, held binary, numbers binary, places binary, data binary")
+    found = stored(found.groupBy("task").applyInArrow(compare, "a long, b long, n long"), "vector-links")
     counts = found.where("b is null").groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("n"))
     roots = components(found.where("b is not null").select("a", "b")).select(F.col("node").alias("class"), "root")
     joined = classes.join(counts, "class", "left").join(roots, "class", "left")

@@ -236,6 +236,31 @@ def test_vector_links_and_search_equal_brute_force(spark):
     assert all(r["score"] == pytest.approx(scores[r["query_id"], r["vec_id"]]) for r in got)
 
 
+def test_large_groups_of_near_copies_are_compared_in_blocks(spark):
+    rng = np.random.default_rng(9)
+    data = np.concatenate([rng.standard_normal(16) + 0.01 * rng.standard_normal((300, 16)), rng.standard_normal((100, 16))])
+    units = data / np.linalg.norm(data, axis=1)[:, None]
+    want = ((units @ units.T >= 0.95).sum(axis=1) - 1).tolist()
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(data.tolist())], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in vector_links.linked_vectors(table, block_rows=60).collect()}
+    assert [found[i]["n_links"] for i in range(400)] == want and {found[i]["component_id"] for i in range(300)} == {0}
+
+
+def test_no_task_gets_more_than_two_blocks_of_a_long_list():
+    ids, numbers = np.arange(3000), np.tile([5, 9], (3000, 1))
+    tasks = vector_links.Tasks.of(64, {5: 3000, 9: 3000}, 300)
+    dealt = {}
+    for task, rows in tasks.deal(ids, numbers):
+        dealt.setdefault(task, []).extend(rows.tolist())
+    assert len(dealt) == 2 * 55 and max(map(len, dealt.values())) < 800
+    pairs = np.zeros((3000, 3000), np.int8)
+    for task, rows in dealt.items():
+        i, j = (x.ravel() for x in np.meshgrid(rows, rows))
+        on = tasks.pairs(task, ids, i, j)
+        pairs[i[on], j[on]] += 1
+    assert (pairs == 2).all()  # once for each of the two lists
+
+
 def test_search_spreads_queries_with_regular_ids(spark):
     rows = [(64 * i, v) for i, v in made_up_vectors()[:300]]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
