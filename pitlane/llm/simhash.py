@@ -170,6 +170,19 @@ def fingerprint_links(prints: DataFrame, bits: int, subtrie_size: int) -> DataFr
     return blocks.groupBy("pair").applyInPandas(walk, "a long, b long")
 
 
+def rooted_fingerprints(docs: DataFrame, shingle_words: int, bits: int, subtrie_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id, f, text_hash``, and each fingerprint's ``f, root, component_id``; a root names one component."""
+    prints = with_fingerprint(docs.select("doc_id", "text"), "f", shingle_words).select("doc_id", "f", F.xxhash64("text").alias("text_hash"))
+    prints = stored(prints, "fingerprints")
+    first = prints.groupBy("f").agg(F.min("doc_id").alias("first_id"))
+    links = fingerprint_links(first, bits, subtrie_size)
+    roots = components(links)
+    rooted = first.join(roots, first["f"] == roots["node"], "left").select("f", "first_id", F.coalesce("root", "f").alias("root"))
+    rooted = stored(rooted, "fingerprint-roots")
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints, rooted.join(smallest, "root").select("f", "root", "component_id")
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, bits: int = 2, subtrie_size: int = 1 << 14) -> DataFrame:
     """``docs(doc_id, text)`` as ``doc_id, fingerprint, component_id``, one row per input row.
 
@@ -179,25 +192,20 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, bits: int = 2, subtr
     zero and links like any other.  Repeated rows stay; a NULL ``doc_id`` stays
     NULL and takes part in its component without naming it.
     """
-    prints = stored(with_fingerprint(docs.select("doc_id", "text"), "f", shingle_words).select("doc_id", "f"), "fingerprints")
-    first = prints.groupBy("f").agg(F.min("doc_id").alias("first_id"))
-    links = fingerprint_links(first, bits, subtrie_size)
-    roots = components(links)
-    rooted = first.join(roots, first["f"] == roots["node"], "left").select("f", "first_id", F.coalesce("root", "f").alias("root"))
-    rooted = stored(rooted, "fingerprint-roots")
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("f", "component_id")
+    prints, named = rooted_fingerprints(docs, shingle_words, bits, subtrie_size)
     return prints.join(named, "f").select("doc_id", F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, bits: int = 2) -> DataFrame:
     """``docs`` with one row of each group of near copies, the one with the smallest ``doc_id``.
 
-    Of rows that repeat that ``doc_id``, one stays.  A document without an id can't be
-    told from others and stays.
+    Of a group's rows that share that ``doc_id``, one stays; texts of other groups may have
+    the same ``doc_id`` and stay too.  A document without an id can't be told from others
+    and stays.
     """
-    groups = simhash_groups(docs, shingle_words, bits)
-    first = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "first-of-group")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    kept = docs.join(first, "doc_id", "left_semi").select(*docs.columns, rank.alias("_rank"))
-    return kept.where("_rank = 1").select(*docs.columns).union(docs.where("doc_id is null"))
+    prints, named = rooted_fingerprints(docs, shingle_words, bits, subtrie_size=1 << 14)
+    first = prints.join(named, "f").where("doc_id = component_id").groupBy("root", "doc_id").agg(F.min("text_hash").alias("_text_hash"))
+    first = stored(first.select("doc_id", "_text_hash"), "first-of-group")
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text")).join(first, ["doc_id", "_text_hash"], "left_semi")
+    rank = F.row_number().over(Window.partitionBy("doc_id", "_text_hash").orderBy("doc_id"))
+    return hashed.withColumn("_rank", rank).where("_rank = 1").select(*docs.columns).union(docs.where("doc_id is null"))

@@ -65,6 +65,12 @@ def test_simhash_groups_equal_brute_force(docs):
     assert sorted(kept, key=str) == sorted({c for _, _, c in want} | {None}, key=str)
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    other, copied = made_up(7), made_up(8)
+    docs = spark.createDataFrame([(1, other), (1, copied), (2, copied), (3, copied), (1, other)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.one_of_each(docs).collect())) == sorted([(1, other), (1, copied)])
+
+
 def test_trie_links_equal_brute_force():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**64, 200, dtype=np.uint64)
