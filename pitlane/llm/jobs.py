@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import language, packing, repeated_spans, simhash, token_files, token_totals, url_rules, vector_links, vector_search, word_bpe
+from pitlane.llm import benchmark_overlap, hard_negatives as negatives, language, packing, repeated_spans, simhash, token_files, token_totals, url_rules, vector_links, vector_search, word_bpe
+from pitlane.llm import word_runs as runs
 from pitlane.llm.tables import fresh_dir, table, tokenizer_file
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -86,3 +87,32 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's number of near duplicates and its group of them, at a cosine of 0.95 or more."""
     return vector_links.linked_vectors(table(spark, folder, "embeddings"), least_cosine=0.95)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in the benchmark too, in stretches of ten words or more."""
+    docs, items = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark")
+    found = benchmark_overlap.with_overlaps(docs, items, "found", window=10)
+    hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    names = F.array_join(F.array_sort(F.transform("found.items", lambda x: x.cast("string"))), ",")
+    return found.select("doc_id", "found.n_words", hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the longest one, and digests of all runs and of the text without the repeats."""
+    found = runs.with_runs(docs, "found", least_length=12).select("doc_id", "found.*")
+    # The longest first, then the earliest, then the shortest period.
+    order = F.transform("runs", lambda r: F.struct((-r["length"]).alias("rest"), r["start"].alias("start"), r["period"].alias("period")))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.array_min(order).alias("top"),
+                         F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    length = -F.col("top.rest")
+    return found.select("doc_id", "n_runs", "top.start", length.alias("length"), "top.period",
+                        F.expr("-1000 * top.rest div top.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Five positives of every hundredth vector, and for each the five hardest vectors of other labels; for whole-numbered vectors."""
+    found = negatives.mine(vectors, vectors.where("vec_id % 100 = 0"), positives=5, negatives=5, least_percent=80)
+    return found.withColumns({c: F.col(c).cast("long") for c in ("positive_score", "negative_score")})

@@ -18,7 +18,8 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as rows of doubles."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return flat.reshape(len(column), len(flat) // max(len(column), 1))
 
 
 def sampled(vectors: DataFrame, most: int) -> DataFrame:
@@ -31,3 +32,9 @@ def sampled(vectors: DataFrame, most: int) -> DataFrame:
 def sample(vectors: DataFrame, column: str, most: int) -> np.ndarray:
     """What ``sampled`` chooses of a column, as an array."""
     return matrix(sampled(vectors, most).select(column).toArrow()[column])
+
+
+def of_one_length(vectors: DataFrame, column: str) -> DataFrame:
+    """The vectors of the table's most common length (of equally common ones the greatest); others can't be compared with them."""
+    lengths = vectors.groupBy(F.size(column).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    return vectors.where(F.size(column) == lengths["length"]) if lengths else vectors
