@@ -37,13 +37,16 @@ def run_id_column() -> F.Column:
     return F.substring(F.sha2(text, 256), 1, 32)
 
 
-def record_runs(runs: DataFrame, out_dir: str) -> DataFrame:
-    """Upsert run records (experiment, parameters, metrics, ...) into ``out_dir``/runs."""
-    path = f"{out_dir}/runs"
+def recorded_runs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current run records under ``out_dir``."""
+    return sinks.read_run_table(spark, f"{out_dir}/runs", RUN_KEY)
+
+
+def record_runs(runs: DataFrame, out_dir: str) -> None:
+    """Merge run records (experiment, parameters, metrics, ...) into ``out_dir``/runs."""
     records = runs.withColumn("run_id", run_id_column()).select(
         "experiment", "run_id", "run_name", "reg_param", "elastic_net_param", "fit_intercept", "n_test", *METRICS, "model_path")
-    sinks.write_run_table(records, path, RUN_KEY)
-    return runs.sparkSession.read.parquet(path)
+    sinks.write_run_table(records, f"{out_dir}/runs", RUN_KEY)
 
 
 def keep_models(test_rows: DataFrame, models: dict[str, tuple[str, ElasticNetModel]], out_dir: str,
@@ -137,8 +140,7 @@ def run_record_append(spark: SparkSession, base_dir: str, out_dir: str | None =
     out_dir = out_dir or fresh_dir(spark, "run-records")
     sweep_job(spark, base_dir, out_dir)
     sweep_job(spark, base_dir, out_dir)
-    table = spark.read.parquet(f"{out_dir}/runs")
-    return table.where(F.col("experiment") == EXPERIMENT).select(
+    return recorded_runs(spark, out_dir).where(F.col("experiment") == EXPERIMENT).select(
         "experiment", "run_id", "reg_param", "elastic_net_param", "fit_intercept", "rmse")
 
 
@@ -164,7 +166,7 @@ def grid_best_test_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hold-out winner refitted on all train rows: its parameters and test RMSE, as recorded with the run."""
     out_dir = fresh_dir(spark, "grid-best")
     grid_search_job(spark, base_dir, out_dir, keep_candidates=False)
-    runs = spark.read.parquet(f"{out_dir}/runs").where(F.col("experiment") == "grid-search")
+    runs = recorded_runs(spark, out_dir).where(F.col("experiment") == "grid-search")
     return runs.select("reg_param", "fit_intercept", "elastic_net_param", F.col("rmse").alias("test_rmse"))
 
 

@@ -39,6 +39,12 @@ def pit_stops_stream_merge(spark: SparkSession, base_dir: str, out_dir: str | No
                                            "milliseconds")
 
 
+def lap_stream_silent_cars(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cars that stayed away from the line for more than three minutes while their race went on."""
+    out_dir = feeds.run_silence_stream(spark, base_dir, out_dir or fresh_dir(spark, "silent-cars"))
+    return feeds.read_silences(spark, out_dir).select("raceId", "driverId", "silent_from", "last_lap", "resumed_at")
+
+
 # --- expected results, stated as DuckDB SQL over the same tables ------------------------------
 
 LAP_STREAM_RACE_PROGRESS_SQL = (
@@ -60,3 +66,12 @@ PIT_STOPS_STREAM_MERGE_SQL = (
     "WITH r AS (SELECT *, row_number() OVER (PARTITION BY raceId, driverId, stop ORDER BY lap DESC NULLS LAST, "
     "time DESC NULLS LAST, duration DESC NULLS LAST, milliseconds DESC NULLS LAST) AS rn FROM pit_stops) "
     "SELECT raceId, driverId, stop, lap, time, duration, milliseconds FROM r WHERE rn = 1")
+
+LAP_STREAM_SILENT_CARS_SQL = (
+    "WITH c AS (SELECT raceId, driverId, crossed_at, max(lap) AS lap FROM lap_times GROUP BY ALL), "
+    "n AS (SELECT raceId, driverId, crossed_at AS silent_from, "
+    "max(lap) OVER (PARTITION BY raceId, driverId ORDER BY crossed_at) AS last_lap, "
+    "lead(crossed_at) OVER (PARTITION BY raceId, driverId ORDER BY crossed_at) AS resumed_at, "
+    "max(crossed_at) OVER (PARTITION BY raceId) AS race_end FROM c) "
+    "SELECT raceId, driverId, silent_from, last_lap, resumed_at FROM n WHERE race_end > silent_from + INTERVAL 180 SECONDS "
+    "AND (resumed_at IS NULL OR resumed_at > silent_from + INTERVAL 180 SECONDS)")

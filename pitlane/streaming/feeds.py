@@ -10,6 +10,10 @@ and per-race ten-minute pace windows.  Because the merge is idempotent and
 the stream's offsets are checkpointed, a stream stopped at any point and
 restarted ends with the same tables, and replaying a batch changes nothing.
 
+Silent cars (``run_silence_stream``): every crossing of the line is kept, and after each
+batch the silences of the races that it touched are worked out anew.  So a silence is
+reported while the race goes on, and a late row that disproves one removes it.
+
 Late rows (``run_late_rows_stream``) are a stateless filter appended to a
 quarantine table through the exactly-once file sink.
 
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitlane.functions.times import seconds_between
-from pitlane.operators import laps
+from pitlane.operators import laps, track
 from pitlane.sources import sinks
 
 LAP_SCHEMA = T.StructType([
@@ -167,3 +171,42 @@ def run_pit_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: st
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return path
+
+
+CROSSING_KEY = ["raceId", "driverId", "crossed_at"]
+
+
+def reduce_crossings(rows: DataFrame) -> DataFrame:
+    """One row per car and crossing, with the highest lap reported for it."""
+    return rows.groupBy(*CROSSING_KEY, sinks.BUCKET).agg(F.max("lap").alias("lap"))
+
+
+def silence_batch_merger(out_dir: str, seconds: int = 180, buckets: int = 64):
+    """The foreachBatch function: keep a batch's crossings, then replace the reports of the buckets that it touched."""
+    path = f"{out_dir}/crossings"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        touched = sinks.merge_into(batch.select(*CROSSING_KEY, "lap"), path, CROSSING_KEY, reduce_crossings, buckets, bucket_cols=["raceId"])
+        if touched:
+            crossings = sinks.read_merged(batch.sparkSession, path, reduce_crossings, touched)
+            # A row without a race for each touched bucket, so that one whose last silence was disproved is replaced too.
+            marks = batch.sparkSession.createDataFrame([(b,) for b in touched], f"{sinks.BUCKET} int")
+            sinks.rewrite_buckets(track.silences(crossings, seconds).unionByName(marks, allowMissingColumns=True), f"{out_dir}/silences")
+
+    return merge
+
+
+def read_silences(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The silences known so far."""
+    return spark.read.parquet(f"{out_dir}/silences").where("raceId is not null")
+
+
+def run_silence_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: str = LAP_FEED,
+                       max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, seconds: int = 180, buckets: int = 64) -> str:
+    """Report silent cars over everything available, then stop; a later run goes on from there.  Returns ``out_dir``."""
+    feed = read_feed(spark, folder, file_glob, LAP_SCHEMA, max_files_per_trigger)
+    query = (feed.writeStream.foreachBatch(silence_batch_merger(out_dir, seconds, buckets))
+             .option("checkpointLocation", f"{out_dir}/_checkpoints/silences")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return out_dir

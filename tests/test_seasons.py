@@ -42,7 +42,7 @@ def test_forecast_by_brute_force(spark, sf001):
 def test_leaderboard(spark, sf001, scratch):
     board = {r["model"]: r for r in artifact_jobs.model_leaderboard(spark, sf001, scratch).collect()}
     artifact_jobs.model_leaderboard(spark, sf001, scratch)
-    runs = spark.read.parquet(os.path.join(scratch, "runs"))
+    runs = artifact_jobs.recorded_runs(spark, scratch)
     assert len(board) == 15 == runs.count() == runs.select("run_id").distinct().count()
     train, test = (part(load_split_rows(spark, sf001)).toPandas() for part in (in_train, in_test))
     y = test["positionOrder"].to_numpy(float)

@@ -1,5 +1,6 @@
 """Saved models, run tables, CSV artifacts and key-merged tables."""
 
+import glob
 import os
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitlane.plans import artifact_jobs, model_jobs
 from pitlane.plans.common import fit_on_train, load_split_rows, in_test
+from pitlane.sources import sinks
 from pitlane.sources.models import load_model, save_model
 from pitlane.sources.tables import read_table
 
@@ -30,7 +32,7 @@ def test_run_table_rerun_is_idempotent(spark, sf001, scratch):
     assert len({r["run_id"] for r in table}) == 11
     sweep = {r["elastic_net_param"]: r["rmse"] for r in artifact_jobs.mixing_sweep_runs(spark, sf001).collect()}
     assert all(r["rmse"] == pytest.approx(sweep[r["elastic_net_param"]]) for r in table)
-    assert os.path.isdir(os.path.join(out, "runs", "experiment=elastic-net-position"))
+    assert glob.glob(os.path.join(out, "runs", "*", "experiment=elastic-net-position"))
 
 
 def test_scored_rows_csv(spark, sf001, scratch):
@@ -93,6 +95,45 @@ def test_interrupted_merge_loses_nothing(spark, odd, scratch):
 def test_baseline_and_sweep_share_a_run_table(spark, sf001, scratch):
     artifact_jobs.baseline_job(spark, sf001, scratch)
     fits = artifact_jobs.sweep_job(spark, sf001, scratch).collect()
-    runs = spark.read.parquet(os.path.join(scratch, "runs")).collect()
+    runs = artifact_jobs.recorded_runs(spark, scratch).collect()
     assert len(runs) == 12 and {r["run_id"] for r in fits} < {r["run_id"] for r in runs}
     assert all(r[m] is not None for r in runs for m in ("rmse", "mse", "mae", "r2"))
+
+
+def test_merge_during_a_compaction_stays(spark, scratch, monkeypatch):
+    """A merge that starts before a compaction and ends after it is kept, though its folder's name sorts first."""
+    def merge(*keys, **options):
+        rows = spark.createDataFrame([(k, f"row {k}") for k in keys], "id long, text string")
+        sinks.merge_into(rows, scratch + "/table", ["id"], lambda df: df.dropDuplicates(["id"]), 4, **options)
+
+    def ids():
+        return sorted(r["id"] for r in sinks.read_merged(spark, scratch + "/table", lambda df: df.dropDuplicates(["id"])).collect())
+
+    merge(1)
+    begun = sinks.time.time_ns()
+    merge(2)
+    merge(3, compact_after=2)  # writes the first two merges as one
+    assert ids() == [1, 2, 3]
+    monkeypatch.setattr(sinks.time, "time_ns", lambda: begun)
+    merge(4)
+    assert ids() == [1, 2, 3, 4]
+    monkeypatch.undo()
+    merge(5, compact_after=2)
+    assert ids() == [1, 2, 3, 4, 5]
+
+
+def test_interrupted_run_record_keeps_earlier_ones(spark, scratch):
+    def write(name, rmse):
+        runs = spark.createDataFrame([("e", name, rmse)], "experiment string, run_name string, rmse double")
+        sinks.write_run_table(runs, scratch + "/runs", ["experiment", "run_name"])
+
+    def runs():
+        return sorted((r["run_name"], r["rmse"]) for r in sinks.read_run_table(spark, scratch + "/runs", ["experiment", "run_name"]).collect())
+
+    write("a", 1.0)
+    write("b", 2.0)
+    write("a", 3.0)
+    assert runs() == [("a", 3.0), ("b", 2.0)]
+    newest = max(glob.glob(scratch + "/runs/batch=*"))
+    os.remove(newest + "/_SUCCESS")  # as if the write had been cut short
+    assert runs() == [("a", 1.0), ("b", 2.0)]

@@ -128,10 +128,10 @@ def test_folds_and_groups_from_one_aggregation(spark):
         assert r["n_fit"] == fit_mask.sum() and r["n_eval"] == held.sum()
 
 
-def test_empty_input_raises(spark):
-    df = spark.createDataFrame([], "a double, y double")
-    with pytest.raises(ValueError):
-        fit_model(df.where(F.lit(False)), ["a"], "y", Candidate(1.0, 1.0, True))
+def test_fit_on_no_rows_predicts_null(spark):
+    model = fit_model(spark.createDataFrame([], "a double, y double"), ["a"], "y", Candidate(1.0, 1.0, True))
+    assert model.coefficient_rows() == [("Intercept", None), ("a", None)]
+    assert model.transform(spark.createDataFrame([(1.0,)], "a double")).first()["prediction"] is None
 
 
 @pytest.mark.parametrize("fit_intercept", [True, False])

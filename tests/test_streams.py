@@ -100,3 +100,22 @@ def test_streams_read_folders_of_part_files(spark, odd, scratch):
                 stream_jobs.lap_stream_windowed_pace, stream_jobs.lap_stream_late_rows, stream_jobs.pit_stops_stream_merge):
         one, many = job(spark, odd), job(spark, base)
         assert one.count() and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+
+
+def test_silences_are_reported_early_and_corrected(spark, scratch):
+    feed_dir, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+
+    def arrive(*crossings):
+        """Rows of (driver, lap, seconds after the start), made up for the test."""
+        rows = spark.createDataFrame([(1, d, lap, t) for d, lap, t in crossings], "raceId long, driverId long, lap int, t long")
+        rows = rows.selectExpr("raceId", "driverId", "lap", "cast(null as int) as position", "'' as time", "0L as milliseconds",
+                               "timestamp_seconds(t) as crossed_at", "timestamp_seconds(t) as recorded_at")
+        rows.coalesce(1).write.mode("append").parquet(feed_dir)
+        feeds.run_silence_stream(spark, scratch, out, file_glob="fee[d]", buckets=4)
+        found = feeds.read_silences(spark, out).selectExpr("driverId", "unix_seconds(silent_from)", "last_lap", "unix_seconds(resumed_at)")
+        return sorted(map(tuple, found.collect()), key=str)
+
+    assert arrive((1, 1, 90), (2, 1, 95), (1, 2, 180)) == []
+    assert arrive((1, 3, 276)) == [(2, 95, 1, None)]  # the race goes on without car 2
+    assert arrive((2, 2, 275), (2, 2, 275)) == []  # a late row: it was there after exactly 180 seconds
+    assert arrive((1, 4, 600), (2, 3, 900)) == [(1, 276, 3, 600), (1, 600, 4, None), (2, 275, 2, 900)]
