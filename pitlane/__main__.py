@@ -21,10 +21,11 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the package by name: the public (spark, folder) functions of the plan modules."""
     import inspect
 
-    from pitlane.plans import artifact_jobs, lap_jobs, model_jobs, race_jobs, results_jobs, run_jobs, season_jobs, stream_jobs, track_jobs
+    from pitlane.plans import artifact_jobs, forecast_jobs, insight_jobs, lap_jobs, model_jobs, race_jobs, results_jobs, run_jobs, season_jobs, stream_jobs, track_jobs
 
     found: dict[str, Callable] = {}
-    for module in (results_jobs, lap_jobs, race_jobs, run_jobs, model_jobs, artifact_jobs, season_jobs, stream_jobs, track_jobs):
+    for module in (results_jobs, lap_jobs, race_jobs, run_jobs, model_jobs, artifact_jobs, season_jobs, stream_jobs, track_jobs,
+                   forecast_jobs, insight_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "base_dir"]:

@@ -30,6 +30,10 @@ EXPERIMENT = "elastic-net-position"
 RUN_KEY = ["experiment", "run_name", "reg_param", "elastic_net_param", "fit_intercept"]
 
 
+# What only some runs have: other kinds of models' parameters as JSON, and how well predicted orders agree with actual ones.
+OPTIONAL_RUN_COLUMNS = {"settings": "string", "rank_correlation": "double"}
+
+
 def run_id_column() -> F.Column:
     """A stable run id derived from the experiment, the run's name and its parameters."""
     text = F.concat_ws("|", F.col("experiment"), F.col("run_name"), F.format_number(F.col("reg_param"), 6),
@@ -44,8 +48,12 @@ def recorded_runs(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def record_runs(runs: DataFrame, out_dir: str) -> None:
     """Merge run records (experiment, parameters, metrics, ...) into ``out_dir``/runs."""
+    for column, kind in OPTIONAL_RUN_COLUMNS.items():
+        if column not in runs.columns:
+            runs = runs.withColumn(column, F.lit(None).cast(kind))
     records = runs.withColumn("run_id", run_id_column()).select(
-        "experiment", "run_id", "run_name", "reg_param", "elastic_net_param", "fit_intercept", "n_test", *METRICS, "model_path")
+        "experiment", "run_id", "run_name", "reg_param", "elastic_net_param", "fit_intercept", "n_test", *METRICS, "model_path",
+        *OPTIONAL_RUN_COLUMNS)
     sinks.write_run_table(records, f"{out_dir}/runs", RUN_KEY)
 
 
@@ -287,6 +295,12 @@ def corrected_results(results: DataFrame) -> DataFrame:
     return reduce_upserts(rows).select(*UPSERT_COLUMNS)
 
 
+def corrected_lines(results: DataFrame) -> DataFrame:
+    """The raw line behind the current one of each resultId."""
+    rows = upsert_rows(results).where(F.col("resultId").isNotNull())
+    return rows.groupBy("resultId").agg(F.max("_priority").alias("p")).select("p.raw.*")
+
+
 def upsert_results(results: DataFrame, path: str, buckets: int = 64) -> None:
     """Merge results lines into the table at ``path`` keyed by resultId.
 
