@@ -15,13 +15,12 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.tables import in_small_batches, return_memory, stored
-from pitlane.llm.tokens import byte_bpe
+from pitlane.llm.text_ids import text_ids
 
 Bin = list[int]
 
@@ -33,22 +32,30 @@ def cut(n: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32`` (and ``ids``, little-endian 32-bit) of every whole text."""
-    kind = "array<struct<piece:int,start:long,length:long,ids_crc32:long" + (",ids:binary>>" if with_ids else ">>")
-
-    @F.pandas_udf(kind)
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        end, bpe = np.array([end_id], "<u4").tobytes(), byte_bpe(tokenizer)
-        for texts in batches:
-            out = []
-            for ids in bpe.encode(texts):
+    """``doc_id, piece, start, length, ids_crc32`` (and ``ids``, little-endian 32-bit) of every whole text.
+
+    A NULL or empty text is one piece with the end id alone.  A text of more than ``capacity`` ids has several pieces, however
+    long it is.  Repeated rows have pieces each, and other columns are dropped.
+    """
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end, bpe = np.array([end_id], "<u4").tobytes(), text_ids(tokenizer)
+        for batch in batches:
+            rows, found = [], []
+            for k, ids in enumerate(bpe.encode(t.as_py() for t in batch["text"])):
                 ids += end
-                parts = [(k, start, n, ids[4 * start : 4 * (start + n)]) for k, (start, n) in enumerate(cut(len(ids) // 4, capacity))]
-                out.append([dict(piece=k, start=s, length=n, ids_crc32=zlib.crc32(x)) | ({"ids": x} if with_ids else {}) for k, s, n, x in parts])
-            yield pd.Series(out)
+                for piece, (start, n) in enumerate(cut(len(ids) // 4, capacity)):
+                    own = ids[4 * start : 4 * (start + n)]
+                    rows.append(k)
+                    found.append((piece, start, n, zlib.crc32(own), own if with_ids else None))
+            piece, start, length, crc, own = zip(*found) if found else [()] * 5
+            columns = [batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()), *(pa.array(c, pa.int64()) for c in (start, length, crc))]
+            columns += [pa.array(own, pa.binary())] if with_ids else []
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)])
             return_memory()
 
-    return in_small_batches(docs).select("doc_id", F.explode(pieces("text")).alias("p")).select("doc_id", "p.*")
+    kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(pieces, kind)
 
 
 def best_fit(bins: list[Bin], items: list[int], sizes: list[int], capacity: int) -> list[Bin]:
@@ -136,12 +143,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, island_size: int = 20_000, kee
     ``pieces`` has ``length`` (1 to ``capacity``) and any other columns but these
     two.  Every row is placed, repeated ones too, and offsets have no gaps.  An
     empty table gives an empty one.  Each round leaves only the pieces of bins
-    filled below ``keep_fill`` for the next, until one island holds them all.
+    filled below ``keep_fill`` for the next, until one island holds them all or mixing the
+    islands anew saves no more than one sequence in a thousand.
     """
     spark = pieces.sparkSession
     kind = pieces.drop("sequence_id", "offset").schema.simpleString()[7:-1]
     rest, placed, patterns, turn = stored(pieces.drop("sequence_id", "offset"), "pieces"), [], [], 0
-    columns = rest.columns
+    columns, held_in = rest.columns, None
     while True:
         islands = max(1, -(-rest.count() // island_size))
 
@@ -160,18 +168,16 @@ def pack(pieces: DataFrame, capacity: int = 2048, island_size: int = 20_000, kee
 
         dealt = rest.withColumn("_island", F.pmod(F.xxhash64(*columns, F.lit(turn)), F.lit(islands)))
         done = stored(dealt.groupBy("_island").applyInArrow(settle, f"{kind},sequence_id:long,offset:long,_settled:boolean,_fill:long"), "packed")
-        placed.append(done.where("_settled").select(*columns, "sequence_id", "offset"))
-        if islands == 1:
+        bins = done.agg(F.count_if(F.col("offset") == 0).alias("all"), F.count_if((F.col("offset") == 0) & ~F.col("_settled")).alias("left")).first()
+        final = islands == 1 or not bins["left"] or (held_in is not None and bins["all"] > 0.999 * held_in)
+        placed.append((done if final else done.where("_settled")).select(*columns, "sequence_id", "offset"))
+        if final:
             break
+        held_in = bins["left"]
         best = done.where("_settled").groupBy("sequence_id").agg(F.max("_fill").alias("fill"), F.sort_array(F.collect_list("length"), False).alias("pattern"))
         best = best.groupBy("pattern").agg(F.max("fill").alias("fill")).orderBy(F.desc("fill"), "pattern").limit(elites)
         patterns = [tuple(r["pattern"]) for r in best.collect()]
-        left = done.where("not _settled").select(*columns)
-        if (n := left.count()) > 0.9 * rest.count():
-            keep_fill = 0.0  # these lengths don't fill bins better: settle what is there
-        if not n:
-            break
-        rest, turn = left, turn + 1
+        rest, turn = done.where("not _settled").select(*columns), turn + 1
     out = placed[0]
     for more in placed[1:]:
         out = out.union(more)

@@ -14,6 +14,7 @@ from pitlane.llm import language, packing, repeated_spans, simhash, token_files,
 from pitlane.llm.components import components
 from pitlane.llm.suffixes import repeats, suffix_order
 from pitlane.llm.tables import tokenizer_file
+from pitlane.llm.text_ids import text_ids
 from pitlane.llm.tokens import ByteBpe
 
 BYTE_BPE = tokenizer_file("byte_bpe_50k.json")
@@ -104,6 +105,55 @@ def test_packing_places_every_piece(docs):
     assert len(places) <= -(-sum(r["length"] for r in packed) // 256) + 2
 
 
+def fewest(sizes, capacity):
+    """The fewest bins that hold all sizes, by trying every place for each."""
+    best = len(sizes)
+
+    def place(k, bins):
+        nonlocal best
+        if len(bins) >= best:
+            return
+        if k == len(sizes):
+            best = len(bins)
+            return
+        for b in sorted({x: i for i, x in enumerate(bins)}.values()):
+            if bins[b] + sizes[k] <= capacity:
+                place(k + 1, [*bins[:b], bins[b] + sizes[k], *bins[b + 1 :]])
+        place(k + 1, [*bins, sizes[k]])
+
+    place(0, [])
+    return best
+
+
+def test_packing_of_small_sets_is_near_the_best():
+    """The search is a heuristic: never over one bin more than needed, and rarely that."""
+    rng, more = np.random.default_rng(6), []
+    for seed in range(25):
+        sizes = sorted(rng.integers(5, 60, 9).tolist(), reverse=True)
+        more.append(len(packing.evolve(sizes, 100, [], seed)) - fewest(sizes, 100))
+    assert min(more) == 0 and max(more) <= 1 and sum(more) <= 3
+
+
+def test_islands_mix_until_nothing_is_saved(spark):
+    rng = np.random.default_rng(7)
+    lengths = [int(x) for x in rng.integers(30, 62, 600)]  # hardly a bin can be full
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long")
+    packed = packing.pack(pieces, capacity=100, island_size=60).collect()
+    assert sorted(r["doc_id"] for r in packed) == list(range(600))
+    used = len({r["sequence_id"] for r in packed})
+    alone = len(packing.best_fit([], sorted(range(600), key=lambda i: -lengths[i]), lengths, 100))
+    assert used <= alone * 1.03
+
+
+def test_both_libraries_give_the_same_ids():
+    tokenizer = Tokenizer.from_file(BYTE_BPE)
+    rng = random.Random(8)
+    texts = [f"a{chr(k)}b {chr(k)} {chr(k)}{chr(k)}1 \n{chr(k)}" for k in [*range(0x300), 0x2003, 0x4E00, 0x1F600]]
+    texts += ["".join(rng.choices("ab '1sé,\n\t", k=50)) for _ in range(500)] + ["x <|endoftext|> y", "a" * 3000, " " * 3000, "", None]
+    for text, ids in zip(texts, text_ids(BYTE_BPE).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_genetic_packing_beats_best_fit():
     sizes = np.random.default_rng(3).integers(500, 1100, 800).tolist()
     first = packing.best_fit([], sorted(range(800), key=lambda i: -sizes[i]), sizes, 2048)
