@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.tables import in_small_batches, stored
 
-LETTER = re.compile(r"[^\W\d_]")
+WORDLIKE = re.compile(r"[^\W\d_]")  # letters, and numerals such as fractions
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 #: Bytes that are no letters (ASCII marks, digits, white space) all count as a space.
 BLANKS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -27,7 +27,7 @@ BLANKS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``slots`` has a bit per language; ``chance`` is each language's false-positive rate."""
+    """``slots`` has a bit per language, in as many columns as that takes; ``chance`` is each language's false-positive rate."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
@@ -60,7 +60,6 @@ def train(labelled: DataFrame, most_rows: int = 50_000, share: float = 2e-5, bit
     that have no more.  They are chosen by a hash of ``doc_id``, if there is one, and text,
     so copies of a text are chosen apart.  An n-gram belongs to a language if it makes up at least ``share`` of the n-grams
     seen in it, so the filter holds at most ``1 / share`` of them a language.
-    Up to 64 languages.
     """
     key = F.xxhash64(*(c for c in ("doc_id", "text") if c in labelled.columns))
     labelled = labelled.where("text is not null and lang is not null")
@@ -83,25 +82,27 @@ def train(labelled: DataFrame, most_rows: int = 50_000, share: float = 2e-5, bit
     used = counted.join(F.broadcast(total), "lang").where(F.col("n") >= F.greatest(F.lit(2), share * F.col("total")))
     found = used.select("lang", "gram").toPandas()  # 1 / share rows a language at most
     languages = tuple(sorted(found["lang"].unique()))
-    if len(languages) > 64:
-        raise ValueError("a filter holds up to 64 languages")
-    slots, chance = np.zeros(1 << bits, np.uint64), np.zeros(len(languages))
+    slots, chance = np.zeros((1 << bits, max(1, -(-len(languages) // 64))), np.uint64), np.zeros(len(languages))
     for k, lang in enumerate(languages):
         places = np.concatenate(slots_of(found["gram"][found["lang"] == lang].to_numpy(), bits))
-        slots[places] |= np.uint64(1 << k)
+        slots[places, k // 64] |= np.uint64(1 << k % 64)
         chance[k] = (len(np.unique(places)) / len(slots)) ** len(MIXERS)
-    narrow = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= 8 * t().itemsize)
+    narrow = next((t for t in (np.uint8, np.uint16, np.uint32) if len(languages) <= 8 * t().itemsize), np.uint64)
     return LanguageFilter(languages, slots.astype(narrow), chance)
 
 
+def has_letter(text: str) -> bool:
+    return any(m.group().isalpha() for m in WORDLIKE.finditer(text))
+
+
 def identify(text: str | None, model: LanguageFilter) -> tuple[str, float]:
     """A text's language and the corrected share of its n-grams that belong to it."""
-    if not text or not model.languages or not LETTER.search(text):
+    if not text or not model.languages or not has_letter(text):
         return "und", 0.0
     grams = ngrams(text)
-    bits = model.slots.size.bit_length() - 1
+    bits = len(model.slots).bit_length() - 1
     sets = np.bitwise_and(*(model.slots[at] for at in slots_of(grams, bits)))
-    hits = np.array([np.count_nonzero(sets & sets.dtype.type(1 << k)) for k in range(len(model.languages))])
+    hits = np.array([np.count_nonzero(sets[:, k // 64] & sets.dtype.type(1 << k % 64)) for k in range(len(model.languages))])
     rates = np.clip((hits / max(len(grams), 1) - model.chance) / (1 - model.chance), 0, 1)
     best = int(rates.argmax())
     return model.languages[best], float(rates[best])

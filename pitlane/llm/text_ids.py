@@ -5,18 +5,15 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import tiktoken
 
-from pitlane.llm.tokens import byte_bpe
+from pitlane.llm.tokens import RECENT, byte_bpe
 
 #: Where byte-level tokenizers cut a text before merging: short English endings, letters, digits, other marks, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters added to Unicode over the years, which libraries of different age take for letters or not.
-RECENT = re.compile("[^\x00-ɏ]")
 
 
 def byte_letters() -> dict[str, int]:

@@ -19,8 +19,10 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pitlane.llm.tables import in_small_batches, return_memory
+from pitlane.llm.tokens import RECENT
 
 MEMO_ENTRIES = 1_500_000
 NEVER = np.iinfo(np.int64).max
@@ -46,6 +48,8 @@ class WordBpe:
         self.angled = all("<" in t for t in self.special)
         self.words = regex.compile(held["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = {b: c for b, c in enumerate(byte_letters())}
+        self.bytes = {c: b for b, c in self.letters.items()}
+        self.library = Tokenizer.from_file(path)
         self.longest = max(map(len, self.vocab))
         self.tokens = np.empty(1 + max([*self.vocab.values(), *self.special.values()]), object)
         for text, i in [*self.vocab.items(), *self.special.items()]:
@@ -137,12 +141,18 @@ class WordBpe:
         failing = set(owner[inside[~apart[back]]].tolist())
         return [self.merge(spelled[k]) if k in failing or p is None else p for k, p in enumerate(proposed)]
 
-    def pieces(self, text: str) -> list[str]:
-        """A text's words in order; special tokens stay as they are, behind a NUL."""
-        found = []
+    def pieces(self, text: str) -> list[str | int]:
+        """A text's words in order, and the ids of its special tokens.
+
+        Words with recent characters are cut by the tokenizers library, which may know other ones than this one's patterns.
+        """
+        found: list[str | int] = []
         for k, part in enumerate(self.special_at.split(text) if "<" in text or not self.angled else [text]):
             if k % 2:
-                found.append("\0" + part)
+                found.append(self.special[part])
+            elif RECENT.search(part):
+                cut = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
+                found += [bytes(map(self.bytes.__getitem__, w)).decode() for w, _ in cut]
             elif part:
                 part = part if part.isascii() else unicodedata.normalize("NFC", part)
                 if "\u03a3" in part:  # a capital sigma's lower case doesn't depend on its place here
@@ -160,11 +170,8 @@ class WordBpe:
             self.memo.clear()
         new = list({c for chunks in split for c in chunks}.difference(self.memo))
         words = [self.pieces(c) for c in new]
-        known: dict[str, list[int]] = {}
-        for group in words:
-            for w in group:
-                known[w] = [self.special[w[1:]]] if w[0] == "\0" else []
-        plain = [w for w, ids in known.items() if not ids]
+        known: dict[str | int, list[int]] = {w: [w] if isinstance(w, int) else [] for group in words for w in group}
+        plain = [w for w in known if isinstance(w, str)]
         for k in range(0, len(plain), 50_000):
             known.update(zip(plain[k : k + 50_000], self.encode_words(plain[k : k + 50_000])))
         for chunk, group in zip(new, words):

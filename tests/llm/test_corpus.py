@@ -227,6 +227,38 @@ def test_address_rules(spark):
     assert {r["url"]: tuple(r["host"]) for r in rows} == cases
 
 
+def test_a_hundred_languages_equal_exact_sets(spark):
+    """The filter picks the language that shares the most n-grams, as sets of them would."""
+    rng = random.Random(9)
+    alphabets = {f"l{k:03d}": "".join(rng.sample("abcdefghijklmnopqrstuvwxyz", 8)) for k in range(100)}  # made-up languages
+    prose = lambda lang, n: " ".join("".join(rng.choices(alphabets[lang], k=4)) for _ in range(n))
+    rows = [(f"{prose(lang, 400)}", lang) for lang in alphabets for _ in range(2)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    grams = {lang: set() for lang in alphabets}
+    for text, lang in rows:
+        seen, counts = np.unique(np.concatenate([language.ngrams(t) for t, other in rows if other == lang]), return_counts=True)
+        grams[lang] = set(seen[counts >= 2].tolist())
+    asked, same = [(lang, prose(lang, 60)) for lang in alphabets], 0
+    for lang, text in asked:
+        own = language.ngrams(text).tolist()
+        same += language.identify(text, model)[0] == max(sorted(grams), key=lambda k: sum(g in grams[k] for g in own))
+    assert len(model.languages) == 100 and same >= 97  # a filter errs now and then between close ones
+
+
+def test_numerals_are_no_language(spark):
+    model = language.train(spark.createDataFrame([("the other one", "en")] * 3, "text string, lang string"))
+    assert language.identify("½ ② ² 12", model) == ("und", 0.0) and language.identify("½ the", model)[0] == "en"
+
+
+def test_word_bpe_of_every_kind_of_character():
+    path = tokenizer_file("word_bpe_49k.json")
+    library, bpe = Tokenizer.from_file(path), word_bpe.WordBpe(path)
+    codes = [k for k in range(0x20000) if not 0xD800 <= k < 0xE000 and (k < 0x400 or k % 7 == 0)]
+    texts = [f"a{chr(k)}b {chr(k)} 1{chr(k)}" for k in codes] + ["\0", "a\0 <|endoftext|>\0b"]
+    for text, ids in zip(texts, bpe.encode_batch(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_word_bpe_equals_the_library(docs):
     ids, tokenizer = encoded("word_bpe_49k.json")
     for r in word_bpe.encoded(docs, "coded", tokenizer_file("word_bpe_49k.json")).collect():
