@@ -141,6 +141,11 @@ def fingerprint_links(prints: DataFrame, bits: int, subtrie_size: int) -> DataFr
     nodes = subtries({r[0]: r[1] for r in prints.groupBy(top).count().collect()}, subtrie_size)  # 65536 rows at most
     pairs = np.array(subtrie_pairs(nodes, bits), np.int64).reshape(-1, 2)
     starts = np.array([p << (TOP_BITS - d) for d, p in nodes], np.uint64)
+    part_of: list[list[tuple[int, int]]] = [[] for _ in nodes]  # each subtrie's pairs, and its side there
+    for k, pair in enumerate(pairs.tolist()):
+        for side, n in enumerate(pair):
+            if side == 0 or pair[0] != n:
+                part_of[n].append((k, side))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Send each subtrie's members to all pairs that it belongs to, as one block a pair."""
@@ -149,7 +154,7 @@ def fingerprint_links(prints: DataFrame, bits: int, subtrie_size: int) -> DataFr
             ends = np.searchsorted(f, np.append(starts[1:] << np.uint64(64 - TOP_BITS), 0)) if len(starts) > 1 else np.array([len(f)])
             ends[-1] = len(f)
             begins = np.append(0, ends[:-1])
-            out = [(k, side, f[begins[n] : ends[n]].tobytes()) for k, pair in enumerate(pairs) for side, n in enumerate(pair) if ends[n] > begins[n] and (side == 0 or pair[0] != n)]
+            out = [(k, side, f[begins[n] : ends[n]].tobytes()) for n in np.flatnonzero(ends > begins).tolist() for k, side in part_of[n]]
             yield pd.DataFrame(out, columns=["pair", "side", "members"])
 
     def walk(rows: pd.DataFrame) -> pd.DataFrame:
@@ -206,6 +211,6 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, bits: int = 2) -> DataF
     prints, named = rooted_fingerprints(docs, shingle_words, bits, subtrie_size=1 << 14)
     first = prints.join(named, "f").where("doc_id = component_id").groupBy("root", "doc_id").agg(F.min("text_hash").alias("_text_hash"))
     first = stored(first.select("doc_id", "_text_hash"), "first-of-group")
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text")).join(first, ["doc_id", "_text_hash"], "left_semi")
+    hashed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("_text_hash")).join(first, ["doc_id", "_text_hash"], "left_semi")
     rank = F.row_number().over(Window.partitionBy("doc_id", "_text_hash").orderBy("doc_id"))
-    return hashed.withColumn("_rank", rank).where("_rank = 1").select(*docs.columns).union(docs.where("doc_id is null"))
+    return hashed.withColumn("rank", rank).where("rank = 1").select("row.*").union(docs.where("doc_id is null"))
