@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.components import components, star_forest
 from pitlane.llm.tables import stored
-from pitlane.llm.vectors import matrix, usable
+from pitlane.llm.vectors import matrix, of_one_length, usable
 
-LISTS = 24
+#: Lists that a vector may be in: the fewest that reach the wanted recall are used.
+LISTS = (24, 32, 48, 64, 96)
 
 
 def directions(size: int, count: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,6 +53,40 @@ def furthest(units: np.ndarray, turn: np.ndarray, one: np.ndarray, two: np.ndarr
     return np.take_along_axis(numbers, by, axis=1), np.take_along_axis(sums, by, axis=1)
 
 
+@dataclass(frozen=True)
+class Plan:
+    """The directions, how many lists a vector is in, the window in a list, and the collisions that a pair needs to be compared."""
+
+    parts: tuple[np.ndarray, np.ndarray, np.ndarray]
+    lists: int
+    window: float
+    least: int
+
+    def places(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return furthest(vectors / np.linalg.norm(vectors, axis=1)[:, None], *self.parts, self.lists)
+
+
+def calibrated(width: int, total: int, least_cosine: float, recall: float, list_length: int, seed: int, pairs: int = 2000) -> Plan:
+    """The plan for ``total`` vectors that finds the share ``recall`` of random pairs at exactly the least cosine.
+
+    A larger table has more directions, so a pair shares fewer lists; then fewer collisions are asked for, or more lists used.
+    """
+    rng = np.random.default_rng(seed)
+    one, other = rng.standard_normal((2, pairs, width))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    other -= (one * other).sum(axis=1)[:, None] * one
+    other = least_cosine * one + math.sqrt(1 - least_cosine**2) * other / np.maximum(np.linalg.norm(other, axis=1), 1e-12)[:, None]
+    # Projections of a pair on a direction, whose halves have length 1 each, differ by more once in some 16,000 cases.
+    window = 4 * math.sqrt(2) * math.sqrt(2 - 2 * least_cosine) / math.sqrt(width)
+    for lists in LISTS:
+        parts = directions(width, max(lists, math.ceil(math.sqrt(total * lists / list_length))), seed)
+        numbers, places = furthest(np.concatenate([one, other]), *parts, lists)
+        met, _ = collisions(numbers, places, np.arange(pairs), np.arange(pairs, 2 * pairs), window)
+        if (least := int(np.quantile(met, 1 - recall, method="lower"))) > 0:
+            break
+    return Plan(parts, lists, window, max(least, 1))
+
+
 def collisions(numbers: np.ndarray, places: np.ndarray, i: np.ndarray, j: np.ndarray, window: float) -> tuple[np.ndarray, np.ndarray]:
     """How often each pair ``i, j`` collides over all lists, and the first list where it does."""
     count, first = np.zeros(len(i), np.int64), np.full(len(i), np.iinfo(np.int64).max)
@@ -134,40 +169,39 @@ class Tasks:
         return (own[i] != own[j]) | (a == b)
 
 
-def linked_vectors(vectors: DataFrame, least_cosine: float = 0.95, least_collisions: int = 3, list_length: int = 16, seed: int = 11, block_rows: int = 1 << 14) -> DataFrame:
+def linked_vectors(vectors: DataFrame, least_cosine: float = 0.95, recall: float = 0.99, list_length: int = 16, seed: int = 11, block_rows: int = 1 << 14) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors(vec_id, embedding)``.
 
-    Vectors link when their cosine in double precision is ``least_cosine`` or more.  Pairs
-    that collide in fewer than ``least_collisions`` of their 24 lists are not compared; at a
-    cosine of 0.95, 3 collisions find over 99% of pairs, and more of closer ones.  Equal
+    Vectors link when their cosine in double precision is ``least_cosine`` or more.  Only pairs
+    that collide often enough are compared; how often is set to find the share ``recall`` of pairs at
+    exactly ``least_cosine``, and more of closer ones, at any size of the table.  Equal
     vectors are compared as one.  A list of more than ``block_rows`` is compared in blocks of
     about that size.  ``component_id`` is the smallest ``vec_id`` that links lead to.
 
-    A vector that is NULL, zero or holds a NULL or non-finite component links with
-    nothing.  Rows that repeat a ``vec_id`` and vector count as one vector.  A row without an id
+    A vector that is NULL, zero, holds a NULL or non-finite component or has another length than most
+    links with nothing.  Rows that repeat a ``vec_id`` and vector count as one vector.  A row without an id
     links with nothing and has no component.
     """
     spark, schema = vectors.sparkSession, "vec_id long, n_links long, component_id long, kept boolean"
     rows = vectors.select("vec_id", "embedding")
-    classes = rows.where(usable("embedding") & F.col("vec_id").isNotNull()).distinct()
+    classes = of_one_length(rows.where(usable("embedding") & F.col("vec_id").isNotNull()), "embedding").distinct()
     classes = stored(classes.groupBy("embedding").agg(F.min("vec_id").alias("class"), F.count("*").alias("size")), "vector-classes")
     total = classes.count()
     width = classes.select(F.max(F.size("embedding"))).first()[0]
     if not total:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    plan = directions(width, max(LISTS, math.ceil(math.sqrt(total * LISTS / list_length))), seed)
-    window = 4 * math.sqrt(2 - 2 * least_cosine) / math.sqrt(width)  # near vectors' projections differ by more once in 16,000
-    buckets = max(64, total * LISTS >> 15)
+    plan = calibrated(width, total, least_cosine, recall, list_length, seed)
+    buckets = max(64, total * plan.lists >> 15)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = matrix(batch["embedding"])
             if len(x):
-                numbers = furthest(x / np.linalg.norm(x, axis=1)[:, None], *plan, LISTS)[0]
+                numbers = plan.places(x)[0]
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in np.unique(numbers, return_counts=True)], ["list", "n"])
 
     sizes = classes.select("embedding").mapInArrow(count, "list long, n long").groupBy("list").agg(F.sum("n").alias("n"))
-    tasks = Tasks.of(buckets, dict(sizes.where(F.col("n") > block_rows).collect()), block_rows)  # total * 24 / block_rows lists at most
+    tasks = Tasks.of(buckets, dict(sizes.where(F.col("n") > block_rows).collect()), block_rows)  # total * plan.lists / block_rows lists at most
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each vector, with all its list numbers and places, to the tasks of its lists."""
@@ -175,7 +209,7 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.95, least_collisi
             x = matrix(batch["embedding"])
             if not len(x):
                 continue
-            numbers, places = furthest(x / np.linalg.norm(x, axis=1)[:, None], *plan, LISTS)
+            numbers, places = plan.places(x)
             held = np.column_stack([batch["class"].to_numpy(), batch["size"].to_numpy()]).astype("<i8")
             for task, at in tasks.deal(held[:, 0], numbers):
                 out = task, *(a[at].tobytes() for a in (held, numbers.astype("<u4"), places.astype("<f4"), x))
@@ -193,12 +227,12 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.95, least_collisi
         by = np.lexsort((places[owner, column], numbers[owner, column]))
         owner, column = owner[by], column[by]
         links, a, b = np.zeros(len(held), np.int64), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for p, q in window_pairs(numbers[owner, column], places[owner, column], window):
+        for p, q in window_pairs(numbers[owner, column], places[owner, column], plan.window):
             own = tasks.pairs(task, held[:, 0], owner[p], owner[q])
             p, q = p[own], q[own]
             i, j, here = owner[p], owner[q], numbers[owner[p], column[p]]
-            count, first = collisions(numbers, places, i, j, window)
-            on = (count >= least_collisions) & (first == here)
+            count, first = collisions(numbers, places, i, j, plan.window)
+            on = (count >= plan.least) & (first == here)
             i, j = i[on], j[on]
             near = np.einsum("ij,ij->i", x[i], x[j]) / (norms[i] * norms[j]) >= least_cosine
             i, j = i[near], j[near]
