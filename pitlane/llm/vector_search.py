@@ -4,14 +4,13 @@ Vectors are projected to a few dimensions and ordered along Hilbert curves, each
 over a grid shifted by another amount.  Every curve is cut into key ranges, and a
 query is compared with the ranges around its own on every curve.  How far to
 look is calibrated to reach the wanted recall, on the true nearest vectors of a few
-sampled ones.  Where vectors have no structure that a curve could follow, the windows
-widen up to all rows.
+sampled ones.  The less structure vectors have that a curve could follow, the wider the windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.llm.tables import stored
-from pitlane.llm.vectors import matrix, sample, sampled, usable
+from pitlane.llm.vectors import matrix, of_one_length, sample, sampled, usable
 
-DIMENSIONS, BITS = 6, 10
+DIMENSIONS, BITS = 10, 6
 #: Vectors or queries that one comparing task holds, about.
 TASK_ROWS = 1 << 16
 
@@ -87,11 +86,10 @@ def fit(vectors: DataFrame, column: str, rows: int, curves: int, recall: float,
     keys = found.keys(held)
     cuts = np.array([np.quantile(x, np.arange(1, count) / count) for x in keys]).reshape(curves, count - 1)
     apart = ranges_apart(vectors, column, Curves(centre, axes, low, found.step, shifts, cuts, 0), k)
-    # the fewest comparisons that reach the recall: some curves with windows, or one looked at whole
+    # the fewest comparisons that reach the recall, over two curves at least: near vectors can lie far apart on any one
     windows = [int(np.ceil(np.quantile(apart[: n + 1].min(axis=0), recall))) if apart.size else count for n in range(curves)]
-    best = min(range(curves), key=lambda n: (n + 1) * (2 * windows[n] + 1))
-    best, reach = (best, windows[best]) if (best + 1) * (2 * windows[best] + 1) < count else (0, count)
-    return Curves(centre, axes, low, found.step, shifts[: best + 1], cuts[: best + 1], reach)
+    best = min(range(min(1, curves - 1), curves), key=lambda n: (n + 1) * (2 * windows[n] + 1))
+    return Curves(centre, axes, low, found.step, shifts[: best + 1], cuts[: best + 1], windows[best])
 
 
 def best_of(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,20 +146,30 @@ def ranges_apart(vectors: DataFrame, column: str, model: Curves, k: int, most: i
     return np.array([np.abs(own[r["query_id"]] - r["ranges"]) for r in near]).reshape(-1, len(model.shifts)).T
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 4, recall: float = 0.97, range_rows: int = 2048) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 8, recall: float = 0.95, range_rows: int | None = None, everything: bool = False) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest of ``vectors(vec_id, embedding)`` found.
 
     ``queries`` has the same columns.  A row with the query's ``vec_id`` is no
     candidate for it.  Nearness is the inner product in double precision, ties go to the
-    smaller ``vec_id``; repeated rows count once.  Vectors that are NULL, zero or
-    hold a NULL or non-finite component take no part, nor do rows without an id.
+    smaller ``vec_id``; repeated rows count once.  Vectors that are NULL, zero,
+    hold a NULL or non-finite component or have another length than most take no part, nor do rows
+    without an id.  Of rows with one ``vec_id``, the smallest vector counts.
+
+    Windows are set to find the share ``recall`` of the true nearest.  They are measured in ranges of ``range_rows``
+    vectors, by default a 128th of the table and 2048 at most.  ``everything`` compares all rows instead.
     """
-    kept = [df.select("vec_id", "embedding").where(usable("embedding") & F.col("vec_id").isNotNull()).dropDuplicates(["vec_id"]) for df in (vectors, queries)]
+    kept = [df.where(usable("embedding") & F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min("embedding").alias("embedding")) for df in (vectors, queries)]
     kept = [stored(df, "vectors") for df in kept]
+    kept[0] = of_one_length(kept[0], "embedding")
     rows = kept[0].count()
-    if not rows:
+    if rows:
+        width = F.lit(kept[0].select(F.size("embedding")).first()[0])
+        kept[1] = kept[1].where(F.size("embedding") == width)
+        range_rows = range_rows or min(2048, max(8, rows // 128))
+    else:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    model = fit(kept[0], "embedding", rows, curves, recall, k, range_rows)
+    model = fit(kept[0], "embedding", rows, 1 if everything else curves, recall, k, range_rows)
+    model = replace(model, reach=model.cuts.shape[1]) if everything else model
     count, width = model.cuts.shape[1] + 1, block_width(model.reach, range_rows)
     blocks, parts = -(-count // width), max(1, -(-kept[1].count() // TASK_ROWS))
 

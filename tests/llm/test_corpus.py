@@ -411,3 +411,45 @@ def test_comparing_fragments_in_parts_changes_nothing():
     owner, ids = np.arange(200), np.array(rng.sample(range(1000), 200))
     whole, parts = (repeated_spans.earliest(fragments, tags, owner, ids, 8, at_once=n) for n in (1 << 20, 300))
     assert all(np.array_equal(a, b) for a, b in zip(whole, parts))
+
+
+def test_search_recall_with_windows_narrower_than_the_table(spark):
+    """Vectors without any structure, the hardest case for curves."""
+    data = np.random.default_rng(12).standard_normal((1500, 24))
+    rows = [(i, v) for i, v in enumerate(data.tolist())] + [(5000, [1.0] * 23)]  # one of another length takes no part
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    queries = table.where("vec_id % 20 = 0")
+    model = vector_search.fit(table.where("vec_id < 5000"), "embedding", 1500, curves=8, recall=0.95, k=20, range_rows=11)
+    assert len(model.shifts) > 1 and 2 * model.reach + 1 < model.cuts.shape[1]
+    found, every = ({(r["query_id"], r["vec_id"]) for r in vector_search.nearest(table, queries, everything=e).collect()} for e in (False, True))
+    scores = data[::20] @ data.T
+    scores[np.arange(75), np.arange(0, 1500, 20)] = -np.inf
+    assert every == {(20 * q, int(v)) for q in range(75) for v in np.argsort(-scores[q])[:20]}
+    assert len(found & every) >= 0.9 * len(every)
+
+
+@pytest.mark.parametrize("total", [10**4, 10**6, 10**8])
+def test_link_recall_holds_for_large_tables(total):
+    plan, rng = vector_links.calibrated(64, total, 0.95, 0.99, 16, 11, pairs=500), np.random.default_rng(77)
+    one, other = rng.standard_normal((2, 1500, 64))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    other -= (one * other).sum(axis=1)[:, None] * one
+    other = 0.95 * one + (1 - 0.95**2) ** 0.5 * other / np.linalg.norm(other, axis=1)[:, None]
+    numbers, places = plan.places(np.concatenate([one, other]))
+    met, _ = vector_links.collisions(numbers, places, np.arange(1500), np.arange(1500, 3000), plan.window)
+    assert (met >= plan.least).mean() >= 0.97
+
+
+def test_pipeline_keeps_columns_of_any_name(spark):
+    prose = [made_up(k, 150) for k in range(40, 52)]
+    rows = [(i, t, "en", len(t or ""), i, f"c{i}") for i, t in enumerate([*prose, prose[0], "12 34", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars int, rank int, cut string").withColumnRenamed("rank", "_text_hash")
+    docs = docs.withColumn("language", F.lit("own")).withColumn("row", F.lit(1))
+    for given, want in ((docs, set(range(12))), (docs.limit(0), set())):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            given = stage(spark, given, "")
+            assert given.columns == docs.columns
+        kept = given.collect()
+        assert {r["doc_id"] for r in kept} == want and all((r["_text_hash"], r["cut"], r["language"]) == (r["doc_id"], f"c{r['doc_id']}", "own") for r in kept)
+        packed = corpus_pipeline.STAGES[-1][1](spark, given, "")
+        assert {r["doc_id"] for r in packed.collect()} == want
