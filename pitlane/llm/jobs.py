@@ -54,10 +54,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
 
 
-def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's host, path and verdict under the default address rules."""
+def page_verdicts(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    """Every page's host, path and verdict under a table of address rules, or else under the default ones."""
     pages = table(spark, folder, "pages").select("page_id", "url")
-    return url_rules.judge(pages, "judged").select("page_id", "judged.*")
+    chosen = url_rules.DEFAULT_RULES if rules is None else url_rules.rules_of(rules)
+    return url_rules.judge(pages, "judged", chosen).select("page_id", "judged.*")
 
 
 def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

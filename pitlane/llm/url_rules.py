@@ -1,13 +1,14 @@
 """Allow and block rules for page addresses, found through their rarest literal token.
 
-A rule is a regular expression over ``host + path`` with literal tokens that any
-matching address must hold as whole tokens.  Each rule is filed under the one
-that is rarest in the addresses to judge, so an address fetches few rules and
-only those run.
+A rule names a host, with its subdomains, and the start of a path.  ``*`` stands for any
+characters, and a final ``$`` for the end of the path.  Each rule is filed under
+the whole token of it that is rarest in the addresses to judge, so an address
+fetches few rules and only those run.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,36 +23,54 @@ TOKEN = re.compile(r"[^./?#:@]+")
 
 @dataclass(frozen=True)
 class Rule:
-    """``text`` is what a match reports; ``tokens`` may be empty, the rule then runs on every address."""
+    """``tokens`` are whole tokens of every address that fits; without any, the rule runs on every address."""
 
     verdict: str
-    text: str | None
+    text: str
     pattern: str
     tokens: tuple[str, ...]
-    rank: int
+    wild: bool
 
 
-def prefix_rule(verdict: str, address: str) -> Rule:
-    """A rule for a host and its subdomains and all paths that start with the given one."""
-    host, slash, path = address.partition("/")
-    whole = TOKEN.findall(host) + TOKEN.findall(path[: path.rfind("/") + 1])  # what follows the last slash may go on
-    return Rule(verdict, address, rf"(?:[^/]*\.)?{re.escape(host)}{re.escape(slash + path)}", tuple(whole), len(address))
+def lower_ascii(text: str) -> str:
+    return "".join(c.lower() if c < "\x80" else c for c in text)
 
 
-def word_rule(verdict: str, *words: str) -> Rule:
-    """A rule for hosts with a label made of the given words, tried after all prefix rules."""
-    label = "-".join(words)
-    return Rule(verdict, None, rf"(?:[^/]*\.)?{re.escape(label)}(?:\.[^/]*)?(?:/.*)?\Z", (label,), 0)
+def address_rule(verdict: str, text: str) -> Rule:
+    """The rule that ``text`` states: ``host``, ``host/start-of-path``, or either with ``*`` and a final ``$``."""
+    host, slash, path = text.removesuffix("$").partition("/")
+    closed = not slash or text.endswith("$")  # nothing may follow the last token
+    any_of = lambda part, gap: gap.join(map(re.escape, part.split("*")))
+    end = r"\Z" if text.endswith("$") else "" if slash else r"(?=/|\Z)"
+    address = lower_ascii(host) + slash + path
+    whole = [t[0] for t in TOKEN.finditer(address) if "*" not in t[0] and (closed or t.end() < len(address))]
+    pattern = rf"(?:[^/]*\.)?{any_of(lower_ascii(host), '[^/]*')}{slash}{any_of(path, '.*')}{end}"
+    return Rule(verdict, text, pattern, tuple(whole), "*" in text or text.endswith("$"))
+
+
+def rules_of(table: DataFrame) -> tuple[Rule, ...]:
+    """The rules of a table with the columns ``verdict`` (allow or block) and ``address``.
+
+    Repeated rows count once.  Rows without an address are left out; any other
+    verdict is an error.  Every worker holds all rules, so the table must fit in
+    its memory; a million rules take about a gigabyte.
+    """
+    rows = table.select("verdict", "address").where("address is not null and address != ''").distinct().collect()
+    if wrong := {r["verdict"] for r in rows} - {"allow", "block"}:
+        raise ValueError(f"verdicts are allow or block, not {wrong}")
+    return tuple(address_rule(*r) for r in sorted(rows))
 
 
 DEFAULT_RULES = (
-    prefix_rule("allow", "org/"),
-    prefix_rule("block", "example.org/es/"),
-    prefix_rule("block", "example.org/en/1"),
-    prefix_rule("allow", "com/fr/"),
-    prefix_rule("block", "com/de/"),
-    word_rule("block", "spam", "farm"),
-    word_rule("block", "cheap", "pills"),
+    address_rule("allow", "org/"),
+    address_rule("block", "example.org/es/"),
+    address_rule("block", "example.org/en/1"),
+    address_rule("allow", "com/fr/"),
+    address_rule("block", "com/de/"),
+    # Pages without prose: forms, shopping carts, result lists and files.
+    *(address_rule("block", f"*/{path}") for path in (
+        "login$", "*/login$", "signup$", "*/signup$", "cart/", "checkout/", "search/", "wp-admin/", "cgi-bin/",
+        "*.jpg$", "*.png$", "*.gif$", "*.css$", "*.js$", "*.zip$", "*.exe$", "*.mp4$")),
 )
 
 
@@ -62,43 +81,46 @@ def split_url(url: str | None) -> tuple[str, str]:
         return "", ""
     end = min((i for i in map(rest.find, "?#") if i >= 0), default=len(rest))
     host, slash, path = rest[:end].partition("/")
-    return "".join(c.lower() if c < "\x80" else c for c in host), slash + path
+    return lower_ascii(host), slash + path
 
 
 def token_counts(urls: DataFrame, rules: tuple[Rule, ...]) -> dict[str, int]:
-    """How many addresses hold each token that a rule has; no row for other tokens."""
+    """How many addresses hold each token that a rule has; tokens that none holds are left out."""
     wanted = sorted({t for rule in rules for t in rule.tokens})
     if not wanted:
         return {}
-    parts = F.array_distinct(F.split(F.lower("url"), r"[./?#:@]+"))
-    known = F.array(*map(F.lit, wanted))
-    found = urls.select(F.explode(F.array_intersect(parts, known)).alias("token"))
-    return {r[0]: r[1] for r in found.groupBy("token").count().collect()}  # one row a rule token at most
+    known = urls.sparkSession.createDataFrame(pd.DataFrame({"token": wanted}), "token string")
+    parts = urls.select(F.explode(F.array_distinct(F.split("url", r"[./?#:@]+"))).alias("token"))
+    found = parts.join(F.broadcast(known), "token", "left_semi")  # every worker holds the rules anyway
+    return {r[0]: r[1] for r in found.groupBy("token").count().collect()}
 
 
 def judge(pages: DataFrame, column: str, rules: tuple[Rule, ...] = DEFAULT_RULES, default: str = "allow") -> DataFrame:
-    """``pages`` with a struct ``host, path, rule, verdict`` in ``column``, judged by ``url``.
+    """``pages`` with a struct ``host, path, rule, verdict, pattern`` in ``column``, judged by ``url``.
 
-    Of all rules that fit, the longest decides; word rules have no length and
-    report no rule text.  An address that no rule fits gets ``default``.
+    Of the rules without wildcards that fit, the longest decides and is named in
+    ``rule``.  Where none fits, the longest fitting one with wildcards does, named
+    in ``pattern``.  Of equally long ones, a blocking one wins.  An address that no
+    rule fits gets ``default``, and so does NULL or text without ``://``.
     """
     counts = token_counts(pages, rules)
     index: defaultdict[str | None, list[Rule]] = defaultdict(list)
-    for rule in sorted(rules, key=lambda r: (-r.rank, r.text or "", r.pattern)):
+    for rule in rules:
         index[min(rule.tokens, key=lambda t: (counts.get(t, 0), t), default=None)].append(rule)
     index = dict(index)
 
-    @F.pandas_udf("host string, path string, rule string, verdict string")
+    @F.pandas_udf("host string, path string, rule string, verdict string, pattern string")
     def verdicts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tried = {rule: re.compile(rule.pattern, re.DOTALL) for group in index.values() for rule in group}
+        compiled = functools.cache(lambda pattern: re.compile(pattern, re.DOTALL))
         for urls in batches:
             out = []
             for url in urls:
                 host, path = split_url(url)
-                fetched = [r for t in {None, *TOKEN.findall(host + path)} for r in index.get(t, ())]
-                fits = [r for r in fetched if tried[r].match(host + path)]
-                best = max(fits, key=lambda r: (r.rank, r.verdict), default=None)
-                out.append((host, path, best and best.text, best.verdict if best else default))
-            yield pd.DataFrame(out, columns=["host", "path", "rule", "verdict"], dtype=object)
+                fetched = [r for t in {None, *TOKEN.findall(host + path)} for r in index.get(t, ())] if host else []
+                fits = [r for r in fetched if compiled(r.pattern).match(host + path)]
+                best = max(fits, key=lambda r: (not r.wild, len(r.text), r.verdict, r.text), default=None)
+                named = (None, None) if best is None else (None, best.text) if best.wild else (best.text, None)
+                out.append((host, path, named[0], best.verdict if best else default, named[1]))
+            yield pd.DataFrame(out, columns=["host", "path", "rule", "verdict", "pattern"], dtype=object)
 
     return pages.withColumn(column, verdicts.asNondeterministic()("url"))

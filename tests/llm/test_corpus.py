@@ -219,14 +219,61 @@ def test_rare_languages_are_learned_from_large_tables(spark):
 
 def test_address_rules(spark):
     cases = {
-        "https://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"), "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
-        "http://example.org/en/2#t": ("example.org", "/en/2", "org/", "allow"), "http://x.com/de/": ("x.com", "/de/", "com/de/", "block"), "http://xcom/de/": ("xcom", "/de/", None, "allow"),
-        "http://spam-farm.example.net": ("spam-farm.example.net", "", None, "block"), "nothing": ("", "", None, "allow"), None: ("", "", None, "allow"), "http://org?x=/a": ("org", "", None, "allow"),
+        "https://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block", None),
+        "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block", None),
+        "http://example.org/en/2#t": ("example.org", "/en/2", "org/", "allow", None),
+        "http://x.com/de/": ("x.com", "/de/", "com/de/", "block", None),
+        "http://xcom/de/": ("xcom", "/de/", None, "allow", None),
+        "http://example.net/a/b.zip": ("example.net", "/a/b.zip", None, "block", "*/*.zip$"),
+        "http://example.org/b.zip": ("example.org", "/b.zip", "org/", "allow", None),
+        "nothing": ("", "", None, "allow", None), None: ("", "", None, "allow", None),
+        "http://org?x=/a": ("org", "", None, "allow", None), "http:///login": ("", "/login", None, "allow", None),
     }
     rows = url_rules.judge(spark.createDataFrame([(u,) for u in cases], "url string"), "host").collect()
     assert {r["url"]: tuple(r["host"]) for r in rows} == cases
 
 
+def fits(rule, host, path):
+    """Whether a rule fits, by trying every domain above the host and every place of each piece between wildcards."""
+    def follows(pieces, text, closed):
+        if len(pieces) == 1:
+            return text == pieces[0] if closed else text.startswith(pieces[0])
+        return text.startswith(pieces[0]) and any(
+            follows(pieces[1:], text[i:], closed) for i in range(len(pieces[0]), len(text) + 1))
+
+    wanted, slash, start = rule.removesuffix("$").partition("/")
+    labels = host.split(".")
+    domains = [".".join(labels[i:]) for i in range(len(labels))]
+    if not any(follows(wanted.lower().split("*"), d, True) for d in domains):
+        return False
+    if not slash:
+        return not rule.endswith("$") or not path
+    return path.startswith("/") and follows(start.split("*"), path[1:], rule.endswith("$"))
+
+
+def test_ten_thousand_rules_equal_running_each_on_every_address(spark):
+    rng = random.Random(3)
+    words = ["a", "b", "ab", "news", "Shop", "x1", "ba", "img", "org", "net"]
+    host = lambda extra: ".".join(rng.choice(words + extra) for _ in range(rng.randint(1, 3)))
+    path = lambda extra: "".join(rng.choice(["/", "/", ".", "-"]) + rng.choice(words + extra) for _ in range(rng.randint(0, 4)))
+    rules = set()
+    while len(rules) < 10_000:
+        start = path(["*", "a*", "*b"])
+        rules.add(host(["*", "n*"]) + ("/" + start[1:] if start else "") + rng.choice(["", "", "$"]))
+    rows = [(rng.choice(["allow", "block"]), r) for r in sorted(rules)]
+    table = spark.createDataFrame(rows + rows[:5] + [("block", None), ("block", "")], "verdict string, address string")
+    addresses = sorted({(host(["q"]).lower(), "/" + path(["q"])[1:]) for _ in range(60)})
+    pages = spark.createDataFrame([(f"http://{h}{p}",) for h, p in addresses], "url string")
+    got = {(r["f"]["host"], r["f"]["path"]): r["f"] for r in url_rules.judge(pages, "f", url_rules.rules_of(table)).collect()}
+    assert len(got) == len(addresses)
+    for h, p in addresses:
+        found = [("*" not in r and "$" not in r, len(r), verdict, r) for verdict, r in rows if fits(r, h, p)]
+        best = max(found, default=(True, 0, "allow", None))
+        assert (got[h, p]["verdict"], got[h, p]["rule"] or got[h, p]["pattern"]) == best[2:]
+    with pytest.raises(ValueError, match="allow or block"):
+        url_rules.rules_of(spark.createDataFrame([("deny", "x.org")], "verdict string, address string"))
+
+
 def test_a_hundred_languages_equal_exact_sets(spark):
     """The filter picks the language that shares the most n-grams, as sets of them would."""
     rng = random.Random(9)
