@@ -13,12 +13,12 @@ compares the string, so all its occurrences meet.  Three passes over the texts:
 3. Cut the strings found in a smaller document.
 
 Texts travel in batches of some megabytes, so a common string is sent once a
-batch, whatever the number of documents that share it.
+batch, whatever the number of documents that share it.  Every batch writes to every
+task, so both are large: their product grows with the square of the texts' size.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitlane.llm.suffixes import repeats, suffix_order
+from pitlane.llm.suffixes import aligned, repeats, suffix_order, words_at
 from pitlane.llm.tables import in_small_batches, return_memory, stored
 
 PIECE = 16
@@ -88,6 +88,43 @@ def piece_runs(body: bytes, ends: np.ndarray, size: int) -> tuple[np.ndarray, np
     return hashes[first[kept]] * MIXERS[0], first[kept], last[kept]
 
 
+def runs_in_parts(body: bytes, ends: np.ndarray, size: int, at_once: int = 1 << 21) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``piece_runs`` of a few documents at a time, as it needs many times their memory."""
+    starts, found = np.append(0, ends[:-1]), []
+    for part in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends // at_once)) + 1):
+        begin = starts[part[0]]
+        keys, first, last = piece_runs(body[begin : ends[part[-1]]], ends[part] - begin, size)
+        found.append((keys, first + begin, last + begin))
+    keys, first, last = map(np.concatenate, zip(*found))
+    return keys, first, last
+
+
+def fingerprints(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of ``text``; all have eight bytes or more."""
+    prints = (ends - starts).astype(np.uint64)
+    numbers, open_, k = aligned(text), np.arange(len(prints)), 0
+    while len(open_):
+        mixed = (prints[open_] ^ words_at(numbers, np.minimum(starts[open_] + k, ends[open_] - 8))) * MIXERS[k // 8 % 2]
+        prints[open_] = mixed ^ mixed >> np.uint64(32)
+        k += 8
+        open_ = open_[starts[open_] + k < ends[open_]]
+    return prints
+
+
+def counted_from(values: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... for each of ``values``, up to one less than it."""
+    return np.arange(values.sum()) - np.repeat(np.cumsum(values) - values, values)
+
+
+def first_seen(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different value stands first, in rising order, and for each value the number of its own in that list."""
+    _, at, back = np.unique(values, return_index=True, return_inverse=True)
+    order = np.argsort(at)
+    number = np.empty(len(at), np.int64)
+    number[order] = np.arange(len(at))
+    return at[order], number[back]
+
+
 def key_counts(keys: np.ndarray, first: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The batch's keys in order, and in how many of its documents each occurs."""
     by = np.argsort(keys, kind="stable")
@@ -106,23 +143,32 @@ def batches_of(docs: DataFrame, batch_bytes: int) -> DataFrame:
     ``rows`` holds the documents' other columns as an Arrow stream.
     """
 
+    def row_of(number: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        texts = [t.as_py() for t in rows.column("text").cast(pa.binary())]
+        body = b"".join(t or b"" for t in texts)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, (other := rows.drop_columns("text")).schema) as stream:
+            stream.write_batch(other)
+        ends, null = np.cumsum([len(t or b"") for t in texts], dtype=np.int64), np.array([t is None for t in texts])
+        row = [number, len(body), packed(body), packed(ends), packed(null), packed(sink.getvalue().to_pybytes())]
+        return pa.RecordBatch.from_arrays([pa.array([x], pa.int64() if k < 2 else pa.binary()) for k, x in enumerate(row)], ["batch", "n_bytes", "body", "ends", "null_texts", "rows"])
+
     def gather(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number, held, held_bytes = TaskContext.get().partitionId() << 32, [], 0
         for whole in source:
             sizes = np.array([len(t.as_buffer() or b"") for t in whole.column("text").cast(pa.binary())], np.int64)
             group = np.cumsum(sizes) // batch_bytes
             for part in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(group)) + 1):
                 if not len(part):
                     continue
-                rows = whole.slice(part[0], len(part))
-                body = b"".join(t.as_py() or b"" for t in rows.column("text").cast(pa.binary()))
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, (other := rows.drop_columns("text")).schema) as stream:
-                    stream.write_batch(other)
-                null = np.array([not t.is_valid for t in rows.column("text")])
-                row = [number, len(body), packed(body), packed(np.cumsum(sizes[part])), packed(null), packed(sink.getvalue().to_pybytes())]
-                yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64() if k < 2 else pa.binary()) for k, x in enumerate(row)], ["batch", "n_bytes", "body", "ends", "null_texts", "rows"])
-                number += 1
+                if held and held_bytes + sizes[part].sum() > batch_bytes:
+                    yield row_of(number, held)
+                    number, held, held_bytes = number + 1, [], 0
+                held.append(whole.slice(part[0], len(part)))
+                held_bytes += sizes[part].sum()
+        if held:
+            yield row_of(number, held)
 
     return in_small_batches(docs).mapInArrow(gather, "batch long, n_bytes long, body binary, ends binary, null_texts binary, rows binary")
 
@@ -183,7 +229,7 @@ def readable(kept: str):
     return decode(kept)
 
 
-def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes: int = 1 << 21, bucket_bytes: int = 1 << 22, common: int = 1000) -> DataFrame:
+def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes: int = 1 << 23, bucket_bytes: int = 1 << 24, common: int = 20_000) -> DataFrame:
     """``docs`` with a struct ``kept, n_bytes, n_removed, n_spans`` of each text's UTF-8 bytes in ``column``.
 
     A byte goes if it lies in a string of ``size`` bytes that also starts in a document
@@ -202,7 +248,7 @@ def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes:
         for batch in source:
             for row in rows_of(batch):
                 ends = unpacked(row["ends"], "i8")
-                keys, first, _ = piece_runs(zstandard.decompress(row["body"]), ends, size)
+                keys, first, _ = runs_in_parts(zstandard.decompress(row["body"]), ends, size)
                 keys, counts = key_counts(keys, first, ends)
                 cuts = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1))
                 parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
@@ -234,41 +280,52 @@ def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes:
                 if not row["codes"]:  # no text is long enough to hold a string
                     continue
                 body, ends, ids = zstandard.decompress(row["body"]), unpacked(row["ends"], "i8"), doc_ids(row["rows"])
-                keys, first, last = piece_runs(body, ends, size)
+                keys, first, last = runs_in_parts(body, ends, size)
                 known, _ = key_counts(keys, first, ends)
                 code = np.concatenate([unpacked(c["codes"], "u1") for c in row["codes"]])[np.searchsorted(known, keys)]
                 keys, first, last, code = (x[code > 0] for x in (keys, first, last, code))
                 doc = ids[np.searchsorted(ends, first, side="right")]
-                to: dict[int, tuple[dict, list, list, list]] = {}
-                for key, a, b, d, common_ in zip(keys.tolist(), first.tolist(), last.tolist(), doc.tolist(), (code == 2).tolist()):
-                    for x, y in ((i, i) for i in range(a, b + 1)) if common_ else ((a, b),):
-                        fragment = body[x : y + size]
-                        if common_:
-                            key = zlib.crc32(fragment) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
-                        found = to.setdefault((key >> 32) * buckets >> 32, ({}, [], [], []))
-                        found[1].append(found[0].setdefault((key & 0xFFFFFFFF, fragment), len(found[0])))
-                        found[2].append(x)
-                        found[3].append(d)
-                out = [(row["batch"], k, packed(np.array([t for t, _ in f], np.uint32)), packed(np.array([len(x) for _, x in f], np.uint32)), packed(b"".join(x for _, x in f)), packed(np.array(o, np.uint32)), packed(np.array(s, np.uint32)), packed(np.array(d, np.int64))) for k, (f, o, s, d) in to.items()]
-                names = ["batch", "bucket", "tags", "lengths", "fragments", "owners", "starts", "docs"]
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), [pa.int64(), pa.int32(), *[pa.binary()] * 6])] if out else [pa.array([], kind) for kind in [pa.int64(), pa.int32(), *[pa.binary()] * 6]], names)
+                single = code == 2
+                n = np.where(single, last - first + 1, 1)
+                keys, last, doc, single = (np.repeat(x, n) for x in (keys, last, doc, single))
+                starts = np.repeat(first, n) + counted_from(n)
+                stops = np.where(single, starts, last) + size
+                prints = fingerprints(body, starts, stops)
+                keys = np.where(single, prints * MIXERS[0], keys)
+                bucket = bucket_of(keys, buckets)
+                order = np.argsort(bucket, kind="stable")
+                out = []
+                for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
+                    at, owners = first_seen(prints[own])
+                    at = own[at]
+                    fragments = b"".join([body[x:y] for x, y in zip(starts[at].tolist(), stops[at].tolist())])
+                    arrays = keys[at].astype(np.uint32), (stops - starts)[at].astype(np.uint32), fragments, owners.astype(np.uint32), starts[own].astype(np.uint32), doc[own]
+                    out.append((row["batch"], int(bucket[own[0]]), *map(packed, arrays)))
+                names, kinds = ["batch", "bucket", "tags", "lengths", "fragments", "owners", "starts", "docs"], [pa.int64(), pa.int32(), *[pa.binary()] * 6]
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out) if out else [[]] * 8, kinds)], names)
 
     def compare(rows: pa.Table) -> pa.Table:
         """The strings' starts that a smaller document holds too, as runs, for each batch."""
-        at, tags, owners = {}, [], []
-        for row in rows.select(["tags", "lengths", "fragments", "owners"]).to_pylist():
-            body, ends = zstandard.decompress(row["fragments"]), np.cumsum(unpacked(row["lengths"], "u4")).tolist()
-            mine = [at.setdefault((t, body[a:b]), len(at)) for t, a, b in zip(unpacked(row["tags"], "u4").tolist(), [0, *ends], ends)]
-            owners.append(np.array(mine)[unpacked(row["owners"], "u4")])
+        text = b"".join(zstandard.decompress(f) for f in rows["fragments"].to_pylist())
+        tags, lengths = (np.concatenate([unpacked(x, "u4") for x in rows[c].to_pylist()]).astype(np.int64) for c in ("tags", "lengths"))
+        ends = np.cumsum(lengths)
+        at, number = first_seen(fingerprints(text, ends - lengths, ends))
+        fragments = [text[a:b] for a, b in zip((ends - lengths)[at].tolist(), ends[at].tolist())]
+        owners, before = [], 0
+        for own in rows["owners"].to_pylist():
+            owners.append(number[before + (own := unpacked(own, "u4"))])
+            before += int(own.max()) + 1
         docs_ = [unpacked(d, "i8") for d in rows["docs"].to_pylist()]
-        least = earliest([f for _, f in at], [t for t, _ in at], np.concatenate(owners), np.concatenate(docs_), size)
-        lengths = np.array([len(f) - size + 1 for _, f in at])
-        offsets = np.append(0, np.cumsum(lengths))
-        flat = np.concatenate([np.full(n, x) if isinstance(x, int) else x for n, x in zip(lengths.tolist(), least)])
+        least = earliest(fragments, tags[at].tolist(), np.concatenate(owners), np.concatenate(docs_), size)
+        lengths = lengths[at] - size + 1
+        offsets, whole = np.append(0, np.cumsum(lengths)), np.array([isinstance(x, int) for x in least])
+        flat = np.repeat(np.array([x if w else 0 for x, w in zip(least, whole)], np.int64), lengths)
+        if not whole.all():
+            flat[np.repeat(~whole, lengths)] = np.concatenate([x for x, w in zip(least, whole) if not w])
         out = []
         for batch, own, starts, ids in zip(rows["batch"].to_pylist(), owners, rows["starts"].to_pylist(), docs_):
             n = lengths[own]
-            inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            inner = counted_from(n)
             covered = flat[np.repeat(offsets[own], n) + inner] < np.repeat(ids, n)
             places = np.sort((np.repeat(unpacked(starts, "u4").astype(np.int64), n) + inner)[covered])
             if len(places):
@@ -276,7 +333,7 @@ def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes:
                 runs = np.diff(np.append(head, len(places)))
                 out.append((batch, packed(places[head].astype(np.uint32)), packed(runs.astype(np.uint32))))
         columns = list(zip(*out)) or [[], [], []]
-        del at, least, flat, owners, docs_
+        del text, fragments, least, flat, owners, docs_
         return_memory()
         return pa.table({"batch": pa.array(columns[0], pa.int64()), "starts": pa.array(columns[1], pa.binary()), "runs": pa.array(columns[2], pa.binary())})
 
@@ -291,17 +348,16 @@ def with_repeats_cut(docs: DataFrame, column: str, size: int = 50, batch_bytes:
         for batch in source:
             for row in rows_of(batch):
                 body, ends = np.frombuffer(zstandard.decompress(row["body"]), np.uint8), unpacked(row["ends"], "i8")
-                change = np.zeros(len(body) + 1, np.int64)
+                change = np.zeros(len(body) + 1, np.int32)
                 for x in row["covered"] or ():
                     starts, runs = unpacked(x["starts"], "u4").astype(np.int64), unpacked(x["runs"], "u4")
                     np.add.at(change, starts, 1)
                     np.add.at(change, starts + runs + size - 1, -1)
-                gone = np.cumsum(change[:-1]) > 0
+                gone = np.cumsum(change[:-1], dtype=np.int32) > 0
                 begins = np.append(0, ends[:-1])
                 spans = gone & ~np.append(False, gone[:-1])
                 spans[begins[begins < len(gone)]] = gone[begins[begins < len(gone)]]
-                sums = [np.append(0, np.cumsum(x)) for x in (gone, spans)]
-                removed, runs = (s[ends] - s[begins] for s in sums)
+                removed, runs = (np.diff(np.append(0, np.cumsum(x, dtype=np.int32))[np.append(0, ends)]).astype(np.int64) for x in (gone, spans))
                 kept = [body[a:b][~gone[a:b]].tobytes() for a, b in zip(begins.tolist(), ends.tolist())]
                 other = pa.ipc.open_stream(zstandard.decompress(row["rows"])).read_all().combine_chunks()
                 null = unpacked(row["null_texts"], "?")

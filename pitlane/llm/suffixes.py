@@ -5,9 +5,19 @@ from __future__ import annotations
 import numpy as np
 
 
-def words_at(text: bytes, count: int) -> np.ndarray:
-    """The eight bytes from each of the first ``count`` positions as one number that sorts like them."""
-    return np.ndarray((count,), ">u8", text + bytes(8), strides=(1,))
+def aligned(text: bytes) -> np.ndarray:
+    """``text`` as little-endian numbers of eight bytes, for ``words_at``."""
+    return np.frombuffer(text + bytes(16 - len(text) % 8), "<u8")
+
+
+def words_at(numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position, as a little-endian number; zeros follow the text.
+
+    Put together from two neighbours in ``aligned``, as numpy is many times slower at picking unaligned numbers.
+    """
+    at = np.minimum(at, 8 * len(numbers) - 16)
+    low, shift = at >> 3, (at & 7).astype(np.uint64) << np.uint64(3)
+    return numbers[low] >> shift | numbers[low + 1] << np.uint64(1) << (np.uint64(63) - shift)
 
 
 def rising(codes: np.ndarray) -> np.ndarray:
@@ -19,13 +29,13 @@ def rising(codes: np.ndarray) -> np.ndarray:
 
 def sort_directly(text: bytes, at: np.ndarray, depth: int) -> np.ndarray:
     """``at`` ordered by the ``depth`` or a few more bytes from each position."""
-    words = words_at(text + bytes(depth + 8), len(text) + depth)
+    numbers = aligned(text)
     order, group = at.copy(), np.zeros(len(at), np.int64)
     open_ = np.arange(len(at))
     for k in range(0, depth, 8):
         if not len(open_):
             break
-        key = words[order[open_] + k].astype(np.uint64)
+        key = words_at(numbers, order[open_] + k).byteswap()  # sorts like the bytes
         by = np.lexsort((key, group[open_]))
         order[open_], key, held = order[open_[by]], key[by], group[open_]
         new = np.append(True, (key[1:] != key[:-1]) | (held[1:] != held[:-1]))
@@ -74,10 +84,10 @@ def suffix_order(text: bytes, depth: int) -> np.ndarray:
 
 def repeats(text: bytes, order: np.ndarray, size: int) -> np.ndarray:
     """For each suffix in ``order``: whether it shares its first ``size`` bytes with the one before it."""
-    words = np.ndarray((len(text) + size - 7,), np.uint64, text + bytes(size), strides=(1,))
+    numbers = aligned(text)
     same = np.arange(1, len(order))
     for k in [*range(0, size - 8, 8), size - 8]:
-        same = same[words[order[same] + k] == words[order[same - 1] + k]]
+        same = same[words_at(numbers, order[same] + k) == words_at(numbers, order[same - 1] + k)]
     out = np.zeros(len(order), bool)
     out[same] = True
     return out

@@ -346,6 +346,12 @@ def test_repeated_spans_equal_brute_force(docs, common):
     assert sorted(got, key=str) == sorted(want, key=str) and all(r["fingerprint"] == "clash" for r in rows)
 
 
+def test_short_texts_share_batches(spark):
+    texts = spark.range(2500).coalesce(1).selectExpr("id doc_id", "concat('made-up text ', id) text")
+    batches = repeated_spans.batches_of(texts, 1 << 20).collect()
+    assert [b["n_bytes"] for b in batches] == [sum(len(f"made-up text {i}") for i in range(2500))]
+
+
 def made_up_vectors():
     rng = np.random.default_rng(5)
     base = rng.standard_normal((300, 32))
