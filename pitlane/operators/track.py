@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from pitlane.operators.laps import CAR_KEY, LAP_KEY
 
 
-def current_crossings(lap_times: DataFrame) -> DataFrame:
-    """One row per lap of the feed with its ``crossed_at``: the earliest among the lap's latest arrivals."""
+def current_crossings(lap_times: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+    """One row per lap of the feed with its ``crossed_at``: the earliest among the lap's latest arrivals.
+
+    A longer feed gets more tasks, each with whole races of about ``rows_per_task`` rows, so that their sorts stay small.
+    """
+    tasks = max(lap_times.sparkSession.sparkContext.defaultParallelism, lap_times.count() // rows_per_task + 1)
     latest = Window.partitionBy(*LAP_KEY).orderBy(F.desc("recorded_at"), "crossed_at")
-    rows = lap_times.repartition("raceId").select(*LAP_KEY, "crossed_at", F.row_number().over(latest).alias("_rank"))
+    rows = lap_times.repartition(tasks, "raceId").select(*LAP_KEY, "crossed_at", F.row_number().over(latest).alias("_rank"))
     return rows.where("_rank = 1").drop("_rank")
 
 
