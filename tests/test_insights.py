@@ -65,6 +65,30 @@ def test_strengths_are_the_maximum(spark):
         assert [r["win_probability"] for r in own] == pytest.approx(list(weights / weights.sum()))
 
 
+def test_strengths_stay_off_the_driver(spark, monkeypatch):
+    """The driver gets no more rows for more competitors; with several blocks of races no slope is left."""
+    rng = np.random.default_rng(4)
+    races = [rng.permutation(200)[:10] for _ in range(60)] + [np.arange(200)]
+    lines = [(1000 * race + k, 2000 + race // 60, race, k, int(driver), 0) for race, order in enumerate(races) for k, driver in enumerate(order)]
+    frame = spark.createDataFrame(lines, "line long, season int, race long, place int, first long, second long")
+    received = []
+    for name in ("collect", "toArrow"):
+        def fetch(self, get=getattr(type(frame), name)):
+            rows = get(self)
+            received.append(len(rows))
+            return rows
+
+        monkeypatch.setattr(type(frame), name, fetch)
+    chances = strengths.win_probabilities(frame, lines_per_block=100)
+    assert received and max(received) < 100
+    found = np.array([r["strength"] for r in chances.where("race = 60").orderBy("first").collect()])
+    slope = -found
+    for order in races[:60]:
+        weights = np.exp(found[order])
+        slope[order] += 1 - weights * np.cumsum(1 / np.cumsum(weights[::-1])[::-1])
+    assert len(found) == 200 and np.abs(slope).max() < 1e-3
+
+
 def test_importance_is_the_mean_over_all_orders(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(200, 3))
