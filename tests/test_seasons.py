@@ -1,6 +1,7 @@
 """Forecasts, the leaderboard, enriched and cross-validated models, and jobs over empty tables."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -108,3 +109,11 @@ def test_text_profile(spark):
     got = {tuple(r) for r in profile_text_tables({"full": full, "empty": empty}).select(
         "table_name", "position", "column_name", "n_rows", "n_null", "n_sentinel", "n_distinct").collect()}
     assert got == {("full", 1, "p", 4, 0, 0, 3), ("full", 2, "q", 4, 2, 1, 2), ("empty", 1, "r", 0, 0, 0, 0)}
+
+
+def test_text_profile_has_more_tasks_for_longer_tables(spark, capsys):
+    tables = {name: spark.range(0, 1000, 1, tasks).selectExpr("string(id)", "'x' AS same") for name, tasks in (("a", 30), ("b", 13))}
+    found = profile_text_tables(tables)
+    assert sorted(tuple(r)[3:] for r in found.select("table_name", "position", "column_name", "n_rows", "n_distinct").collect()) == [(1000, 1), (1000, 1), (1000, 1000), (1000, 1000)]
+    found.explain()
+    assert re.search(r"hashpartitioning\(table_name#\d+, position#\d+, value#\d+, 43\)", capsys.readouterr().out)
